@@ -18,6 +18,11 @@ _KIND_NAMES = {
 }
 
 
+def strip_space(text: Column) -> Column:
+    """``text`` without leading and trailing white space."""
+    return F.regexp_replace(text, r"^\s+|\s+\z", "")
+
+
 def parse(text: Column) -> Column:
     """The text as a VARIANT, or null when it is not valid JSON."""
     return F.try_parse_json(text)
@@ -42,14 +47,14 @@ def is_json_object(text: Column) -> Column:
     The parser tolerates trailing text after the first value, so the trimmed text
     must also end with the object's closing brace.
     """
-    trimmed = F.trim(text, "\t\n\r ")
+    trimmed = strip_space(text)
     shaped = trimmed.startswith("{") & trimmed.endswith("}")
     return F.coalesce(shaped & is_object(parse(text)), F.lit(False))
 
 
 def is_json_value(text: Column) -> Column:
     """True when ``text`` is one valid JSON value of any kind."""
-    trimmed = F.trim(text, "\t\n\r ")
+    trimmed = strip_space(text)
     v = parse(text)
     closed = (
         F.when(trimmed.startswith("{"), trimmed.endswith("}"))
