@@ -23,6 +23,12 @@ def serving_database(spark: SparkSession) -> None:
     ensure_database(spark, SERVING_DB, work_path(spark, "warehouse", SERVING_DB))
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """Where a job's catalog table keeps its files: ``<shared>/kestrel/tables/<db>/<name>``."""
+    database, name = table.split(".")
+    return work_path(spark, "tables", database, name)
+
+
 def games_database(spark: SparkSession) -> None:
     ensure_database(spark, GAMES_DB, work_path(spark, "warehouse", GAMES_DB))
 

@@ -18,6 +18,7 @@ from kestrel.jobs.common import (
     SERVING_PERSONAL,
     games_database,
     serving_database,
+    table_location,
 )
 from kestrel.plans import catalog as catalog_plans
 from kestrel.plans import factorization as fac
@@ -38,7 +39,7 @@ def global_popularity(spark: SparkSession, folder: str, k: int = 10) -> DataFram
     json_sink(pop.global_popularity(owned, catalog, k), path, partitions=1)
     result = spark.read.schema(GLOBAL_SCHEMA).json(path)
     serving_database(spark)
-    return publish_and_verify(result, SERVING_GLOBAL).orderBy("rank")
+    return publish_and_verify(result, SERVING_GLOBAL, path=table_location(spark, SERVING_GLOBAL)).orderBy("rank")
 
 
 def serve_global(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +69,9 @@ def friend_popularity_all(spark: SparkSession, folder: str, k: int = 10) -> Data
     """Friend-based top-ten lists of every account, published as a serving table."""
     friends, owned, catalog = read_tables(spark, folder, "friend_lists", "owned_games", "game_catalog")
     serving_database(spark)
-    return publish_and_verify(pop.friend_popularity_all(friends, owned, catalog, k), SERVING_FRIENDS)
+    return publish_and_verify(
+        pop.friend_popularity_all(friends, owned, catalog, k), SERVING_FRIENDS, path=table_location(spark, SERVING_FRIENDS)
+    )
 
 
 def game_owner_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +113,9 @@ def catalog_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_table_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the crawled catalog into the typed game table, replacing its contents."""
     games_database(spark)
-    return catalog_plans.load_game_table(spark, read_table(spark, folder, "game_catalog"), GAME_TABLE)
+    return catalog_plans.load_game_table(
+        spark, read_table(spark, folder, "game_catalog"), GAME_TABLE, table_location(spark, GAME_TABLE)
+    )
 
 
 def user_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,7 +206,7 @@ def personal_recommendations(spark: SparkSession, folder: str, n: int = 10) -> D
         "user_id STRING, rank BIGINT, name STRING, header_image STRING, steam_appid BIGINT"
     ).json(final_path)
     serving_database(spark)
-    return publish_and_verify(published, SERVING_PERSONAL)
+    return publish_and_verify(published, SERVING_PERSONAL, path=table_location(spark, SERVING_PERSONAL))
 
 
 def serve_user(spark: SparkSession, folder: str, users: list[str] | None = None) -> DataFrame:

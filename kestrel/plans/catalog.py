@@ -37,12 +37,14 @@ def game_table_rows(catalog: DataFrame) -> DataFrame:
     )
 
 
-def load_game_table(spark: SparkSession, catalog: DataFrame, table: str) -> DataFrame:
+def load_game_table(spark: SparkSession, catalog: DataFrame, table: str, location: str | None = None) -> DataFrame:
     """Create the JSON-backed game table if missing and replace its contents.
 
-    Loading the same catalog twice leaves the same rows (``INSERT OVERWRITE``).
+    Loading the same catalog twice leaves the same rows (``INSERT OVERWRITE``). With
+    ``location`` the table's files live there, so a new session can register it again.
     """
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schemas.GAME_TABLE}) USING json")
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schemas.GAME_TABLE}) USING json{where}")
     game_table_rows(catalog).write.insertInto(table, overwrite=True)
     spark.catalog.refreshTable(table)
     return spark.table(table)

@@ -47,12 +47,14 @@ def replace_serving_table(
     table: str,
     url: str | None = None,
     properties: Mapping[str, str] | None = None,
+    path: str | None = None,
 ) -> None:
     """Replace the contents of a serving table.
 
     With ``url`` the table lives in a SQL database reached over JDBC (string columns
     are declared ``VARCHAR`` so the database can index and filter them); otherwise it
-    is a catalog table in Spark's own warehouse.
+    is a catalog table, stored at ``path`` when given so that a new session can
+    register it again over the same files.
     """
     if url:
         props = dict(properties or {})
@@ -61,6 +63,8 @@ def replace_serving_table(
             ", ".join(f"{f.name} VARCHAR(1024)" for f in df.schema.fields if f.dataType.simpleString() == "string"),
         )
         df.write.jdbc(url, table, mode="overwrite", properties=props)
+    elif path:
+        df.write.mode("overwrite").option("path", path).saveAsTable(table)
     else:
         df.write.mode("overwrite").saveAsTable(table)
 
@@ -79,14 +83,14 @@ def read_serving_table(
 
 
 def publish_and_verify(df: DataFrame, table: str, url: str | None = None,
-                       properties: Mapping[str, str] | None = None) -> DataFrame:
+                       properties: Mapping[str, str] | None = None, path: str | None = None) -> DataFrame:
     """Replace ``table`` with ``df``, read it back and check the row count survived.
 
     ``df`` is persisted for the count and the write, so it is computed once.
     """
     df = df.persist()
     expected = df.count()
-    replace_serving_table(df, table, url, properties)
+    replace_serving_table(df, table, url, properties, path)
     df.unpersist()
     back = read_serving_table(df.sparkSession, table, url, properties)
     got = back.count()
