@@ -44,12 +44,11 @@ def is_array(value: Column) -> Column:
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is exactly one JSON object (white space around it allowed).
 
-    The parser tolerates trailing text after the first value, so the trimmed text
-    must also end with the object's closing brace.
+    Text that begins with '{' and parses is an object. The parser tolerates trailing
+    text after the first value, so the text must also end with the closing brace.
     """
-    trimmed = strip_space(text)
-    shaped = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.coalesce(shaped & is_object(parse(text)), F.lit(False))
+    shaped = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*\z")
+    return F.coalesce(shaped & parse(text).isNotNull(), F.lit(False))
 
 
 def is_json_value(text: Column) -> Column:

@@ -22,6 +22,8 @@ LOAN_FIELDS = [
     "int_rate", "term", "loan_amnt", "fund_rate", "funded_amnt",
 ]
 TEXT_SCHEMA = ", ".join(f"{name} STRING" for name in LOAN_FIELDS)
+# Malformed JSON leaves its text in this extra field instead of failing the row.
+CORRUPT = "_corrupt"
 # Keys the integer path cannot do without (dti and fund_rate are forced to 0).
 INTEGER_REQUIRED = [
     "member_id", "annual_inc", "bc_open_to_buy", "total_il_high_credit_limit", "bc_util",
@@ -38,7 +40,33 @@ FLOAT_REQUEST_FIELDS = [f for f in REQUEST_FIELDS if f != "term"]
 
 
 def _fields(text: Column) -> Column:
-    return F.from_json(text, TEXT_SCHEMA)
+    """The eleven fields as text (numbers give their literal), plus the corrupt marker."""
+    return F.from_json(text, f"{TEXT_SCHEMA}, {CORRUPT} STRING", {"columnNameOfCorruptRecord": CORRUPT})
+
+
+def _parsed(messages: DataFrame, text: Column) -> DataFrame:
+    """``KEY, _ok, _f``: one JSON parse per message.
+
+    A message is usable when its text is one JSON object: it parses without a corrupt
+    marker, and (trimmed) begins with '{' and ends with '}'.
+    """
+    parsed = messages.select(*KEY, text.alias("_text")).select(*KEY, "_text", _fields(F.col("_text")).alias("_f"))
+    ok = F.coalesce(
+        F.col("_text").rlike(r"^\s*\{") & F.col("_text").rlike(r"\}\s*\z")
+        & F.col("_f").isNotNull() & F.col(f"_f.{CORRUPT}").isNull(),
+        F.lit(False),
+    )
+    return parsed.select(*KEY, ok.alias("_ok"), "_f")
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Emit the rows through a generator so later filters stay above this point.
+
+    Without it the optimizer pushes a filter on a computed column (such as a reject
+    reason) below the projection and inlines the parse into the filter, evaluating it
+    once per referenced field instead of once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def _first_reason(*cases: tuple[Column, str]) -> Column:
@@ -56,8 +84,7 @@ def integer_path(messages: DataFrame) -> DataFrame:
     Reasons in order: ``bad_json``, ``missing_field``, ``bad_number``, ``out_of_range``
     (member id, income or funded amount outside signed 32 bits).
     """
-    text = L.strip_non_ascii(F.col("value"))
-    parsed = messages.select(*KEY, J.is_json_object(text).alias("_ok"), _fields(text).alias("_f"))
+    parsed = _parsed(messages, L.strip_non_ascii(F.col("value")))
     f = {name: F.col(f"_f.{name}") for name in LOAN_FIELDS}
     typed = parsed.select(
         *KEY,
@@ -98,7 +125,7 @@ def integer_path(messages: DataFrame) -> DataFrame:
     fits_bigint = c("member_id").isNotNull() & c("loan_amnt").isNotNull() & c("funded_amnt").isNotNull() & c(
         "annual_inc"
     ).isNotNull()
-    return typed.select(*KEY, *LOAN_FIELDS, reason.alias("reason"), fits_bigint.alias("_fits"))
+    return settle(typed.select(*KEY, *LOAN_FIELDS, reason.alias("reason"), fits_bigint.alias("_fits")))
 
 
 def clean_loans_integer(messages: DataFrame) -> DataFrame:
@@ -121,8 +148,7 @@ def integer_requests(cleaned: DataFrame) -> DataFrame:
 
 def float_path(messages: DataFrame) -> DataFrame:
     """Every message with its repaired text fields and flags for the later checks."""
-    value = F.col("value")
-    parsed = messages.select(*KEY, J.is_json_object(value).alias("_ok"), _fields(value).alias("_f"))
+    parsed = _parsed(messages, F.col("value"))
     f = {name: F.col(f"_f.{name}") for name in LOAN_FIELDS}
     repaired = {
         **f,
@@ -131,7 +157,7 @@ def float_path(messages: DataFrame) -> DataFrame:
         "dti": F.lit("0"),
         "annual_inc": L.zero_if_contains(f["annual_inc"], "RENT"),
     }
-    return parsed.select(*KEY, "_ok", *[repaired[n].alias(n) for n in LOAN_FIELDS])
+    return settle(parsed.select(*KEY, "_ok", *[repaired[n].alias(n) for n in LOAN_FIELDS]))
 
 
 def clean_loans_float(messages: DataFrame) -> DataFrame:
@@ -183,14 +209,14 @@ def float_outcomes(messages: DataFrame) -> DataFrame:
         .when(~F.coalesce(in_range, F.lit(False)), F.lit("out_of_range"))
     )
     values = [L.float_value(c(n)).alias(n) if n != "term" else L.term_value(c(n)).alias(n) for n in REQUEST_FIELDS]
-    return checked.select(
+    return settle(checked.select(
         *KEY,
         *values,
         ints["member_id"].try_cast("int").alias("out_member_id"),
         ints["annual_inc"].try_cast("int").alias("out_annual_inc"),
         ints["funded_amnt"].try_cast("int").alias("out_funded_amnt"),
         reason.alias("reason"),
-    )
+    ))
 
 
 # Quarantine ---------------------------------------------------------------------------
