@@ -81,7 +81,7 @@ def build_pipeline(template: list[tuple[str, float | None]], seed: int = 7) -> P
     assemble = VectorAssembler(inputCols=inputs, outputCol="vector", handleInvalid="error")
     trees = GBTRegressor(
         featuresCol="vector", labelCol="realized_return", predictionCol="prediction",
-        maxIter=80, maxDepth=4, stepSize=0.05, subsamplingRate=0.8, minInstancesPerNode=20, seed=seed,
+        maxIter=30, maxDepth=3, stepSize=0.1, subsamplingRate=0.8, minInstancesPerNode=20, seed=seed,
     )
     return Pipeline(stages=[expand, imputer, assemble, trees])
 
