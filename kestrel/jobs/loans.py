@@ -83,12 +83,16 @@ def fit_and_register(spark: SparkSession, folder: str) -> tuple[PipelineModel, s
     return PipelineModel.load(path), path
 
 
-def return_model(spark: SparkSession, folder: str) -> PipelineModel:
-    """The newest registered return model for ``folder``; fitted once if there is none."""
+def return_model_version(spark: SparkSession, folder: str) -> tuple[PipelineModel, str]:
+    """The newest registered return model for ``folder`` and its path; fitted once if there is none."""
     path = latest_model_path(spark, model_registry(spark, folder), RETURN_MODEL)
     if path is None:
-        return fit_and_register(spark, folder)[0]
-    return PipelineModel.load(path)
+        return fit_and_register(spark, folder)
+    return PipelineModel.load(path), path
+
+
+def return_model(spark: SparkSession, folder: str) -> PipelineModel:
+    return return_model_version(spark, folder)[0]
 
 
 def loan_return_model_fit(spark: SparkSession, folder: str) -> DataFrame:

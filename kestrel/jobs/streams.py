@@ -12,8 +12,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel import schemas
-from kestrel.jobs.loans import return_model, template
+from kestrel import __version__, schemas
+from kestrel.jobs.loans import return_model_version, template
 from kestrel.plans.loan_model import ReturnModelScorer
 from kestrel.session import work_path
 from kestrel.sources.tables import read_table
@@ -24,8 +24,9 @@ from kestrel.streaming.loan_streams import LoanStream, start_loan_stream
 RUN_TO_END = {"availableNow": True}
 
 
-def stream_root(spark: SparkSession, folder: str) -> tuple[str, str]:
-    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+def stream_root(spark: SparkSession, folder: str, *pins: str) -> tuple[str, str]:
+    """State folder and database of the streams over ``folder``, pinned to ``pins`` (e.g. a model)."""
+    key = hashlib.sha1("|".join([__version__, folder.rstrip("/"), *pins]).encode()).hexdigest()[:12]
     return work_path(spark, "streams", key), f"kestrel_streams_{key}"
 
 
@@ -36,13 +37,21 @@ def topic_messages(spark: SparkSession, folder: str, **options: str) -> DataFram
 
 def in_process_scorer(spark: SparkSession, folder: str) -> ReturnModelScorer:
     """The saved return model and feature template, each loaded once for the stream."""
-    return ReturnModelScorer(return_model(spark, folder), template(spark, folder))
+    return scorer_version(spark, folder)[0]
+
+
+def scorer_version(spark: SparkSession, folder: str) -> tuple[ReturnModelScorer, str]:
+    model, path = return_model_version(spark, folder)
+    return ReturnModelScorer(model, template(spark, folder)), path
 
 
 def run_loan_stream(spark: SparkSession, folder: str, path: str, replace: bool = False) -> LoanStream:
-    root, database = stream_root(spark, folder)
+    """Stream the whole topic through ``path``; the decision table belongs to one model version,
+    so a newly registered model starts its own table instead of mixing scores."""
+    scorer, model_path = scorer_version(spark, folder)
+    root, database = stream_root(spark, folder, model_path)
     stream = start_loan_stream(
-        spark, topic_messages(spark, folder), path, in_process_scorer(spark, folder), database, root,
+        spark, topic_messages(spark, folder), path, scorer, database, root,
         replace=replace, trigger=RUN_TO_END,
     )
     stream.query.awaitTermination()

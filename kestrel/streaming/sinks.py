@@ -41,7 +41,12 @@ DELIMITED = dict(using="csv", options=(("sep", "\t"),))
 
 
 def create_result_table(spark: SparkSession, table: str, layout: TableLayout, location: str) -> None:
-    """Create the table if it is missing; existing rows are kept."""
+    """Create the table if it is missing; existing rows are kept.
+
+    When the table is registered anew over files written by an earlier session, its
+    existing partitions are recovered into the catalog so that they stay visible.
+    """
+    known = spark.catalog.tableExists(table)
     options = ""
     if layout.options:
         options = "OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in layout.options) + ")"
@@ -50,6 +55,13 @@ def create_result_table(spark: SparkSession, table: str, layout: TableLayout, lo
         f"CREATE TABLE IF NOT EXISTS {table} ({layout.columns}, generation STRING, batch_id BIGINT) "
         f"USING {layout.using} {options} PARTITIONED BY (generation, batch_id) {clustered} LOCATION '{location}'"
     )
+    if not known:
+        try:
+            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        except Exception as exc:
+            # A table whose folder does not exist yet has nothing to recover.
+            if "FileNotFoundException" not in str(exc) and "does not exist" not in str(exc):
+                raise
 
 
 def overwrite_batch(df: DataFrame, table: str, layout: TableLayout, generation: str, batch_id: int) -> None:
