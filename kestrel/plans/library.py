@@ -52,26 +52,37 @@ def friend_edges_all(friends: DataFrame, owned: DataFrame) -> DataFrame:
 
 
 def friend_degree_stats(friends: DataFrame, owned: DataFrame) -> DataFrame:
-    """Per friend-list owner: friends, crawled friends, mutual friendships, followers."""
+    """Per friend-list owner: friends, crawled friends, mutual friendships, followers.
+
+    The edge set is built once. Each edge is keyed by its unordered pair, so one
+    aggregation finds which pairs are listed in both directions; every edge then
+    contributes one row to each endpoint and a single aggregation per account yields
+    all four counts. Hot accounts are combined map-side.
+    """
     edges = friend_edges_all(friends, owned).select("steamid", "friend_id", "crawled")
-    reverse = edges.select(
-        F.col("friend_id").alias("steamid"), F.col("steamid").alias("friend_id"), F.lit(True).alias("mutual")
+    lo, hi = F.least("steamid", "friend_id"), F.greatest("steamid", "friend_id")
+    # Listed both ways, or an account listing itself (which lists itself back).
+    pairs = edges.groupBy(lo.alias("lo"), hi.alias("hi")).agg(
+        ((F.count(F.lit(1)) == 2) | (F.first("steamid") == F.first("friend_id"))).alias("mutual"),
+        F.collect_list(F.struct("steamid", "friend_id", "crawled")).alias("directions"),
     )
-    flagged = edges.join(reverse, ["steamid", "friend_id"], "left")
-    out_degree = flagged.groupBy("steamid").agg(
-        F.count(F.lit(1)).alias("friends"),
-        F.count(F.when(F.col("crawled"), True)).alias("crawled_friends"),
-        F.count(F.when(F.col("mutual"), True)).alias("mutual"),
+    directed = pairs.select("mutual", F.inline("directions"))
+    one = F.lit(1)
+    ends = directed.select(F.inline(F.array(
+        F.struct(F.col("steamid").alias("account"), one.alias("out_edge"), F.col("crawled").cast("int").alias("crawled"),
+                 F.col("mutual").cast("int").alias("mutual"), F.lit(0).alias("in_edge")),
+        F.struct(F.col("friend_id").alias("account"), F.lit(0).alias("out_edge"), F.lit(0).alias("crawled"),
+                 F.lit(0).alias("mutual"), one.alias("in_edge")),
+    )))
+    counts = ends.groupBy(F.col("account").alias("steamid")).agg(
+        F.sum("out_edge").alias("friends"), F.sum("crawled").alias("crawled_friends"),
+        F.sum("mutual").alias("mutual"), F.sum("in_edge").alias("followers"),
     )
-    in_degree = edges.groupBy(F.col("friend_id").alias("steamid")).agg(F.count(F.lit(1)).alias("followers"))
     owners = friends.select("steamid").distinct()
     zero = F.lit(0)
-    return owners.join(out_degree, "steamid", "left").join(in_degree, "steamid", "left").select(
+    return owners.join(counts, "steamid", "left").select(
         "steamid",
-        F.coalesce("friends", zero).cast("bigint").alias("friends"),
-        F.coalesce("crawled_friends", zero).cast("bigint").alias("crawled_friends"),
-        F.coalesce("mutual", zero).cast("bigint").alias("mutual"),
-        F.coalesce("followers", zero).cast("bigint").alias("followers"),
+        *[F.coalesce(c, zero).cast("bigint").alias(c) for c in ("friends", "crawled_friends", "mutual", "followers")],
     )
 
 

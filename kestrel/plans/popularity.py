@@ -26,7 +26,8 @@ def global_popularity(owned: DataFrame, catalog: DataFrame, k: int = 10) -> Data
     """
     totals = item_totals(library_plays(owned), "appid", "playtime_forever")
     ranked = top_k(totals, "play_time", "appid", k)
-    return attach_catalog(F.broadcast(ranked), catalog).select(*RANKED_COLUMNS)
+    # The ranked list (k rows) is broadcast; the libraries are scanned once.
+    return attach_catalog(F.broadcast(ranked), catalog, prefilter=False).select(*RANKED_COLUMNS)
 
 
 def friend_edges(friends: DataFrame) -> DataFrame:

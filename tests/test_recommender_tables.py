@@ -152,3 +152,18 @@ def test_catalog_table_load(spark, folder, tmp_path):
     assert again.count() == n
     same_rows(again, duck(folder, cat.CATALOG_TABLE_LOAD_SQL))
     spark.sql("DROP DATABASE games_test CASCADE")
+
+
+def test_friend_degree_edge_cases(spark):
+    # Made-up friend lists: a repeated line, a self-listing, a one-way and a two-way friendship.
+    friends = spark.createDataFrame(
+        [("a", [("b", 1, "friend"), ("c", 2, "friend"), ("a", 3, "friend")]),
+         ("a", [("b", 5, "friend")]),
+         ("b", [("a", 1, "friend")]),
+         ("d", None)],
+        "steamid string, friends array<struct<steamid: string, friend_since: bigint, relationship: string>>",
+    )
+    owned = spark.createDataFrame([("b", 1, [(10, 5)])], "steamid string, game_count bigint, "
+                                  "games array<struct<appid: bigint, playtime_forever: bigint>>")
+    got = {r.steamid: tuple(r)[1:] for r in lib.friend_degree_stats(friends, owned).collect()}
+    assert got == {"a": (3, 1, 2, 2), "b": (1, 0, 1, 1), "d": (0, 0, 0, 0)}
