@@ -66,12 +66,14 @@ def friend_popularity(spark: SparkSession, folder: str, user: str | None = None,
 
 
 def friend_popularity_all(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """Friend-based top-ten lists of every account, published as a serving table."""
+    """Friend-based top-ten lists of every account, stored as JSON lines and published as a serving table."""
     friends, owned, catalog = read_tables(spark, folder, "friend_lists", "owned_games", "game_catalog")
+    lists = pop.friend_popularity_all(friends, owned, catalog, k)
+    path = f"{run_path(spark, 'friend_popularity_all')}/friend_recommend"
+    json_sink(lists, path)
+    stored = spark.read.schema(lists.schema).json(path)
     serving_database(spark)
-    return publish_and_verify(
-        pop.friend_popularity_all(friends, owned, catalog, k), SERVING_FRIENDS, path=table_location(spark, SERVING_FRIENDS)
-    )
+    return publish_and_verify(stored, SERVING_FRIENDS, path=table_location(spark, SERVING_FRIENDS))
 
 
 def game_owner_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,3 +224,19 @@ def serve_user(spark: SparkSession, folder: str, users: list[str] | None = None)
         published = table.select("user_id").distinct().orderBy("user_id").limit(3)
         wanted = published.unionByName(spark.createDataFrame([("0",)], "user_id string"))
     return table.join(wanted.distinct(), "user_id", "left_semi").orderBy("user_id", "rank")
+
+
+def serve_friends(spark: SparkSession, folder: str, users: list[str] | None = None) -> DataFrame:
+    """Published friend-based lists of the given accounts, ordered by account and rank.
+
+    Without a list, the three smallest published accounts plus one unknown id are asked.
+    Accounts are matched as exact text; repeated ids count once.
+    """
+    friend_popularity_all(spark, folder)
+    table = read_serving_table(spark, SERVING_FRIENDS)
+    if users is not None:
+        wanted = spark.createDataFrame([(u,) for u in users], "user_id string")
+    else:
+        published = table.select("user_id").distinct().orderBy("user_id").limit(3)
+        wanted = published.unionByName(spark.createDataFrame([("0",)], "user_id string"))
+    return table.join(wanted.distinct(), "user_id", "left_semi").orderBy("user_id", "rank")

@@ -186,6 +186,12 @@ WHERE a.user_id = (
 )
 """
 
+# Friend lists of the three smallest accounts that have one, as the serving read returns them.
+SERVE_FRIENDS_SQL = f"""
+WITH a AS ({FRIEND_POPULARITY_ALL_SQL})
+SELECT * FROM a WHERE user_id IN (SELECT DISTINCT user_id FROM a ORDER BY user_id LIMIT 3)
+"""
+
 GAME_OWNER_STATS_SQL = f"""
 WITH {_PLAYS_SQL}
 SELECT p.appid, count(*) AS owners, count(*) FILTER (WHERE p.pt > 0) AS players,

@@ -86,7 +86,9 @@ def publish_and_verify(df: DataFrame, table: str, url: str | None = None,
                        properties: Mapping[str, str] | None = None, path: str | None = None) -> DataFrame:
     """Replace ``table`` with ``df``, read it back and check the row count survived.
 
-    ``df`` is persisted for the count and the write, so it is computed once.
+    ``df`` is persisted for the count and the write, so it is computed once. Returns
+    ``df``: callers should pass a stored, immutable copy, because a frame over the
+    serving table itself would go stale when the table is next replaced.
     """
     df = df.persist()
     expected = df.count()
@@ -96,4 +98,4 @@ def publish_and_verify(df: DataFrame, table: str, url: str | None = None,
     got = back.count()
     if got != expected:
         raise RuntimeError(f"serving table {table} holds {got} rows, expected {expected}")
-    return back
+    return df
