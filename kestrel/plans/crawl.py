@@ -219,6 +219,14 @@ def discover_users(pages: DataFrame, host: str) -> DataFrame:
     return dense_index(ordered, ["_p", "_q"], "user_idx").select("user_idx", "user_id")
 
 
+def union_shards(*shards: DataFrame) -> DataFrame:
+    """The id lists of several crawl shards, one after another, duplicates kept."""
+    out = shards[0]
+    for shard in shards[1:]:
+        out = out.unionByName(shard)
+    return out
+
+
 def request_urls(index: DataFrame, prefix: str) -> DataFrame:
     """One request address per distinct indexed account."""
     return index.select("user_id").distinct().select("user_id", request_url(prefix, F.col("user_id")).alias("url"))

@@ -32,6 +32,18 @@ def json_scan_valid(spark: SparkSession, path: str, schema: str) -> tuple[DataFr
     return valid, corrupt
 
 
+def sql_over_views(spark: SparkSession, text: str, args: Mapping[str, object] | None = None,
+                   **frames: DataFrame) -> DataFrame:
+    """Name each frame as a temporary view and run ``text`` over them.
+
+    ``args`` binds named parameters (``:name`` in the text), so values such as account
+    ids are never pasted into SQL as text.
+    """
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
+    return spark.sql(text, args=dict(args) if args else None)
+
+
 def json_sink(df: DataFrame, path: str, mode: str = "error", partitions: int | None = None) -> None:
     """Write JSON lines. The default mode fails if ``path`` exists, so nothing is lost."""
     out = df.coalesce(partitions) if partitions else df
