@@ -7,6 +7,8 @@ below ``spark.checkpoint.dir``; serving tables live in the ``kestrel_serving`` d
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,8 @@ from kestrel.plans import catalog as catalog_plans
 from kestrel.plans import factorization as fac
 from kestrel.plans import library as lib
 from kestrel.plans import popularity as pop
-from kestrel.session import run_path
+from kestrel.session import run_path, work_path
+from kestrel.sources.models import latest_model_path, record_model
 from kestrel.sources.storage import json_sink, publish_and_verify, read_serving_table
 from kestrel.sources.tables import read_table, read_tables
 
@@ -147,14 +150,34 @@ class FittedFactors:
         self.model, self.index, self.path = model, index, path
 
 
+FACTOR_MODEL = "factor_model"
+
+
+def factor_registry(spark: SparkSession, folder: str) -> str:
+    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return work_path(spark, "models", key)
+
+
+def _load_factors(spark: SparkSession, path: str) -> FittedFactors:
+    return FittedFactors(ALSModel.load(f"{path}/als"), spark.read.parquet(f"{path}/user_index"), path)
+
+
 def fit_factor_model(spark: SparkSession, folder: str, seed: int = fac.DEFAULT_SEED) -> FittedFactors:
-    """Fit ALS on the training triples and save model and account dictionary side by side."""
+    """Fit ALS on the training triples, save model and account dictionary side by side,
+    and record the pair in the model registry."""
     recent, index = read_tables(spark, folder, "recent_games", "user_index")
     model = fac.als_fit(fac.training_triples(recent, index), seed=seed)
-    path = run_path(spark, "factor_model")
+    path = run_path(spark, FACTOR_MODEL)
     model.save(f"{path}/als")
     lib.first_index(index).write.parquet(f"{path}/user_index")
-    return FittedFactors(ALSModel.load(f"{path}/als"), spark.read.parquet(f"{path}/user_index"), path)
+    record_model(spark, factor_registry(spark, folder), path, FACTOR_MODEL)
+    return _load_factors(spark, path)
+
+
+def factor_model(spark: SparkSession, folder: str) -> FittedFactors:
+    """The newest registered factor model for ``folder``; fitted once if there is none."""
+    path = latest_model_path(spark, factor_registry(spark, folder), FACTOR_MODEL)
+    return _load_factors(spark, path) if path else fit_factor_model(spark, folder)
 
 
 def als_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,8 +193,8 @@ def als_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def als_recommend_all(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Ranked top-ten game ids of every trained user, written as JSON lines for decoding."""
-    fitted = fit_factor_model(spark, folder)
-    path = f"{fitted.path}/ranked"
+    fitted = factor_model(spark, folder)
+    path = f"{run_path(spark, 'als_recommend_all')}/ranked"
     json_sink(fac.als_recommend_all(fitted.model, n), path)
     return spark.read.schema(RANKED_SCHEMA).json(path)
 
@@ -181,7 +204,7 @@ def als_recommend_users(spark: SparkSession, folder: str, users: list[int] | Non
 
     Without a list, the five smallest trained indexes plus one unknown index are asked.
     """
-    fitted = fit_factor_model(spark, folder)
+    fitted = factor_model(spark, folder)
     if users is not None:
         wanted = spark.createDataFrame([(int(u),) for u in users], "user_idx bigint")
     else:

@@ -16,14 +16,20 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
-def register_model(spark: SparkSession, registry: str, model: PipelineModel, name: str) -> str:
+def register_model(spark: SparkSession, registry: str, model, name: str) -> str:
+    """Save ``model`` (any Spark ML writable) to a new folder and record it; returns the folder."""
     path = f"{registry.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
     model.save(path)
+    record_model(spark, registry, path, name)
+    return path
+
+
+def record_model(spark: SparkSession, registry: str, path: str, name: str) -> None:
+    """Record an already saved model folder as the newest entry for ``name``."""
     entry = spark.createDataFrame(
         [(name, path, dt.datetime.now(dt.timezone.utc))], "name string, model_path string, created_at timestamp"
     )
     entry.coalesce(1).write.mode("append").parquet(f"{registry.rstrip('/')}/_index")
-    return path
 
 
 def latest_model_path(spark: SparkSession, registry: str, name: str) -> str | None:
@@ -35,6 +41,7 @@ def latest_model_path(spark: SparkSession, registry: str, name: str) -> str | No
     return newest[0]["model_path"] if newest else None
 
 
-def load_latest(spark: SparkSession, registry: str, name: str) -> PipelineModel | None:
+def load_latest(spark: SparkSession, registry: str, name: str, kind=PipelineModel):
+    """The newest model recorded under ``name`` loaded with ``kind.load``, or None."""
     path = latest_model_path(spark, registry, name)
-    return PipelineModel.load(path) if path else None
+    return kind.load(path) if path else None
