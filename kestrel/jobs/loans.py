@@ -13,14 +13,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.jobs.common import DECISIONS_DB, decisions_database, table_location
 from kestrel.plans import loan_model as LM
 from kestrel.plans import loans as LN
 from kestrel.session import run_path, work_path
 from kestrel.sources.models import latest_model_path, register_model
-from kestrel.sources.storage import json_sink
+from kestrel.sources.storage import publish_and_verify
 from kestrel.sources.tables import read_table
 
 RETURN_MODEL = "loan_return"
+REJECTS_TABLE = f"{DECISIONS_DB}.loan_rejects"
 
 
 def model_registry(spark: SparkSession, folder: str) -> str:
@@ -58,11 +60,14 @@ def loan_request_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def loan_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected messages of both paths, also written as JSON lines beside the decisions."""
+    """Rejected messages of both paths, stored and published as the ``loan_rejects`` table
+    in the decisions database."""
     rejects = LN.loan_rejects(messages(spark, folder))
     path = f"{run_path(spark, 'loan_rejects')}/rejects"
-    json_sink(rejects, path)
-    return spark.read.schema("topic_partition INT, kafka_offset BIGINT, path STRING, reason STRING").json(path)
+    rejects.write.parquet(path)
+    stored = spark.read.parquet(path)
+    decisions_database(spark)
+    return publish_and_verify(stored, REJECTS_TABLE, path=table_location(spark, REJECTS_TABLE))
 
 
 def loan_reject_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -200,6 +200,11 @@ FROM plays p LEFT JOIN cat c ON c.steam_appid = p.appid
 GROUP BY p.appid
 """
 
+# The running totals, once every library line has streamed in.
+STREAMING_GAME_TOTALS_SQL = f"""
+SELECT appid, owners, play_time, name FROM ({GAME_OWNER_STATS_SQL}) s
+"""
+
 UNCATALOGUED_GAMES_SQL = """
 WITH owned AS (
   SELECT e.appid AS appid, e.playtime_forever AS pt

@@ -31,6 +31,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--database", default="fintech")
     parser.add_argument("--root", help="folder for tables and checkpoints (default: below spark.checkpoint.dir)")
     parser.add_argument("--trigger", default="2 seconds")
+    parser.add_argument("--max-offsets-per-trigger", default="5000000",
+                        help="bounds each micro-batch, so a backlog is worked off in steps")
     parser.add_argument("--replace", action="store_true")
     args = parser.parse_args(argv)
 
@@ -41,6 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     scorer = ReturnModelScorer(model, template_values(spark.read.parquet(args.template)))
     messages = topic_source(spark, "kafka", {
         "kafka.bootstrap.servers": args.bootstrap_servers, "subscribe": args.topic, "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": args.max_offsets_per_trigger,
     })
     root = args.root or work_path(spark, "streams", args.topic)
     stream = start_loan_stream(spark, messages, args.path, scorer, args.database, root,
