@@ -14,22 +14,23 @@ def user_library_stats(owned: DataFrame) -> DataFrame:
 
     Repeated lines of one account merge: each game counts once with the largest
     playtime seen for it. Accounts whose libraries are all null or empty get zeros.
+    One scan: ``posexplode_outer`` keeps empty lines, and the first row of every line
+    carries the line count, so lines and games come from the same two aggregations.
     """
-    lines = owned.groupBy("steamid").agg(F.count(F.lit(1)).alias("lines"))
-    per_game = library_plays(owned, ("steamid",)).groupBy("steamid", "appid").agg(
-        F.max("playtime_forever").alias("best")
-    )
-    per_user = per_game.groupBy("steamid").agg(
-        F.count(F.lit(1)).alias("games"),
-        F.count(F.when(F.col("best") > 0, True)).alias("played"),
-        F.sum("best").alias("play_time"),
-    )
-    return lines.join(per_user, "steamid", "left").select(
+    zipped = F.arrays_zip(F.col("games.appid").alias("appid"), F.col("games.playtime_forever").alias("pt"))
+    flat = owned.select("steamid", F.posexplode_outer(zipped).alias("pos", "g"))
+    per_game = flat.select(
         "steamid",
-        "lines",
-        F.coalesce("games", F.lit(0)).cast("bigint").alias("games"),
-        F.coalesce("played", F.lit(0)).cast("bigint").alias("played"),
-        F.coalesce("play_time", F.lit(0)).cast("bigint").alias("play_time"),
+        F.col("g.appid").alias("appid"),
+        F.col("g.pt").alias("pt"),
+        (F.col("pos").isNull() | (F.col("pos") == 0)).cast("int").alias("line_start"),
+    ).groupBy("steamid", "appid").agg(F.sum("line_start").alias("lines"), F.max("pt").alias("best"))
+    game = F.col("appid").isNotNull()
+    return per_game.groupBy("steamid").agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.count(F.when(game, True)).cast("bigint").alias("games"),
+        F.count(F.when(game & (F.col("best") > 0), True)).cast("bigint").alias("played"),
+        F.coalesce(F.sum(F.when(game, F.col("best"))), F.lit(0)).cast("bigint").alias("play_time"),
     )
 
 

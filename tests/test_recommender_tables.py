@@ -167,3 +167,14 @@ def test_friend_degree_edge_cases(spark):
                                   "games array<struct<appid: bigint, playtime_forever: bigint>>")
     got = {r.steamid: tuple(r)[1:] for r in lib.friend_degree_stats(friends, owned).collect()}
     assert got == {"a": (3, 1, 2, 2), "b": (1, 0, 1, 1), "d": (0, 0, 0, 0)}
+
+
+def test_user_library_stats_odd_lines(spark):
+    # Made-up libraries: repeated lines, an empty and a null list, a null appid, null playtime.
+    owned = spark.createDataFrame(
+        [("a", 2, [(10, 5), (20, 0)]), ("a", 2, [(10, 7), (20, None)]), ("b", 0, []), ("b", None, None),
+         ("c", 2, [(None, 9), (30, None)])],
+        "steamid string, game_count bigint, games array<struct<appid: bigint, playtime_forever: bigint>>",
+    )
+    got = {r.steamid: tuple(r)[1:] for r in lib.user_library_stats(owned).collect()}
+    assert got == {"a": (2, 2, 1, 7), "b": (2, 0, 0, 0), "c": (1, 1, 0, 0)}
