@@ -2,15 +2,16 @@
 
 Training rows come from funded loans with a known outcome. Each row's features follow
 the same 180-column template the scoring streams use, with the row's own credit
-fields in place, so a model fitted here scores stream requests unchanged. The whole
-model — array expansion, imputation of missing values, assembly and the trees — is one
+fields in place, so a model fitted here scores stream requests unchanged. The model
+— a SQL stage that imputes missing values and the boosted trees — is one
 ``PipelineModel`` that is saved and loaded as a unit and runs inside the executors.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, SQLTransformer, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,55 +51,67 @@ def split_history(history: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     )
 
 
-def _column(i: int) -> str:
-    return f"f{i:03d}"
+FILLED = "filled_features"
 
 
-def build_pipeline(template: list[tuple[str, float | None]], seed: int = 7) -> Pipeline:
-    """Expand the feature array, impute copied fields (median), assemble, boost trees.
+def imputation_stage(template: list[tuple[str, float | None]], training: DataFrame) -> SQLTransformer:
+    """A SQL stage that fills missing feature values; its constants come from ``training``.
 
-    Template positions that are missing and never overwritten carry no information
-    and are left out of the assembled vector; the trees cannot take missing values.
+    Copied credit fields take their training median (one aggregation over the training
+    rows); template positions that are missing and never overwritten carry no signal
+    and become 0. The fill values are baked into the saved statement.
     """
     names = [name for name, _ in template]
-    expand = SQLTransformer(
-        statement="SELECT *, " + ", ".join(f"features[{i}] AS {_column(i)}" for i in range(len(names)))
-        + " FROM __THIS__"
-    )
     imputed = [names.index(n) for n in COPIED_FIELDS if n in names]
-    overwritten = set(feature_overrides()) | set(history_overrides())
-    imputer = Imputer(
-        strategy="median",
-        inputCols=[_column(i) for i in imputed],
-        outputCols=[f"{_column(i)}_filled" for i in imputed],
+    medians = training.select(
+        *[F.percentile_approx(F.col("features")[i], 0.5, 10000).alias(f"m{i}") for i in imputed]
+    ).first() if imputed else []
+    fills = [0.0] * len(names)
+    for i, median in zip(imputed, medians or []):
+        fills[i] = float(median) if median is not None else 0.0
+    constants = ", ".join(f"{value!r}D" for value in fills)
+    return SQLTransformer(
+        statement=f"SELECT *, transform(features, (x, i) -> coalesce(x, element_at(array({constants}), i + 1)))"
+        f" AS {FILLED} FROM __THIS__"
     )
-    inputs = []
-    for i, (name, value) in enumerate(template):
-        if i in imputed:
-            inputs.append(f"{_column(i)}_filled")
-        elif value is not None or name in overwritten:
-            inputs.append(_column(i))
-    assemble = VectorAssembler(inputCols=inputs, outputCol="vector", handleInvalid="error")
-    trees = GBTRegressor(
+
+
+def _trees(seed: int) -> GBTRegressor:
+    return GBTRegressor(
         featuresCol="vector", labelCol="realized_return", predictionCol="prediction",
         maxIter=30, maxDepth=3, stepSize=0.1, subsamplingRate=0.8, minInstancesPerNode=20, seed=seed,
     )
-    return Pipeline(stages=[expand, imputer, assemble, trees])
 
 
-def fit_return_model(training: DataFrame, template: list[tuple[str, float | None]]) -> PipelineModel:
-    """Fit the pipeline on training features (``history_features`` rows)."""
-    return build_pipeline(template).fit(training)
+def _with_vector(df: DataFrame) -> DataFrame:
+    return df.withColumn("vector", array_to_vector(F.col(FILLED)))
 
 
-def predict(model: PipelineModel, features: DataFrame, *keep: str) -> DataFrame:
-    """``(*keep, prediction)`` for rows holding a ``features`` array."""
-    return model.transform(features).select(*keep, F.col("prediction").cast("double").alias("prediction"))
+def fit_return_model(training: DataFrame, template: list[tuple[str, float | None]], seed: int = 7) -> PipelineModel:
+    """Fit on ``history_features`` rows: imputation stage, then boosted trees.
+
+    The feature vector is built straight from the filled array (no per-column
+    assembly), which keeps scoring cheap on wide rows.
+    """
+    impute = imputation_stage(template, training)
+    trees = _trees(seed).fit(_with_vector(impute.transform(training)))
+    return PipelineModel(stages=[impute, trees])
 
 
-def rmse(predictions: DataFrame, label: str = "realized_return") -> DataFrame:
-    """One row: model RMSE and the RMSE of predicting a constant (for comparison)."""
-    return predictions.agg(F.sqrt(F.avg((F.col("prediction") - F.col(label)) ** 2)).alias("rmse"))
+def transform(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """Apply a fitted return model to rows holding a ``features`` array.
+
+    Models saved as one self-contained pipeline (an older layout) are applied whole.
+    """
+    if len(model.stages) != 2:
+        return model.transform(features)
+    impute, trees = model.stages
+    return trees.transform(_with_vector(impute.transform(features)))
+
+
+def predict(model: PipelineModel, features: DataFrame, *keep: str) -> DataFrame:
+    """``(*keep, prediction)`` for rows holding a ``features`` array."""
+    return transform(model, features).select(*keep, F.col("prediction").cast("double").alias("prediction"))
 
 
 class ReturnModelScorer:
@@ -114,7 +127,7 @@ class ReturnModelScorer:
 
     def score(self, requests: DataFrame) -> DataFrame:
         features = requests.withColumn("features", feature_array(self.template, feature_overrides()))
-        scored = self.model.transform(features)
+        scored = transform(self.model, features)
         return scored.select(
             *requests.columns,
             F.round(F.col("prediction"), 3).cast("float").alias("data"),
@@ -124,6 +137,6 @@ class ReturnModelScorer:
 
 
 __all__ = [
-    "KEY", "history_features", "split_history", "build_pipeline", "fit_return_model", "predict",
+    "KEY", "history_features", "split_history", "fit_return_model", "predict", "transform",
     "ReturnModelScorer", "loan_features",
 ]
