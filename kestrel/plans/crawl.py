@@ -241,3 +241,56 @@ SELECT page_id, nullif(regexp_extract(html, '"steamid":"([0-9]+)"', 1), '') AS s
 REQUEST_URLS_SQL = """
 SELECT DISTINCT user_id, 'https://api.example.test/player/v2/?steamids=' || user_id AS url FROM user_index
 """
+
+# DuckDB's JSON reader accepts a comma before a closing bracket; strict JSON does not.
+_REPLIES_SQL = """
+r0 AS (
+  SELECT *, coalesce(json_valid(body) AND NOT regexp_matches(body, ',\\s*[}\\]]'), false) AS valid FROM api_responses
+),
+r AS (
+  SELECT *, CASE WHEN valid THEN body END AS doc FROM r0
+),
+u AS (
+  SELECT *,
+    CASE endpoint
+      WHEN 'player_summary' THEN coalesce(json_type(doc, '$.response.players[0]') = 'OBJECT', false)
+      WHEN 'owned_games' THEN coalesce(json_type(doc, '$.response') = 'OBJECT'
+                                       AND json_type(doc, '$.response.game_count') IN ('BIGINT', 'UBIGINT')
+                                       AND json_type(doc, '$.response.games') = 'ARRAY', false)
+      WHEN 'friend_list' THEN coalesce(json_type(doc, '$.friendslist') = 'OBJECT'
+                                       AND json_type(doc, '$.friendslist.friends') = 'ARRAY', false)
+      WHEN 'recent_games' THEN coalesce(json_type(doc, '$.response') = 'OBJECT'
+                                        AND json_type(doc, '$.response.total_count') IN ('BIGINT', 'UBIGINT'), false)
+      WHEN 'app_details' THEN coalesce(
+        json_type(json_extract(doc, '$."' || requested_id || '"')) = 'OBJECT'
+        AND json_extract(doc, '$."' || requested_id || '".success') = 'true'
+        AND json_type(json_extract(doc, '$."' || requested_id || '".data')) = 'OBJECT', false)
+    END AS usable
+  FROM r
+)"""
+
+CRAWL_RESPONSE_REJECTS_SQL = f"""
+WITH {_REPLIES_SQL}
+SELECT fetch_id, endpoint, requested_id, http_status,
+       CASE WHEN body IS NULL OR body = '' THEN 'no_body' WHEN NOT valid THEN 'bad_json' ELSE 'missing_field' END
+         AS reason
+FROM u
+WHERE endpoint IN ('owned_games', 'friend_list', 'recent_games', 'app_details') AND NOT usable
+"""
+
+CRAWL_GAPS_SQL = f"""
+WITH {_REPLIES_SQL},
+s AS (
+  SELECT requested_id AS user_id, endpoint, count(*) AS attempts, bool_or(usable) AS any_usable,
+         arg_max(http_status, (fetched_at, fetch_id)) AS last_status
+  FROM u WHERE endpoint IN ('player_summary', 'owned_games', 'friend_list', 'recent_games')
+  GROUP BY requested_id, endpoint
+),
+e AS (
+  SELECT DISTINCT user_id, endpoint FROM user_index,
+    (VALUES ('player_summary'), ('owned_games'), ('friend_list'), ('recent_games')) v(endpoint)
+)
+SELECT e.user_id, e.endpoint, coalesce(s.attempts, 0) AS attempts, s.last_status
+FROM e LEFT JOIN s ON s.user_id = e.user_id AND s.endpoint = e.endpoint
+WHERE NOT coalesce(s.any_usable, false)
+"""

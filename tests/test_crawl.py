@@ -237,3 +237,9 @@ def test_discover_users_against_plain_python(spark, folder):
 def test_request_urls(spark, folder):
     same_rows(C.request_urls(read_table(spark, folder, "user_index"), "https://api.example.test/player/v2/?steamids="),
               duck(folder, C.REQUEST_URLS_SQL))
+
+
+def test_rejects_and_gaps_match_reference_sql(spark, folder):
+    responses, index = read_table(spark, folder, "api_responses"), read_table(spark, folder, "user_index")
+    same_rows(C.crawl_response_rejects(responses), duck(folder, C.CRAWL_RESPONSE_REJECTS_SQL))
+    same_rows(C.crawl_gaps(responses, index), duck(folder, C.CRAWL_GAPS_SQL))
