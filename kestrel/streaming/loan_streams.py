@@ -109,6 +109,7 @@ def start_loan_stream(
     replace: bool = False,
     trigger: dict | None = None,
     on_batch: Callable[[int], None] | None = None,
+    files_per_batch: int | None = 4,
 ) -> LoanStream:
     """Start the ``path`` ('integer' or 'float') scoring stream over streaming ``messages``.
 
@@ -116,6 +117,10 @@ def start_loan_stream(
     below ``root`` if missing and kept across restarts; the checkpoint of the active
     generation is resumed unless ``replace`` asks for a new generation. ``on_batch`` is
     called with the batch id after a batch's tables are written (for monitoring).
+    ``files_per_batch`` bounds the files each micro-batch adds to a table: the narrow
+    result rows are shuffled into that many partitions just before the write, so short
+    trigger intervals do not flood the table with small files while scoring keeps the
+    parallelism of the input.
     """
     decide, layout = PATHS[path]
     table, rejects_table = f"{database}.{path}_decisions", f"{database}.{path}_rejects"
@@ -125,12 +130,15 @@ def start_loan_stream(
     generations = Generations(spark, f"{root}/state/{path}")
     generation = generations.resolve(replace)
 
+    def compact(df: DataFrame) -> DataFrame:
+        return df.repartition(files_per_batch) if files_per_batch else df
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         kept = batch.persist()
         decisions, rejects = decide(kept, scorer)
         decisions = decisions.persist()
-        overwrite_batch(decisions, table, layout, generation, batch_id)
-        overwrite_batch(rejects, rejects_table, REJECT_LAYOUT, generation, batch_id)
+        overwrite_batch(compact(decisions), table, layout, generation, batch_id)
+        overwrite_batch(compact(rejects), rejects_table, REJECT_LAYOUT, generation, batch_id)
         decisions.unpersist()
         kept.unpersist()
         if on_batch is not None:
