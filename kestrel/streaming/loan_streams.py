@@ -2,8 +2,9 @@
 
 Both paths run the same micro-batch function as the batch jobs (``integer_decisions``
 and ``float_decisions``), so a stream over a topic ends with the same rows as one batch
-run over it. Each micro-batch is persisted, scored once, and written to the decision
-and reject tables by partition overwrite (see ``kestrel.streaming.sinks``).
+run over it. Each micro-batch is persisted, its scores are persisted so every message
+is scored once, and both tables are written by partition overwrite
+(see ``kestrel.streaming.sinks``).
 """
 
 from __future__ import annotations
@@ -46,8 +47,11 @@ def _split(scored: DataFrame, path: str, decision_cols: list) -> tuple[DataFrame
     return ok, failed
 
 
-def integer_decisions(messages: DataFrame, scorer: Scorer) -> tuple[DataFrame, DataFrame]:
-    """``(decisions, rejects)`` of the integer path for a frame of messages."""
+def integer_decisions(messages: DataFrame, scorer: Scorer) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(decisions, rejects, scored)`` of the integer path for a frame of messages.
+
+    Decisions and score failures both derive from ``scored``; persist it to score once.
+    """
     outcomes = LN.integer_path(messages)
     accepted = outcomes.where(F.col("reason").isNull()).select(
         *LN.KEY,
@@ -63,11 +67,11 @@ def integer_decisions(messages: DataFrame, scorer: Scorer) -> tuple[DataFrame, D
         F.col("out_member_id").alias("member_id"), "status",
     ])
     rejects = outcomes.where(F.col("reason").isNotNull()).select(*LN.KEY, F.lit("integer").alias("path"), "reason")
-    return decisions, rejects.unionByName(failed)
+    return decisions, rejects.unionByName(failed), scored
 
 
-def float_decisions(messages: DataFrame, scorer: Scorer) -> tuple[DataFrame, DataFrame]:
-    """``(decisions, rejects)`` of the float path for a frame of messages."""
+def float_decisions(messages: DataFrame, scorer: Scorer) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(decisions, rejects, scored)`` of the float path for a frame of messages."""
     outcomes = LN.float_outcomes(messages)
     accepted = outcomes.where(F.col("reason").isNull())
     scored = scorer.score(accepted.drop("reason"))
@@ -76,7 +80,7 @@ def float_decisions(messages: DataFrame, scorer: Scorer) -> tuple[DataFrame, Dat
         F.col("out_funded_amnt").alias("funded_amnt"), "data", "status",
     ])
     rejects = outcomes.where(F.col("reason").isNotNull()).select(*LN.KEY, F.lit("float").alias("path"), "reason")
-    return decisions, rejects.unionByName(failed)
+    return decisions, rejects.unionByName(failed), scored
 
 
 PATHS = {"integer": (integer_decisions, INTEGER_LAYOUT), "float": (float_decisions, FLOAT_LAYOUT)}
@@ -135,11 +139,11 @@ def start_loan_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         kept = batch.persist()
-        decisions, rejects = decide(kept, scorer)
-        decisions = decisions.persist()
+        decisions, rejects, scored = decide(kept, scorer)
+        scored.persist()  # both tables read the scores from here: each message is scored once
         overwrite_batch(compact(decisions), table, layout, generation, batch_id)
         overwrite_batch(compact(rejects), rejects_table, REJECT_LAYOUT, generation, batch_id)
-        decisions.unpersist()
+        scored.unpersist()
         kept.unpersist()
         if on_batch is not None:
             on_batch(batch_id)
@@ -154,4 +158,5 @@ def start_loan_stream(
 
 def batch_decisions(messages: DataFrame, path: str, scorer: Scorer) -> tuple[DataFrame, DataFrame]:
     """The same decisions and rejects computed in batch over a whole topic."""
-    return PATHS[path][0](messages, scorer)
+    decisions, rejects, _ = PATHS[path][0](messages, scorer)
+    return decisions, rejects

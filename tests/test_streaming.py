@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ from kestrel.streaming.game_totals import start_game_totals
 from kestrel.streaming.loan_streams import batch_decisions, start_loan_stream
 from tests.conftest import rows
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class ArithmeticScorer:
     """A deterministic stand-in model: whole thousandths from rate, term and amount.
@@ -115,3 +120,27 @@ def test_game_totals_stream_equals_batch(spark, sf01, tmp_path):
     expected = pop.game_owner_stats(owned, read_table(spark, sf01, "game_catalog")).drop("players")
     assert rows(got) == rows(expected)
     spark.sql("DROP DATABASE totals_db CASCADE")
+
+
+def test_each_message_scored_once(spark, messages, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+
+    class CountingScorer(ArithmeticScorer):
+        """Counts the rows it scores, through a Python function on the executors."""
+
+        def score(self, requests):
+            def count(batches):
+                for batch in batches:
+                    calls.add(len(batch))
+                    yield batch
+            counted = requests.mapInPandas(count, requests.schema)
+            return super().score(counted)
+
+    landing = str(tmp_path / "topic")
+    messages.write.parquet(landing)
+    stream = start_loan_stream(spark, topic_source(spark, "parquet", {}, path=landing), "float",
+                               CountingScorer(), "once_db", str(tmp_path / "state"), trigger={"availableNow": True})
+    stream.query.awaitTermination()
+    accepted = LN.float_outcomes(messages).where("reason IS NULL").count()
+    assert calls.value == accepted
+    spark.sql("DROP DATABASE once_db CASCADE")
