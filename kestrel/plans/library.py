@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.interactions import explode_interactions
-from kestrel.plans.popularity import library_plays
 
 
 def user_library_stats(owned: DataFrame) -> DataFrame:
