@@ -294,3 +294,25 @@ SELECT e.user_id, e.endpoint, coalesce(s.attempts, 0) AS attempts, s.last_status
 FROM e LEFT JOIN s ON s.user_id = e.user_id AND s.endpoint = e.endpoint
 WHERE NOT coalesce(s.any_usable, false)
 """
+
+# The showcase rule over opening div tags: both class tokens and an a/b/c/d item; first match wins.
+_ATTR = """coalesce(nullif(regexp_extract({t}, '(?i)\\s{a}\\s*=\\s*"([^"]*)"', 1), ''),
+                   regexp_extract({t}, '(?i)\\s{a}\\s*=\\s*''([^'']*)''', 1))"""
+
+EXTRACT_SHOWCASE_ID_SQL = f"""
+WITH t AS (
+  SELECT page_id, regexp_extract_all(html, '(?i)<div\\b[^>]*>') AS tags FROM crawl_pages
+),
+f AS (
+  SELECT page_id, list_filter(tags, lambda x:
+      list_contains(string_split_regex(trim({_ATTR.format(t='x', a='class')}), '\\s+'), 'showcase_slot')
+      AND list_contains(string_split_regex(trim({_ATTR.format(t='x', a='class')}), '\\s+'), 'item_showcase_item')
+      AND regexp_matches({_ATTR.format(t='x', a='data-economy-item')}, '[0-9]+/[0-9]+/[0-9]+/[0-9]+')
+  ) AS usable
+  FROM t
+)
+SELECT page_id,
+       nullif(regexp_extract({_ATTR.format(t='usable[1]', a='data-economy-item')},
+                             '([0-9]+)/([0-9]+)/([0-9]+)/([0-9]+)', 4), '') AS steamid
+FROM f
+"""

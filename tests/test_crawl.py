@@ -182,6 +182,10 @@ class _Divs(HTMLParser):
             self.found = m.group(4)
 
 
+def test_extract_showcase_id_matches_reference_sql(spark, folder):
+    same_rows(C.showcase_ids(read_table(spark, folder, "crawl_pages")), duck(folder, C.EXTRACT_SHOWCASE_ID_SQL))
+
+
 def test_extract_showcase_id(spark, folder):
     expected = []
     for r in table(folder, "crawl_pages"):
