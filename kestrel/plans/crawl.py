@@ -316,3 +316,63 @@ SELECT page_id,
                              '([0-9]+)/([0-9]+)/([0-9]+)/([0-9]+)', 4), '') AS steamid
 FROM f
 """
+
+
+def _typed_sql(doc: str, path: str, kind: str) -> str:
+    """DuckDB: the value at ``path`` when its JSON type is ``kind``, else NULL."""
+    types = {"string": ("'VARCHAR'", "VARCHAR"), "bigint": ("'BIGINT', 'UBIGINT'", "BIGINT"),
+             "boolean": ("'BOOLEAN'", "BOOLEAN")}[kind]
+    value = f"json_extract_string({doc}, '{path}')" if kind == "string" else \
+        f"CAST(json_extract({doc}, '{path}') AS {types[1]})"
+    return f"CASE WHEN json_type({doc}, '{path}') IN ({types[0]}) THEN {value} END"
+
+
+def _items_sql(doc: str, path: str, fields: list[tuple[str, str]]) -> str:
+    parts = ", ".join(f"{n} := {_typed_sql('e', '$.' + n, t)}" for n, t in fields)
+    return f"list_transform(CAST(json_extract({doc}, '{path}') AS JSON[]), lambda e: struct_pack({parts}))"
+
+
+NORMALIZE_USER_SUMMARIES_SQL = f"""
+WITH {_REPLIES_SQL},
+p AS (SELECT *, CASE WHEN usable THEN json_extract(doc, '$.response.players[0]') END AS pl
+      FROM u WHERE endpoint = 'player_summary')
+SELECT fetch_id, CASE WHEN usable THEN {_typed_sql('pl', '$.steamid', 'string')} ELSE requested_id END AS steamid,
+  {', '.join(f"{_typed_sql('pl', '$.' + n, t)} AS {n}" for n, t in [
+      ('personaname', 'string'), ('realname', 'string'), ('profileurl', 'string'), ('loccountrycode', 'string'),
+      ('personastate', 'bigint'), ('communityvisibilitystate', 'bigint'), ('timecreated', 'bigint'),
+      ('lastlogoff', 'bigint'), ('gameid', 'string'), ('gameextrainfo', 'string')])}
+FROM p
+"""
+
+NORMALIZE_OWNED_GAMES_SQL = f"""
+WITH {_REPLIES_SQL}
+SELECT fetch_id, requested_id AS steamid, {_typed_sql('doc', '$.response.game_count', 'bigint')} AS game_count,
+       {_items_sql('doc', '$.response.games', [('appid', 'bigint'), ('playtime_forever', 'bigint')])} AS games
+FROM u WHERE endpoint = 'owned_games' AND usable
+"""
+
+NORMALIZE_FRIEND_LISTS_SQL = f"""
+WITH {_REPLIES_SQL}
+SELECT fetch_id, requested_id AS steamid,
+       {_items_sql('doc', '$.friendslist.friends',
+                   [('steamid', 'string'), ('friend_since', 'bigint'), ('relationship', 'string')])} AS friends
+FROM u WHERE endpoint = 'friend_list' AND usable
+"""
+
+NORMALIZE_RECENT_GAMES_SQL = f"""
+WITH {_REPLIES_SQL}
+SELECT fetch_id, requested_id AS steamid, {_typed_sql('doc', '$.response.total_count', 'bigint')} AS total_count,
+       CASE WHEN json_type(doc, '$.response.games') = 'ARRAY'
+            THEN {_items_sql('doc', '$.response.games', RECENT_GAME_FIELDS)} ELSE [] END AS games
+FROM u WHERE endpoint = 'recent_games' AND usable
+"""
+
+NORMALIZE_APP_DETAILS_SQL = f"""
+WITH {_REPLIES_SQL},
+d AS (SELECT *, json_extract(doc, '$."' || requested_id || '".data') AS data
+      FROM u WHERE endpoint = 'app_details' AND usable)
+SELECT fetch_id, {', '.join(f"{_typed_sql('data', '$.' + n, t)} AS {n}" for n, t in [
+    ('steam_appid', 'bigint'), ('name', 'string'), ('type', 'string'), ('is_free', 'boolean'),
+    ('header_image', 'string'), ('detailed_description', 'string')])}
+FROM d
+"""

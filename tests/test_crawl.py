@@ -247,3 +247,12 @@ def test_rejects_and_gaps_match_reference_sql(spark, folder):
     responses, index = read_table(spark, folder, "api_responses"), read_table(spark, folder, "user_index")
     same_rows(C.crawl_response_rejects(responses), duck(folder, C.CRAWL_RESPONSE_REJECTS_SQL))
     same_rows(C.crawl_gaps(responses, index), duck(folder, C.CRAWL_GAPS_SQL))
+
+
+def test_normalisers_match_reference_sql(spark, folder):
+    responses = read_table(spark, folder, "api_responses")
+    same_rows(C.normalize_user_summaries(responses), duck(folder, C.NORMALIZE_USER_SUMMARIES_SQL))
+    same_rows(C.normalize_owned_games(responses), duck(folder, C.NORMALIZE_OWNED_GAMES_SQL))
+    same_rows(C.normalize_friend_lists(responses), duck(folder, C.NORMALIZE_FRIEND_LISTS_SQL))
+    same_rows(C.normalize_recent_games(responses), duck(folder, C.NORMALIZE_RECENT_GAMES_SQL))
+    same_rows(C.normalize_app_details(responses), duck(folder, C.NORMALIZE_APP_DETAILS_SQL))
