@@ -39,9 +39,14 @@ def training_triples(recent: DataFrame, index: DataFrame) -> DataFrame:
     return plays.where(F.col("playtime_forever") > 0).select("user_idx", "appid", "playtime_forever")
 
 
-def als_fit(triples: DataFrame, seed: int = DEFAULT_SEED, **params) -> ALSModel:
-    """Fit implicit-feedback ALS with playtime as confidence."""
-    settings = {**ALS_PARAMS, **params}
+def als_fit(triples: DataFrame, seed: int = DEFAULT_SEED, blocks: int | None = None, **params) -> ALSModel:
+    """Fit implicit-feedback ALS with playtime as confidence.
+
+    User and item factors are split into ``blocks`` blocks (default: the cluster's
+    parallelism, at least 10), so each iteration spreads over all executors.
+    """
+    n = blocks or max(10, triples.sparkSession.sparkContext.defaultParallelism)
+    settings = {"numUserBlocks": n, "numItemBlocks": n, **ALS_PARAMS, **params}
     als = ALS(
         userCol="user_idx",
         itemCol="appid",
