@@ -77,3 +77,11 @@ def streaming_game_totals(spark: SparkSession, folder: str) -> DataFrame:
     stream = start_game_totals(spark, libraries, database, root, trigger=RUN_TO_END)
     stream.query.awaitTermination()
     return stream.totals(spark, read_table(spark, folder, "game_catalog"))
+
+
+def loan_decision_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily feed and model watch: per path and day, messages, accepted, mean and spread of
+    the predicted return, scored with the saved model in batch over the whole topic."""
+    from kestrel.streaming.loan_streams import decision_summary
+
+    return decision_summary(read_table(spark, folder, "loan_messages"), in_process_scorer(spark, folder))

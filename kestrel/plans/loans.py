@@ -44,19 +44,21 @@ def _fields(text: Column) -> Column:
     return F.from_json(text, f"{TEXT_SCHEMA}, {CORRUPT} STRING", {"columnNameOfCorruptRecord": CORRUPT})
 
 
-def _parsed(messages: DataFrame, text: Column) -> DataFrame:
+def _parsed(messages: DataFrame, text: Column, keep: tuple[str, ...] = ()) -> DataFrame:
     """``KEY, _ok, _f``: one JSON parse per message.
 
     A message is usable when its text is one JSON object: it parses without a corrupt
     marker, and (trimmed) begins with '{' and ends with '}'.
     """
-    parsed = messages.select(*KEY, text.alias("_text")).select(*KEY, "_text", _fields(F.col("_text")).alias("_f"))
+    parsed = messages.select(*KEY, *keep, text.alias("_text")).select(
+        *KEY, *keep, "_text", _fields(F.col("_text")).alias("_f")
+    )
     ok = F.coalesce(
         F.col("_text").rlike(r"^\s*\{") & F.col("_text").rlike(r"\}\s*\z")
         & F.col("_f").isNotNull() & F.col(f"_f.{CORRUPT}").isNull(),
         F.lit(False),
     )
-    return parsed.select(*KEY, ok.alias("_ok"), "_f")
+    return parsed.select(*KEY, *keep, ok.alias("_ok"), "_f")
 
 
 def settle(df: DataFrame) -> DataFrame:
@@ -78,16 +80,18 @@ def _first_reason(*cases: tuple[Column, str]) -> Column:
 
 # Integer path -------------------------------------------------------------------------
 
-def integer_path(messages: DataFrame) -> DataFrame:
+def integer_path(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every message with its integer-path fields and its first failing reason (or null).
 
     Reasons in order: ``bad_json``, ``missing_field``, ``bad_number``, ``out_of_range``
-    (member id, income or funded amount outside signed 32 bits).
+    (member id, income or funded amount outside signed 32 bits). ``keep`` names message
+    columns to carry along (e.g. ``kafka_ts``).
     """
-    parsed = _parsed(messages, L.strip_non_ascii(F.col("value")))
+    parsed = _parsed(messages, L.strip_non_ascii(F.col("value")), keep)
     f = {name: F.col(f"_f.{name}") for name in LOAN_FIELDS}
     typed = parsed.select(
         *KEY,
+        *keep,
         "_ok",
         *[f[n].isNull().alias(f"_null_{n}") for n in INTEGER_REQUIRED],
         L.is_strict_integer(f["member_id"]).alias("_member_ok"),
@@ -125,7 +129,7 @@ def integer_path(messages: DataFrame) -> DataFrame:
     fits_bigint = c("member_id").isNotNull() & c("loan_amnt").isNotNull() & c("funded_amnt").isNotNull() & c(
         "annual_inc"
     ).isNotNull()
-    return settle(typed.select(*KEY, *LOAN_FIELDS, reason.alias("reason"), fits_bigint.alias("_fits")))
+    return settle(typed.select(*KEY, *keep, *LOAN_FIELDS, reason.alias("reason"), fits_bigint.alias("_fits")))
 
 
 def clean_loans_integer(messages: DataFrame) -> DataFrame:
@@ -146,9 +150,9 @@ def integer_requests(cleaned: DataFrame) -> DataFrame:
 
 # Float path ---------------------------------------------------------------------------
 
-def float_path(messages: DataFrame) -> DataFrame:
+def float_path(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every message with its repaired text fields and flags for the later checks."""
-    parsed = _parsed(messages, F.col("value"))
+    parsed = _parsed(messages, F.col("value"), keep)
     f = {name: F.col(f"_f.{name}") for name in LOAN_FIELDS}
     repaired = {
         **f,
@@ -157,7 +161,7 @@ def float_path(messages: DataFrame) -> DataFrame:
         "dti": F.lit("0"),
         "annual_inc": L.zero_if_contains(f["annual_inc"], "RENT"),
     }
-    return settle(parsed.select(*KEY, "_ok", *[repaired[n].alias(n) for n in LOAN_FIELDS]))
+    return settle(parsed.select(*KEY, *keep, "_ok", *[repaired[n].alias(n) for n in LOAN_FIELDS]))
 
 
 def clean_loans_float(messages: DataFrame) -> DataFrame:
@@ -191,9 +195,9 @@ def model_request(cleaned: DataFrame) -> DataFrame:
     return checked.select(*KEY, *values)
 
 
-def float_outcomes(messages: DataFrame) -> DataFrame:
+def float_outcomes(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every message with float-path request values, output integers and first failing reason."""
-    checked = _request_checks(float_path(messages))
+    checked = _request_checks(float_path(messages, keep))
     c = F.col
     outputs = {n: c(n).rlike(L.BARE_INTEGER) for n in ("member_id", "annual_inc", "funded_amnt")}
     output_ok = outputs["member_id"] & outputs["annual_inc"] & outputs["funded_amnt"]
@@ -211,6 +215,7 @@ def float_outcomes(messages: DataFrame) -> DataFrame:
     values = [L.float_value(c(n)).alias(n) if n != "term" else L.term_value(c(n)).alias(n) for n in REQUEST_FIELDS]
     return settle(checked.select(
         *KEY,
+        *keep,
         *values,
         ints["member_id"].try_cast("int").alias("out_member_id"),
         ints["annual_inc"].try_cast("int").alias("out_annual_inc"),

@@ -47,14 +47,18 @@ def _split(scored: DataFrame, path: str, decision_cols: list) -> tuple[DataFrame
     return ok, failed
 
 
-def integer_decisions(messages: DataFrame, scorer: Scorer) -> tuple[DataFrame, DataFrame, DataFrame]:
+def integer_decisions(
+    messages: DataFrame, scorer: Scorer, keep: tuple[str, ...] = ()
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(decisions, rejects, scored)`` of the integer path for a frame of messages.
 
     Decisions and score failures both derive from ``scored``; persist it to score once.
+    ``keep`` carries message columns into ``scored``.
     """
-    outcomes = LN.integer_path(messages)
+    outcomes = LN.integer_path(messages, keep)
     accepted = outcomes.where(F.col("reason").isNull()).select(
         *LN.KEY,
+        *keep,
         F.col("member_id").cast("int").alias("out_member_id"),
         F.col("annual_inc").cast("int").alias("out_annual_inc"),
         F.col("funded_amnt").cast("int").alias("out_funded_amnt"),
@@ -70,9 +74,11 @@ def integer_decisions(messages: DataFrame, scorer: Scorer) -> tuple[DataFrame, D
     return decisions, rejects.unionByName(failed), scored
 
 
-def float_decisions(messages: DataFrame, scorer: Scorer) -> tuple[DataFrame, DataFrame, DataFrame]:
+def float_decisions(
+    messages: DataFrame, scorer: Scorer, keep: tuple[str, ...] = ()
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(decisions, rejects, scored)`` of the float path for a frame of messages."""
-    outcomes = LN.float_outcomes(messages)
+    outcomes = LN.float_outcomes(messages, keep)
     accepted = outcomes.where(F.col("reason").isNull())
     scored = scorer.score(accepted.drop("reason"))
     decisions, failed = _split(scored, "float", [
@@ -160,3 +166,35 @@ def batch_decisions(messages: DataFrame, path: str, scorer: Scorer) -> tuple[Dat
     """The same decisions and rejects computed in batch over a whole topic."""
     decisions, rejects, _ = PATHS[path][0](messages, scorer)
     return decisions, rejects
+
+
+def decision_summary(messages: DataFrame, scorer: Scorer) -> DataFrame:
+    """Per path and day of ``kafka_ts``: messages, accepted, mean and spread of the return.
+
+    Both paths are scored exactly as the streams score them. Each message contributes
+    one row (its day, whether it was stored, its score), so one aggregation per
+    ``(path, day)`` yields all four figures.
+    """
+    parts = []
+    for path, (decide, _) in PATHS.items():
+        outcomes = (LN.integer_path if path == "integer" else LN.float_outcomes)(messages, ("kafka_ts",))
+        _, _, scored = decide(messages, scorer, ("kafka_ts",))
+        stored = scored.where(F.col("score_error").isNull()).select(
+            F.lit(path).alias("path"), "kafka_ts", F.lit(1).alias("stored"), F.col("data").cast("double").alias("data")
+        )
+        failed = scored.where(F.col("score_error").isNotNull()).select(
+            F.lit(path).alias("path"), "kafka_ts", F.lit(0).alias("stored"), F.lit(None).cast("double").alias("data")
+        )
+        refused = outcomes.where(F.col("reason").isNotNull()).select(
+            F.lit(path).alias("path"), "kafka_ts", F.lit(0).alias("stored"), F.lit(None).cast("double").alias("data")
+        )
+        parts += [stored, failed, refused]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows.groupBy("path", F.to_date("kafka_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.sum("stored").cast("bigint").alias("accepted"),
+        F.avg("data").alias("mean_return"),
+        F.stddev_samp("data").alias("return_stddev"),
+    )

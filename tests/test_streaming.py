@@ -144,3 +144,18 @@ def test_each_message_scored_once(spark, messages, tmp_path):
     accepted = LN.float_outcomes(messages).where("reason IS NULL").count()
     assert calls.value == accepted
     spark.sql("DROP DATABASE once_db CASCADE")
+
+
+def test_decision_summary_adds_up(spark, messages):
+    from kestrel.streaming.loan_streams import decision_summary
+
+    scorer = ArithmeticScorer()
+    summary = decision_summary(messages, scorer).persist()
+    total = messages.count()
+    for path in ("integer", "float"):
+        per_path = summary.where(F.col("path") == path)
+        decisions, _ = batch_decisions(messages, path, scorer)
+        figures = per_path.agg(F.sum("messages"), F.sum("accepted"),
+                               (F.sum(F.col("mean_return") * F.col("accepted")) / F.sum("accepted"))).first()
+        assert figures[0] == total and figures[1] == decisions.count()
+        assert abs(figures[2] - decisions.agg(F.avg(F.col("data").cast("double"))).first()[0]) < 1e-9
