@@ -34,10 +34,12 @@ def kind(value: Column) -> Column:
 
 
 def is_object(value: Column) -> Column:
+    """True when the VARIANT holds a JSON object (never null)."""
     return F.coalesce(kind(value).startswith("OBJECT"), F.lit(False))
 
 
 def is_array(value: Column) -> Column:
+    """True when the VARIANT holds a JSON array (never null)."""
     return F.coalesce(kind(value).startswith("ARRAY"), F.lit(False))
 
 

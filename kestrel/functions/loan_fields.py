@@ -34,10 +34,12 @@ def flatten_payload(c: Column) -> Column:
 
 
 def java_trim(c: Column) -> Column:
+    """Text without leading and trailing characters up to the space (control characters included)."""
     return F.regexp_replace(c, rf"^{_EDGE}+|{_EDGE}+\z", "")
 
 
 def is_strict_integer(c: Column) -> Column:
+    """True for an optionally signed digit run with optional surrounding white space."""
     return F.coalesce(c.rlike(STRICT_INTEGER), F.lit(False))
 
 
@@ -52,10 +54,12 @@ def digits_or_zero(c: Column) -> Column:
 
 
 def is_decimal(c: Column) -> Column:
+    """True for a decimal number (sign, fraction, exponent, surrounding white space allowed)."""
     return F.coalesce(c.rlike(DECIMAL), F.lit(False))
 
 
 def decimal_value(c: Column) -> Column:
+    """The decimal number as a double; null when the text is not one."""
     return F.when(is_decimal(c), F.regexp_replace(c, r"^\s+|\s+\z", "").try_cast("double"))
 
 
@@ -90,14 +94,17 @@ def float_value(c: Column) -> Column:
 
 
 def term_text_ok(c: Column) -> Column:
+    """Float-path term text: '' or an optionally signed digit run."""
     return (c == "") | F.coalesce(c.rlike(BARE_INTEGER), F.lit(False))
 
 
 def term_value(c: Column) -> Column:
+    """Float-path term as an integer: '' gives 0."""
     return F.when(c == "", F.lit(0)).otherwise(c.try_cast("int"))
 
 
 def in_int32(c: Column) -> Column:
+    """True when the integer fits a signed 32-bit integer."""
     return c.between(INT32_MIN, INT32_MAX)
 
 
@@ -107,4 +114,5 @@ def widen_float(c: Column) -> Column:
 
 
 def percent_to_fraction(c: Column) -> Column:
+    """A percentage as a fraction (12.25 -> 0.1225)."""
     return c / F.lit(100.0)

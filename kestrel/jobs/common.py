@@ -30,8 +30,10 @@ def table_location(spark: SparkSession, table: str) -> str:
 
 
 def games_database(spark: SparkSession) -> None:
+    """The database holding the typed game table, stored under the shared folder."""
     ensure_database(spark, GAMES_DB, work_path(spark, "warehouse", GAMES_DB))
 
 
 def decisions_database(spark: SparkSession) -> None:
+    """The database holding batch loan results, stored under the shared folder."""
     ensure_database(spark, DECISIONS_DB, work_path(spark, "warehouse", DECISIONS_DB))

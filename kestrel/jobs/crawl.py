@@ -34,43 +34,53 @@ def _normalised(spark: SparkSession, folder: str, job: str, plan) -> DataFrame:
 
 
 def normalize_user_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile row per player-summary fetch (requested id when unusable), stored as JSON lines."""
     return _stored(spark, C.normalize_user_summaries(read_table(spark, folder, "api_responses")),
                    "normalize_user_summaries", "summaries")
 
 
 def normalize_owned_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Library lines from owned-games replies; unusable replies quarantined with a reason."""
     return _normalised(spark, folder, "normalize_owned_games", C.normalize_owned_games)
 
 
 def normalize_friend_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Friend-list lines from friend-list replies; unusable replies quarantined with a reason."""
     return _normalised(spark, folder, "normalize_friend_lists", C.normalize_friend_lists)
 
 
 def normalize_recent_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Recent-game lines from recently-played replies; unusable replies quarantined."""
     return _normalised(spark, folder, "normalize_recent_games", C.normalize_recent_games)
 
 
 def normalize_app_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog lines from successful game-detail replies; the rest quarantined."""
     return _normalised(spark, folder, "normalize_app_details", C.normalize_app_details)
 
 
 def crawl_response_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Replies the normalisers cannot use, with the first reason that applies."""
     return C.crawl_response_rejects(read_table(spark, folder, "api_responses"))
 
 
 def crawl_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Indexed accounts lacking a usable reply per account endpoint, to drive a re-crawl."""
     return C.crawl_gaps(read_table(spark, folder, "api_responses"), read_table(spark, folder, "user_index"))
 
 
 def extract_profile_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The account id in each crawled page's script data (null when absent)."""
     return C.profile_ids(read_table(spark, folder, "crawl_pages"))
 
 
 def extract_showcase_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The account id from each page's first usable showcase item (the earlier method)."""
     return C.showcase_ids(read_table(spark, folder, "crawl_pages"))
 
 
 def extract_online_profiles(spark: SparkSession, folder: str, host: str = COMMUNITY_HOST) -> DataFrame:
+    """Profile links of online and in-game members on each member-listing page."""
     from kestrel.operators.html_members import extract_online_profiles as members
 
     return members(read_table(spark, folder, "crawl_pages"), host)
@@ -82,4 +92,5 @@ def discover_users(spark: SparkSession, folder: str, host: str = COMMUNITY_HOST)
 
 
 def request_urls(spark: SparkSession, folder: str, prefix: str = SUMMARY_ENDPOINT) -> DataFrame:
+    """One request address per indexed account for the next crawl."""
     return C.request_urls(read_table(spark, folder, "user_index"), prefix)

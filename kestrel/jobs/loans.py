@@ -26,36 +26,44 @@ REJECTS_TABLE = f"{DECISIONS_DB}.loan_rejects"
 
 
 def model_registry(spark: SparkSession, folder: str) -> str:
+    """The model registry folder for the tables in ``folder``."""
     key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
     return work_path(spark, "models", key)
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The loan-application topic as a batch table."""
     return read_table(spark, folder, "loan_messages")
 
 
 def template(spark: SparkSession, folder: str) -> list[tuple[str, float | None]]:
+    """The default feature row as ``[(column, value)]``."""
     return LN.template_values(read_table(spark, folder, "feature_template"))
 
 
 def clean_loans_integer(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages cleaned by the integer rules to eleven typed fields."""
     return LN.clean_loans_integer(messages(spark, folder))
 
 
 def clean_loans_float(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages cleaned by the float rules: eleven text fields, four repaired."""
     return LN.clean_loans_float(messages(spark, folder))
 
 
 def model_request(spark: SparkSession, folder: str) -> DataFrame:
+    """Float-path cleaned loans as model requests (nine floats and a term)."""
     return LN.model_request(LN.clean_loans_float(messages(spark, folder)))
 
 
 def loan_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The 180-value feature row of each model request."""
     requests = LN.model_request(LN.clean_loans_float(messages(spark, folder)))
     return LN.loan_features(requests, template(spark, folder))
 
 
 def loan_request_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model request as the JSON payload a scoring service receives."""
     return LN.loan_request_json(LN.model_request(LN.clean_loans_float(messages(spark, folder))))
 
 
@@ -71,10 +79,12 @@ def loan_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def loan_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per cleaning path and outcome, to watch feed quality."""
     return LN.loan_reject_summary(messages(spark, folder))
 
 
 def repeated_loan_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads delivered more than once, with first position, copies and times."""
     return LN.repeated_loan_messages(messages(spark, folder))
 
 
@@ -97,6 +107,7 @@ def return_model_version(spark: SparkSession, folder: str) -> tuple[PipelineMode
 
 
 def return_model(spark: SparkSession, folder: str) -> PipelineModel:
+    """The newest registered return model for ``folder`` (fitted once if there is none)."""
     return return_model_version(spark, folder)[0]
 
 

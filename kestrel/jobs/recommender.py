@@ -80,38 +80,47 @@ def friend_popularity_all(spark: SparkSession, folder: str, k: int = 10) -> Data
 
 
 def game_owner_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per game: owners, active players, total playtime and catalog name."""
     return pop.game_owner_stats(*read_tables(spark, folder, "owned_games", "game_catalog"))
 
 
 def uncatalogued_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Owned or recently played games missing from the catalog."""
     return pop.uncatalogued_games(*read_tables(spark, folder, "owned_games", "recent_games", "game_catalog"))
 
 
 def approx_game_players(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct owners per game."""
     return pop.approx_game_players(read_table(spark, folder, "owned_games"))
 
 
 def approx_playtime_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th-percentile playtime per game."""
     return pop.approx_playtime_percentiles(read_table(spark, folder, "owned_games"))
 
 
 def user_library_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account: library lines, distinct games, games played, playtime."""
     return lib.user_library_stats(read_table(spark, folder, "owned_games"))
 
 
 def friend_edges_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Directed friendship edges with the newest friend_since and a crawled flag."""
     return lib.friend_edges_all(*read_tables(spark, folder, "friend_lists", "owned_games"))
 
 
 def friend_degree_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account: friends, crawled friends, mutual friendships, followers."""
     return lib.friend_degree_stats(*read_tables(spark, folder, "friend_lists", "owned_games"))
 
 
 def catalog_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog ids on several lines, with how far the copies disagree."""
     return lib.catalog_conflicts(read_table(spark, folder, "game_catalog"))
 
 
 def catalog_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    """One catalog line per game id."""
     return catalog_plans.catalog_dedupe(read_table(spark, folder, "game_catalog"))
 
 
@@ -124,14 +133,17 @@ def catalog_table_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_count(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of index, library and activity sizes."""
     return lib.user_count(spark, *read_tables(spark, folder, "user_index", "owned_games", "recent_games"))
 
 
 def active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts active in the last two weeks, with their index."""
     return lib.active_users(*read_tables(spark, folder, "recent_games", "user_index"))
 
 
 def training_triples(spark: SparkSession, folder: str) -> DataFrame:
+    """``(user_idx, appid, playtime)`` triples the factor model trains on."""
     return fac.training_triples(*read_tables(spark, folder, "recent_games", "user_index"))
 
 
@@ -154,6 +166,7 @@ FACTOR_MODEL = "factor_model"
 
 
 def factor_registry(spark: SparkSession, folder: str) -> str:
+    """The model registry folder for the tables in ``folder``."""
     key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
     return work_path(spark, "models", key)
 

@@ -41,6 +41,7 @@ def in_process_scorer(spark: SparkSession, folder: str) -> ReturnModelScorer:
 
 
 def scorer_version(spark: SparkSession, folder: str) -> tuple[ReturnModelScorer, str]:
+    """The in-process scorer and the path of the model it loaded."""
     model, path = return_model_version(spark, folder)
     return ReturnModelScorer(model, template(spark, folder)), path
 

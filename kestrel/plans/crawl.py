@@ -189,6 +189,7 @@ def profile_ids(pages: DataFrame) -> DataFrame:
 
 
 def showcase_ids(pages: DataFrame) -> DataFrame:
+    """``(page_id, steamid)`` from showcase item attributes for every crawled page."""
     from kestrel.functions.html import extract_showcase_id
 
     return pages.select("page_id", extract_showcase_id(F.col("html")).alias("steamid"))

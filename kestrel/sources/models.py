@@ -33,6 +33,7 @@ def record_model(spark: SparkSession, registry: str, path: str, name: str) -> No
 
 
 def latest_model_path(spark: SparkSession, registry: str, name: str) -> str | None:
+    """Folder of the newest model recorded under ``name``, or None."""
     try:
         index = spark.read.parquet(f"{registry.rstrip('/')}/_index")
     except AnalysisException:

@@ -51,6 +51,7 @@ def json_sink(df: DataFrame, path: str, mode: str = "error", partitions: int | N
 
 
 def ensure_database(spark: SparkSession, name: str, location: str) -> None:
+    """Create ``name`` at ``location`` unless it exists."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
 
 

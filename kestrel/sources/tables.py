@@ -8,6 +8,7 @@ from kestrel import schemas
 
 
 def table_path(folder: str, name: str) -> str:
+    """``<folder>/<name>.parquet``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -25,4 +26,5 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Several tables of one folder, each with its declared schema."""
     return [read_table(spark, folder, n) for n in names]

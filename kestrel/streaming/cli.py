@@ -21,6 +21,7 @@ from kestrel.streaming.loan_streams import start_loan_stream
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the stream until it is stopped."""
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("mode", choices=["local", "cluster"])
     parser.add_argument("topic")
