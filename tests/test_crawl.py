@@ -256,3 +256,24 @@ def test_normalisers_match_reference_sql(spark, folder):
     same_rows(C.normalize_friend_lists(responses), duck(folder, C.NORMALIZE_FRIEND_LISTS_SQL))
     same_rows(C.normalize_recent_games(responses), duck(folder, C.NORMALIZE_RECENT_GAMES_SQL))
     same_rows(C.normalize_app_details(responses), duck(folder, C.NORMALIZE_APP_DETAILS_SQL))
+
+
+def test_online_members_against_a_flat_scan(spark, folder):
+    """A second reading of the listing pages: scan member divs in order with regular
+    expressions, then take the first anchor after each qualifying one."""
+    expected = []
+    onclick = re.compile(r"top\.location\.href='" + re.escape(HOST) + r"/id/[A-Za-z0-9_]+'")
+    for p in table(folder, "crawl_pages"):
+        if "/members?p=" not in p["url"]:
+            continue
+        position = 0
+        for m in re.finditer(r"<div\b([^>]*)>", p["html"]):
+            attrs = dict(re.findall(r'([\w-]+)\s*=\s*"([^"]*)"', m.group(1)) +
+                         re.findall(r"([\w-]+)\s*=\s*'([^']*)'", m.group(1)))
+            tokens = attrs.get("class", "").split()
+            if not any("online" in t or "in-game" in t for t in tokens) or not onclick.search(attrs.get("onclick", "")):
+                continue
+            position += 1
+            anchor = re.search(r'<a\b[^>]*href\s*=\s*"([^"]*)"', p["html"][m.end():])
+            expected.append((p["page_id"], position, anchor.group(1) if anchor else None))
+    same_rows(extract_online_profiles(read_table(spark, folder, "crawl_pages"), HOST), expected)

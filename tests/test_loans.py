@@ -172,3 +172,41 @@ def test_return_model_beats_mean(spark, data_root):
     ).first()
     assert stats.n == holdout.count() and stats.n >= 1000
     assert stats.model <= 0.97 * stats.mean
+
+
+def test_loan_features_against_python(spark, sf01):
+    import numpy as np
+
+    template = LN.template_values(read_table(spark, sf01, "feature_template"))
+    requests = LN.model_request(LN.clean_loans_float(msgs(spark, sf01)))
+    features = {(r.topic_partition, r.kafka_offset): r.features for r in LN.loan_features(requests, template).collect()}
+    names = [n for n, _ in template]
+
+    def widen(x):
+        return float(str(np.float32(x)))
+
+    for r in requests.collect():
+        want = dict(template)
+        for n in ("bc_open_to_buy", "total_il_high_credit_limit", "annual_inc", "bc_util", "dti", "loan_amnt"):
+            want[n] = widen(r[n])
+        want["int_rate"] = widen(r.int_rate) / 100
+        want["term_36_months"], want["term_60_months"] = (1.0, 0.0) if r.term == 36 else (0.0, 1.0)
+        want["funded_amnt"] = widen(r.fund_rate) / 100 * widen(r.loan_amnt)
+        got = features[(r.topic_partition, r.kafka_offset)]
+        assert len(got) == len(names)
+        for name, g in zip(names, got):
+            w = want[name]
+            assert (g is None and w is None) or abs(g - w) <= 1e-9 * max(1.0, abs(w)), (name, g, w)
+
+
+def test_history_scores_laws(spark, data_root, tmp_path):
+    from kestrel.jobs import loans as jobs
+
+    folder = f"{data_root}/sf0.01"
+    first = jobs.loan_history_scores(spark, folder)
+    again = jobs.loan_history_scores(spark, folder)
+    open_loans = read_table(spark, folder, "loan_history").where("realized_return IS NULL").select("loan_id")
+    assert sorted(r.loan_id for r in first.collect()) == sorted(r.loan_id for r in open_loans.collect())
+    assert rows(first) == rows(again)
+    for r in first.collect():
+        assert r.status == "success" and abs(round(float(r.data), 3) - float(r.data)) < 1e-6
