@@ -63,3 +63,17 @@ def test_decoded_recommendations(spark, sf01, fitted):
     assert decoded.join(lines, same, "left_anti").count() == 0
     trained = triples.join(index, "user_idx").select("user_id").distinct()
     assert decoded.select("user_id").distinct().join(trained, "user_id", "left_anti").count() == 0
+
+
+def test_planted_taste_clusters_are_recovered(spark):
+    # Made-up play data: users 0-39 play only games 10-50, users 40-79 only games 60-100.
+    rows = []
+    for user in range(80):
+        games = range(10, 60, 10) if user < 40 else range(60, 110, 10)
+        for j, game in enumerate(games):
+            if (user + j) % 5 != 0:  # each user leaves one of their cluster's games unplayed
+                rows.append((user, game, 100 + 10 * j))
+    triples = spark.createDataFrame(rows, "user_idx bigint, appid bigint, playtime_forever bigint")
+    recs = fac.als_recommend_all(fac.als_fit(triples), 3).collect()
+    own = sum(1 for r in recs if (r.user_idx < 40) == (r.game_id < 60))
+    assert own / len(recs) >= 0.9
