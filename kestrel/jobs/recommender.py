@@ -69,12 +69,11 @@ def friend_popularity(spark: SparkSession, folder: str, user: str | None = None,
 
 
 def friend_popularity_all(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """Friend-based top-ten lists of every account, stored as JSON lines and published as a serving table."""
+    """Friend-based top-ten lists of every account, stored as Parquet and published as a serving table."""
     friends, owned, catalog = read_tables(spark, folder, "friend_lists", "owned_games", "game_catalog")
-    lists = pop.friend_popularity_all(friends, owned, catalog, k)
     path = f"{run_path(spark, 'friend_popularity_all')}/friend_recommend"
-    json_sink(lists, path)
-    stored = spark.read.schema(lists.schema).json(path)
+    pop.friend_popularity_all(friends, owned, catalog, k).write.parquet(path)
+    stored = spark.read.parquet(path)
     serving_database(spark)
     return publish_and_verify(stored, SERVING_FRIENDS, path=table_location(spark, SERVING_FRIENDS))
 
