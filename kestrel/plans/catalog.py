@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kestrel import schemas
 from kestrel.operators.catalog import catalog_dedupe
+from kestrel.sources.storage import point_table_at, write_version
 
 __all__ = ["catalog_dedupe", "game_table_rows", "load_game_table"]
 
@@ -40,13 +41,17 @@ def game_table_rows(catalog: DataFrame) -> DataFrame:
 def load_game_table(spark: SparkSession, catalog: DataFrame, table: str, location: str | None = None) -> DataFrame:
     """Create the JSON-backed game table if missing and replace its contents.
 
-    Loading the same catalog twice leaves the same rows (``INSERT OVERWRITE``). With
-    ``location`` the table's files live there, so a new session can register it again.
+    Loading the same catalog twice leaves the same rows. With ``location`` each load is
+    written to a new version folder below it and the table is pointed there (earlier
+    versions are kept, nothing is deleted); without it the table is overwritten in place.
     """
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schemas.GAME_TABLE}) USING json{where}")
-    game_table_rows(catalog).write.insertInto(table, overwrite=True)
-    spark.catalog.refreshTable(table)
+    rows = game_table_rows(catalog)
+    if location:
+        point_table_at(spark, table, write_version(rows, location, "json"), "json", schemas.GAME_TABLE)
+    else:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schemas.GAME_TABLE}) USING json")
+        rows.write.insertInto(table, overwrite=True)
+        spark.catalog.refreshTable(table)
     return spark.table(table)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,9 +67,10 @@ def replace_serving_table(
     """Replace the contents of a serving table.
 
     With ``url`` the table lives in a SQL database reached over JDBC (string columns
-    are declared ``VARCHAR`` so the database can index and filter them); otherwise it
-    is a catalog table, stored at ``path`` when given so that a new session can
-    register it again over the same files.
+    are declared ``VARCHAR`` so the database can index and filter them). With ``path``
+    each replacement is written to a new version folder below it and the catalog table
+    is pointed there, so no earlier files are deleted. Otherwise Spark's managed table
+    is overwritten.
     """
     if url:
         props = dict(properties or {})
@@ -77,11 +80,32 @@ def replace_serving_table(
         )
         df.write.jdbc(url, table, mode="overwrite", properties=props)
     elif path:
-        df.write.mode("overwrite").option("path", path).saveAsTable(table)
+        point_table_at(df.sparkSession, table, write_version(df, path, "parquet"), "parquet")
     else:
         df.write.mode("overwrite").saveAsTable(table)
 
 
+def write_version(df: DataFrame, root: str, fmt: str) -> str:
+    """Write ``df`` to a new version folder below ``root`` and return the folder."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    folder = f"{root.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+    df.write.format(fmt).save(folder)
+    return folder
+
+
+def point_table_at(spark: SparkSession, table: str, folder: str, fmt: str, columns: str | None = None) -> None:
+    """Make ``table`` read ``folder``: create it there, or move its location (a metadata change).
+
+    Earlier versions stay where they are; readers switch to the new files at once.
+    """
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    else:
+        schema = f"({columns})" if columns else ""
+        spark.sql(f"CREATE TABLE {table} {schema} USING {fmt} LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
+
+
 def read_serving_table(
     spark: SparkSession,
     table: str,

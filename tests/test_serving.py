@@ -29,3 +29,15 @@ def test_personal_lists_served(spark, sf01):
     served = R.serve_user(spark, sf01, users=some).collect()
     assert {r.user_id for r in served} == set(some)
     assert [(r.user_id, r.rank) for r in served] == sorted((r.user_id, r.rank) for r in served)
+
+
+def test_republishing_keeps_earlier_versions(spark, sf01, tmp_path):
+    from kestrel.plans.catalog import load_game_table
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS versions_db LOCATION '{tmp_path}/db'")
+    catalog = read_table(spark, sf01, "game_catalog")
+    first = load_game_table(spark, catalog, "versions_db.games", str(tmp_path / "games")).count()
+    second = load_game_table(spark, catalog, "versions_db.games", str(tmp_path / "games")).count()
+    assert first == second == catalog.count()
+    assert len([p for p in (tmp_path / "games").iterdir() if p.name.startswith("v-")]) == 2
+    spark.sql("DROP DATABASE versions_db CASCADE")
