@@ -210,3 +210,15 @@ def test_history_scores_laws(spark, data_root, tmp_path):
     assert rows(first) == rows(again)
     for r in first.collect():
         assert r.status == "success" and abs(round(float(r.data), 3) - float(r.data)) < 1e-6
+
+
+def test_topic_publish_round_trip(spark, sf01):
+    from kestrel.jobs import loans as jobs
+
+    published = jobs.topic_publish(spark, sf01, topic="applications-test")
+    source = msgs(spark, sf01)
+    assert published.count() == source.count()
+    clean = source.where(~F.col("value").contains("\n") & ~F.col("value").contains("  "))
+    assert published.join(clean.select(F.col("kafka_key").alias("key"), "value"), ["value"], "left_semi").count() \
+        >= clean.count() > 0
+    assert published.where(F.col("value").contains("\n")).count() == 0
