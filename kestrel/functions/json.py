@@ -61,7 +61,7 @@ def is_json_value(text: Column) -> Column:
         F.when(trimmed.startswith("{"), trimmed.endswith("}"))
         .when(trimmed.startswith("["), trimmed.endswith("]"))
         .when(trimmed.startswith('"'), trimmed.endswith('"'))
-        .otherwise(~trimmed.contains(" "))
+        .otherwise(~trimmed.rlike(r"\s"))
     )
     return F.coalesce(v.isNotNull() & closed, F.lit(False))
 
