@@ -32,9 +32,9 @@ from kestrel.llm.rows import add_columns, packed, texts
 from kestrel.session import ensure_checkpoint_dir
 from kestrel.sources.tables import table_path
 
-TRAINING_PAGES = 400  # pages that the trees are fitted on, at most
+TRAINING_PAGES = 300  # pages that the trees are fitted on, at most
 LAYOUTS = 4  # further layouts of each of them
-TREES, DEPTH = 24, 5
+TREES, DEPTH = 20, 5
 
 # Elements of the rebuilt layouts: the tag that says what it is, if there is one.
 SEMANTIC = {"menu": "nav", "head": "header", "foot": "footer", "side": "aside", "form": "form"}
@@ -49,6 +49,18 @@ def _block(rng: random.Random, purpose: str, inner: str) -> str:
     return f"<{(tag := rng.choice(('div', 'div', 'section')))} {rng.choice(('class', 'id'))}=\"{name}\">{inner}</{tag}>"
 
 
+def _main_block(rng: random.Random, tag: str, text: str) -> str:
+    """An article block as it is, or as a list, a quotation, or a heading and the rest."""
+    form, sentences = rng.random(), text.split(". ")
+    if tag == "p" and form < 0.12:
+        return "<ul>" + "".join(f"<li data-main>{escape(s)}</li>" for s in sentences) + "</ul>"
+    if tag == "p" and form < 0.3:
+        return f"<h{(n := rng.randint(1, 4))} data-main>{escape(sentences[0])}</h{n}>" + "".join(f"<p data-main>{escape(s)}</p>" for s in sentences[1:])
+    if tag == "p" and form < 0.4:
+        tag = rng.choice(("blockquote", "div"))
+    return f"<{tag} data-main>{escape(text)}</{tag}>"
+
+
 def relaid(blocks: list[tuple[str, str]], rng: random.Random) -> str:
     """A page with the given article blocks ``(tag, text)`` in a made-up layout; main text is marked ``data-main``."""
     words = " ".join(t for _, t in blocks).split() or ["-"]
@@ -71,7 +83,7 @@ def relaid(blocks: list[tuple[str, str]], rng: random.Random) -> str:
         "comment": lambda: f"<h3>{some(1, 3)}</h3>" + "".join(f"<div>{paragraphs(rng.randint(1, 2), 3, 60)}</div>" for _ in range(rng.randint(1, 6))),
     }
     extra = {p: _block(rng, p, f()) for p, f in make.items() if rng.random() < 0.6}
-    parts = [f"<{t} data-main>{escape(x)}</{t}>" for t, x in blocks]
+    parts = [_main_block(rng, t, x) for t, x in blocks]
     for purpose in ("share", "advert", "notice", "side"):  # some of these stand in the midst of an article
         if purpose in extra and rng.random() < 0.4:
             parts.insert(rng.randint(1, len(parts)), extra.pop(purpose))
