@@ -241,7 +241,7 @@ def without_repeats(docs: DataFrame, width: int = WIDTH, whole_characters: bool
     than ``width`` bytes stay as they are; a longer text that stands in several rows is
     removed from each.
     """
-    keyed = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns if c != "text")).alias("row"), F.md5("text").alias("text_id"), "text")
+    keyed = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns if c != "text")).alias("row"), F.unhex(F.md5("text")).alias("text_id"), "text")
     found = repeated_stretches(keyed.select("text_id", "text"), width)
     return add_columns(keyed.join(found, "text_id", "left").select("row", "text_id", "text", "stretches"), "text",
                        "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary", lambda batch: _kept(batch, whole_characters)).drop("stretches")
