@@ -28,7 +28,7 @@ BLOCK_DOCUMENTS = 16
 FRAME = 10_000  # slots after which the order repeats; targets are rounded to whole slots of it
 LARGEST_SOURCES = 500  # sources with a weight of their own; all smaller ones together are mixed as one
 TEMPERATURE = 0.5  # default targets: the number of documents to this power
-BIN_ROWS = 50_000  # rows numbered together
+BIN_ROWS = 2_000  # rows numbered together
 
 
 def frame_order(shares: list[int]) -> list[tuple[int, int, int]]:
