@@ -7,7 +7,7 @@ row. Paths are literal JSON paths (``$.response.games``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # JSON kinds and the variant type names Spark reports for them.
@@ -18,14 +18,31 @@ _KIND_NAMES = {
 }
 
 
-def strip_space(text: Column) -> Column:
-    """``text`` without leading and trailing white space."""
-    return F.regexp_replace(text, r"^\s+|\s+\z", "")
+# A text is put between these keys, which no payload has, so that one that closes its
+# place early or adds members of its own is told from a single value.
+_VALUE, _END = "kestrel:value", "kestrel:end"
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let VARIANT parsing take objects that repeat a key (the last one counts), which JSON allows."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse(text: Column) -> Column:
-    """The text as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """The text as a VARIANT, or null when it is not exactly one valid JSON value."""
+    held = F.try_parse_json(F.concat(F.lit('{"%s":' % _VALUE), text, F.lit(',"%s":0}' % _END)))
+    members = F.variant_get(held, "$", "map<string,variant>")
+    whole = F.array_sort(F.map_keys(members)) == F.array(F.lit(_END), F.lit(_VALUE))
+    return F.when(whole, F.element_at(members, _VALUE))
+
+
+# Every bare number outside of quoted text; what comes before it is kept.
+_NUMBER = r'''\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'''
+
+
+def numbers_as_text(text: Column) -> Column:
+    """Valid JSON with its numbers in quotes, so that decoding keeps their digits as written."""
+    return F.regexp_replace(text, _NUMBER, '$1"$2"')
 
 
 def kind(value: Column) -> Column:
@@ -44,26 +61,8 @@ def is_array(value: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` is exactly one JSON object (white space around it allowed).
-
-    Text that begins with '{' and parses is an object. The parser tolerates trailing
-    text after the first value, so the text must also end with the closing brace.
-    """
-    shaped = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*\z")
-    return F.coalesce(shaped & parse(text).isNotNull(), F.lit(False))
-
-
-def is_json_value(text: Column) -> Column:
-    """True when ``text`` is one valid JSON value of any kind."""
-    trimmed = strip_space(text)
-    v = parse(text)
-    closed = (
-        F.when(trimmed.startswith("{"), trimmed.endswith("}"))
-        .when(trimmed.startswith("["), trimmed.endswith("]"))
-        .when(trimmed.startswith('"'), trimmed.endswith('"'))
-        .otherwise(~trimmed.rlike(r"\s"))
-    )
-    return F.coalesce(v.isNotNull() & closed, F.lit(False))
+    """True when ``text`` is exactly one JSON object (white space around it allowed; never null)."""
+    return F.coalesce(text.rlike(r"^\s*\{") & parse(text).isNotNull(), F.lit(False))
 
 
 def member(value: Column, path: str) -> Column:

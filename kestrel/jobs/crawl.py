@@ -8,6 +8,7 @@ lines and quarantined replies are written as JSON lines to a fresh run folder be
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.plans import crawl as C
 from kestrel.session import run_path
@@ -15,6 +16,10 @@ from kestrel.sources.storage import json_sink
 from kestrel.sources.tables import read_table
 
 COMMUNITY_HOST = "https://community.example.test"
+ENDPOINTS = {
+    "normalize_owned_games": "owned_games", "normalize_friend_lists": "friend_list",
+    "normalize_recent_games": "recent_games", "normalize_app_details": "app_details",
+}
 SUMMARY_ENDPOINT = "https://api.example.test/player/v2/?steamids="
 
 
@@ -25,7 +30,9 @@ def _stored(spark: SparkSession, df: DataFrame, job: str, name: str) -> DataFram
 
 
 def _normalised(spark: SparkSession, folder: str, job: str, plan) -> DataFrame:
-    responses = read_table(spark, folder, "api_responses")
+    """Store what ``plan`` accepts of its endpoint's replies, and the rest of them with a reason."""
+    replies = read_table(spark, folder, "api_responses")
+    responses = replies.where(F.col("endpoint") == ENDPOINTS[job])
     root = run_path(spark, job)
     json_sink(C.crawl_response_rejects(responses), f"{root}/rejects")
     accepted = plan(responses)

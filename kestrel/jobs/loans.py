@@ -7,7 +7,6 @@ registry per input folder), so the scoring streams load what the fit saved.
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,16 +18,15 @@ from kestrel.plans import loans as LN
 from kestrel.session import run_path, work_path
 from kestrel.sources.models import latest_model_path, register_model
 from kestrel.sources.storage import publish_and_verify
-from kestrel.sources.tables import read_table
+from kestrel.sources.tables import input_version, read_table
 
 RETURN_MODEL = "loan_return"
 REJECTS_TABLE = f"{DECISIONS_DB}.loan_rejects"
 
 
 def model_registry(spark: SparkSession, folder: str) -> str:
-    """The model registry folder for the tables in ``folder``."""
-    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, "models", key)
+    """The model registry folder for the present loan history of ``folder``."""
+    return work_path(spark, "models", input_version(spark, folder, "loan_history", "feature_template"))
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +91,9 @@ def fit_and_register(spark: SparkSession, folder: str) -> tuple[PipelineModel, s
     history = read_table(spark, folder, "loan_history")
     tpl = template(spark, folder)
     training, _, _ = LM.split_history(history)
-    model = LM.fit_return_model(LM.history_features(training, tpl).persist(), tpl)
+    rows = LM.history_features(training, tpl).persist()
+    model = LM.fit_return_model(rows, tpl)
+    rows.unpersist()
     path = register_model(spark, model_registry(spark, folder), model, RETURN_MODEL)
     return PipelineModel.load(path), path
 

@@ -7,8 +7,6 @@ below ``spark.checkpoint.dir``; serving tables live in the ``kestrel_serving`` d
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +17,8 @@ from kestrel.jobs.common import (
     SERVING_GLOBAL,
     SERVING_PERSONAL,
     games_database,
-    serving_database,
+    publish,
+    served,
     table_location,
 )
 from kestrel.plans import catalog as catalog_plans
@@ -28,8 +27,13 @@ from kestrel.plans import library as lib
 from kestrel.plans import popularity as pop
 from kestrel.session import run_path, work_path
 from kestrel.sources.models import latest_model_path, record_model
-from kestrel.sources.storage import json_sink, publish_and_verify, read_serving_table
-from kestrel.sources.tables import read_table, read_tables
+from kestrel.sources.storage import json_sink
+from kestrel.sources.tables import input_version, read_table, read_tables
+
+# The tables that each serving table is made from.
+GLOBAL_INPUTS = ("owned_games", "game_catalog")
+FRIENDS_INPUTS = ("friend_lists", "owned_games", "game_catalog")
+PERSONAL_INPUTS = ("recent_games", "user_index", "game_catalog")
 
 RANKED_SCHEMA = "user_idx BIGINT, game_id BIGINT, rank BIGINT"
 GLOBAL_SCHEMA = "rank BIGINT, steam_appid BIGINT, name STRING, header_image STRING, play_time BIGINT"
@@ -38,17 +42,15 @@ GLOBAL_SCHEMA = "rank BIGINT, steam_appid BIGINT, name STRING, header_image STRI
 def global_popularity(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Publish the ten most-played games as JSON lines and as the global serving table."""
     owned, catalog = read_tables(spark, folder, "owned_games", "game_catalog")
-    path = f"{run_path(spark, 'global_popularity')}/global_recommend"
+    path = f"{run_path(spark, 'global_popularity')}/most_played"
     json_sink(pop.global_popularity(owned, catalog, k), path, partitions=1)
     result = spark.read.schema(GLOBAL_SCHEMA).json(path)
-    serving_database(spark)
-    return publish_and_verify(result, SERVING_GLOBAL, path=table_location(spark, SERVING_GLOBAL)).orderBy("rank")
+    return publish(spark, folder, result, SERVING_GLOBAL, GLOBAL_INPUTS).orderBy("rank")
 
 
 def serve_global(spark: SparkSession, folder: str) -> DataFrame:
     """The published global list in rank order, as the dashboard shows it."""
-    global_popularity(spark, folder)
-    return read_serving_table(spark, SERVING_GLOBAL).orderBy("rank")
+    return served(spark, folder, SERVING_GLOBAL, GLOBAL_INPUTS, global_popularity).orderBy("rank")
 
 
 def default_friend_user(friends: DataFrame, owned: DataFrame) -> DataFrame:
@@ -71,11 +73,10 @@ def friend_popularity(spark: SparkSession, folder: str, user: str | None = None,
 def friend_popularity_all(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Friend-based top-ten lists of every account, stored as Parquet and published as a serving table."""
     friends, owned, catalog = read_tables(spark, folder, "friend_lists", "owned_games", "game_catalog")
-    path = f"{run_path(spark, 'friend_popularity_all')}/friend_recommend"
+    path = f"{run_path(spark, 'friend_popularity_all')}/lists"
     pop.friend_popularity_all(friends, owned, catalog, k).write.parquet(path)
     stored = spark.read.parquet(path)
-    serving_database(spark)
-    return publish_and_verify(stored, SERVING_FRIENDS, path=table_location(spark, SERVING_FRIENDS))
+    return publish(spark, folder, stored, SERVING_FRIENDS, FRIENDS_INPUTS)
 
 
 def game_owner_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,8 +167,7 @@ FACTOR_MODEL = "factor_model"
 
 def factor_registry(spark: SparkSession, folder: str) -> str:
     """The model registry folder for the tables in ``folder``."""
-    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, "models", key)
+    return work_path(spark, "models", input_version(spark, folder, "recent_games", "user_index"))
 
 
 def _load_factors(spark: SparkSession, path: str) -> FittedFactors:
@@ -236,14 +236,13 @@ def personal_recommendations(spark: SparkSession, folder: str, n: int = 10) -> D
     json_sink(fac.als_recommend_all(fitted.model, n), ranked_path)
     ranked = spark.read.schema(RANKED_SCHEMA).json(ranked_path)
     catalog = read_table(spark, folder, "game_catalog")
-    decoded = fac.decode_recommendations(ranked, read_table(spark, folder, "user_index"), catalog)
-    final_path = f"{fitted.path}/final_recommend"
+    decoded = fac.decode_recommendations(ranked, fitted.index, catalog)
+    final_path = f"{fitted.path}/personal"
     json_sink(decoded.orderBy("user_id", "rank"), final_path)
     published = spark.read.schema(
         "user_id STRING, rank BIGINT, name STRING, header_image STRING, steam_appid BIGINT"
     ).json(final_path)
-    serving_database(spark)
-    return publish_and_verify(published, SERVING_PERSONAL, path=table_location(spark, SERVING_PERSONAL))
+    return publish(spark, folder, published, SERVING_PERSONAL, PERSONAL_INPUTS)
 
 
 def serve_user(spark: SparkSession, folder: str, users: list[str] | None = None) -> DataFrame:
@@ -251,8 +250,7 @@ def serve_user(spark: SparkSession, folder: str, users: list[str] | None = None)
 
     Without a list, the three smallest published accounts plus one unknown id are asked.
     """
-    personal_recommendations(spark, folder)
-    table = read_serving_table(spark, SERVING_PERSONAL)
+    table = served(spark, folder, SERVING_PERSONAL, PERSONAL_INPUTS, personal_recommendations)
     if users is not None:
         wanted = spark.createDataFrame([(u,) for u in users], "user_id string")
     else:
@@ -267,8 +265,7 @@ def serve_friends(spark: SparkSession, folder: str, users: list[str] | None = No
     Without a list, the three smallest published accounts plus one unknown id are asked.
     Accounts are matched as exact text; repeated ids count once.
     """
-    friend_popularity_all(spark, folder)
-    table = read_serving_table(spark, SERVING_FRIENDS)
+    table = served(spark, folder, SERVING_FRIENDS, FRIENDS_INPUTS, friend_popularity_all)
     if users is not None:
         wanted = spark.createDataFrame([(u,) for u in users], "user_id string")
     else:

@@ -16,7 +16,7 @@ from kestrel import __version__, schemas
 from kestrel.jobs.loans import return_model_version, template
 from kestrel.plans.loan_model import ReturnModelScorer
 from kestrel.session import work_path
-from kestrel.sources.tables import read_table
+from kestrel.sources.tables import read_table, stream_path
 from kestrel.sources.topics import topic_source
 from kestrel.streaming.game_totals import start_game_totals
 from kestrel.streaming.loan_streams import LoanStream, start_loan_stream
@@ -31,8 +31,8 @@ def stream_root(spark: SparkSession, folder: str, *pins: str) -> tuple[str, str]
 
 
 def topic_messages(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The loan-application topic as a stream (the table file, read as a file source)."""
-    return topic_source(spark, "parquet", {"pathGlobFilter": "loan_messages.parquet", **options}, path=folder)
+    """The loan-application topic as a stream (the table's files, read as a file source)."""
+    return topic_source(spark, "parquet", options, path=stream_path(spark, folder, "loan_messages"))
 
 
 def in_process_scorer(spark: SparkSession, folder: str) -> ReturnModelScorer:
@@ -72,9 +72,7 @@ def loan_stream_float(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_game_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-game totals after streaming every library line."""
     root, database = stream_root(spark, folder)
-    libraries = spark.readStream.schema(schemas.OWNED_GAMES).option("pathGlobFilter", "owned_games.parquet").parquet(
-        folder
-    )
+    libraries = spark.readStream.schema(schemas.OWNED_GAMES).parquet(stream_path(spark, folder, "owned_games"))
     stream = start_game_totals(spark, libraries, database, root, trigger=RUN_TO_END)
     stream.query.awaitTermination()
     return stream.totals(spark, read_table(spark, folder, "game_catalog"))

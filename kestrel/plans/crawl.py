@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions import json as J
 from kestrel.functions.html import extract_profile_id, request_url, without_trailing_slash
+from kestrel.operators.barrier import settle
 from kestrel.operators.dense_index import dense_index
 from kestrel.operators.html_members import extract_online_profiles
 
@@ -20,9 +21,8 @@ QUARANTINED_ENDPOINTS = ["owned_games", "friend_list", "recent_games", "app_deta
 
 
 def with_doc(responses: DataFrame) -> DataFrame:
-    """Adds ``_v``: the body as a VARIANT when it is one valid JSON value, else null."""
-    body = F.col("body")
-    return responses.withColumn("_v", F.when(J.is_json_value(body), J.parse(body)))
+    """Adds ``_v``: the body as a VARIANT when it is one valid JSON value, else null; parsed once a row."""
+    return settle(responses.withColumn("_v", J.parse(F.col("body"))))
 
 
 def _doc() -> Column:

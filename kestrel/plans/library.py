@@ -33,6 +33,9 @@ def user_library_stats(owned: DataFrame) -> DataFrame:
     )
 
 
+FRIEND_KEYS = 16
+
+
 def friend_edges_all(friends: DataFrame, owned: DataFrame) -> DataFrame:
     """Directed friendship edges, one per distinct ``(steamid, friend_id)``.
 
@@ -45,8 +48,12 @@ def friend_edges_all(friends: DataFrame, owned: DataFrame) -> DataFrame:
     edges = flat.where(F.col("friend_id").isNotNull()).groupBy("steamid", "friend_id").agg(
         F.max("friend_since").alias("friend_since")
     )
-    crawled = owned.select(F.col("steamid").alias("friend_id")).distinct().withColumn("crawled", F.lit(True))
-    return edges.join(crawled, "friend_id", "left").select(
+    # A friend whom very many accounts list is spread over several keys, on which all ids are looked up.
+    crawled = owned.select(F.col("steamid").alias("friend_id")).distinct().select(
+        "friend_id", F.explode(F.sequence(F.lit(0), F.lit(FRIEND_KEYS - 1))).alias("_part"), F.lit(True).alias("crawled")
+    )
+    spread = edges.withColumn("_part", F.pmod(F.xxhash64("steamid"), F.lit(FRIEND_KEYS)).cast("int"))
+    return spread.join(crawled, ["friend_id", "_part"], "left").select(
         "steamid", "friend_id", "friend_since", F.coalesce("crawled", F.lit(False)).alias("crawled")
     )
 

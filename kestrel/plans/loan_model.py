@@ -55,31 +55,27 @@ FILLED = "filled_features"
 
 
 def imputation_stage(template: list[tuple[str, float | None]], training: DataFrame) -> SQLTransformer:
-    """A SQL stage that fills missing feature values; its constants come from ``training``.
+    """A SQL stage that picks the features that differ between loans and fills missing ones.
 
     Copied credit fields take their training median (one aggregation over the training
-    rows); template positions that are missing and never overwritten carry no signal
-    and become 0. The fill values are baked into the saved statement.
+    rows), the others 0. All other columns of the template are the same in every row, so
+    trees cannot split on them. The fill values are baked into the saved statement.
     """
     names = [name for name, _ in template]
+    varying = [names.index(n) for n in history_overrides() if n in names]
     imputed = [names.index(n) for n in COPIED_FIELDS if n in names]
     medians = training.select(
         *[F.percentile_approx(F.col("features")[i], 0.5, 10000).alias(f"m{i}") for i in imputed]
     ).first() if imputed else []
-    fills = [0.0] * len(names)
-    for i, median in zip(imputed, medians or []):
-        fills[i] = float(median) if median is not None else 0.0
-    constants = ", ".join(f"{value!r}D" for value in fills)
-    return SQLTransformer(
-        statement=f"SELECT *, transform(features, (x, i) -> coalesce(x, element_at(array({constants}), i + 1)))"
-        f" AS {FILLED} FROM __THIS__"
-    )
+    fills = {i: float(m) for i, m in zip(imputed, medians or []) if m is not None}
+    filled = ", ".join(f"coalesce(features[{i}], {fills.get(i, 0.0)!r}D)" for i in varying)
+    return SQLTransformer(statement=f"SELECT *, array({filled}) AS {FILLED} FROM __THIS__")
 
 
 def _trees(seed: int) -> GBTRegressor:
     return GBTRegressor(
         featuresCol="vector", labelCol="realized_return", predictionCol="prediction",
-        maxIter=30, maxDepth=3, stepSize=0.1, subsamplingRate=0.8, minInstancesPerNode=20, seed=seed,
+        maxIter=80, maxDepth=4, stepSize=0.1, subsamplingRate=0.8, minInstancesPerNode=20, seed=seed,
     )
 
 
@@ -99,12 +95,7 @@ def fit_return_model(training: DataFrame, template: list[tuple[str, float | None
 
 
 def transform(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Apply a fitted return model to rows holding a ``features`` array.
-
-    Models saved as one self-contained pipeline (an older layout) are applied whole.
-    """
-    if len(model.stages) != 2:
-        return model.transform(features)
+    """Apply a fitted return model to rows holding a ``features`` array."""
     impute, trees = model.stages
     return trees.transform(_with_vector(impute.transform(features)))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions import json as J
 from kestrel.functions import loan_fields as L
+from kestrel.operators.barrier import settle
 
 KEY = ["topic_partition", "kafka_offset"]
 LOAN_FIELDS = [
@@ -22,8 +23,6 @@ LOAN_FIELDS = [
     "int_rate", "term", "loan_amnt", "fund_rate", "funded_amnt",
 ]
 TEXT_SCHEMA = ", ".join(f"{name} STRING" for name in LOAN_FIELDS)
-# Malformed JSON leaves its text in this extra field instead of failing the row.
-CORRUPT = "_corrupt"
 # Keys the integer path cannot do without (dti and fund_rate are forced to 0).
 INTEGER_REQUIRED = [
     "member_id", "annual_inc", "bc_open_to_buy", "total_il_high_credit_limit", "bc_util",
@@ -39,36 +38,11 @@ REQUEST_FIELDS = [
 FLOAT_REQUEST_FIELDS = [f for f in REQUEST_FIELDS if f != "term"]
 
 
-def _fields(text: Column) -> Column:
-    """The eleven fields as text (numbers give their literal), plus the corrupt marker."""
-    return F.from_json(text, f"{TEXT_SCHEMA}, {CORRUPT} STRING", {"columnNameOfCorruptRecord": CORRUPT})
-
-
 def _parsed(messages: DataFrame, text: Column, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``KEY, _ok, _f``: one JSON parse per message.
-
-    A message is usable when its text is one JSON object: it parses without a corrupt
-    marker, and (trimmed) begins with '{' and ends with '}'.
-    """
-    parsed = messages.select(*KEY, *keep, text.alias("_text")).select(
-        *KEY, *keep, "_text", _fields(F.col("_text")).alias("_f")
-    )
-    ok = F.coalesce(
-        F.col("_text").rlike(r"^\s*\{") & F.col("_text").rlike(r"\}\s*\z")
-        & F.col("_f").isNotNull() & F.col(f"_f.{CORRUPT}").isNull(),
-        F.lit(False),
-    )
-    return parsed.select(*KEY, *keep, ok.alias("_ok"), "_f")
-
-
-def settle(df: DataFrame) -> DataFrame:
-    """Emit the rows through a generator so later filters stay above this point.
-
-    Without it the optimizer pushes a filter on a computed column (such as a reject
-    reason) below the projection and inlines the parse into the filter, evaluating it
-    once per referenced field instead of once per row.
-    """
-    return df.select(F.inline(F.array(F.struct(*df.columns))))
+    """``KEY, _ok, _f``: whether the text is one JSON object, and its eleven fields as text (numbers as written)."""
+    texts = messages.select(*KEY, *keep, text.alias("_text"))
+    ok = J.is_json_object(F.col("_text"))
+    return texts.select(*KEY, *keep, ok.alias("_ok"), F.from_json(J.numbers_as_text(F.col("_text")), TEXT_SCHEMA).alias("_f"))
 
 
 def _first_reason(*cases: tuple[Column, str]) -> Column:
@@ -142,12 +116,6 @@ def clean_loans_integer(messages: DataFrame) -> DataFrame:
     return p.where(ok).select(*KEY, *LOAN_FIELDS)
 
 
-def integer_requests(cleaned: DataFrame) -> DataFrame:
-    """Integer-path cleaned fields as a model request (ten values, 32-bit floats and term)."""
-    cols = [F.col(n).cast("float").alias(n) for n in FLOAT_REQUEST_FIELDS]
-    return cleaned.select(*[c for c in cleaned.columns if c not in REQUEST_FIELDS], *cols, F.col("term").cast("int"))
-
-
 # Float path ---------------------------------------------------------------------------
 
 def float_path(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -316,7 +284,7 @@ def repeated_loan_messages(messages: DataFrame) -> DataFrame:
     v = J.parse(F.col("value"))
     member = J.member(v, "$.member_id")
     member_kind = J.kind(member)
-    text = F.from_json("value", "member_id STRING")["member_id"]
+    text = F.from_json(J.numbers_as_text(F.col("value")), "member_id STRING")["member_id"]
     member_id = F.when(
         J.is_json_object(F.col("value"))
         & (member_kind.isin("STRING", "BIGINT", "DOUBLE", "FLOAT") | member_kind.startswith("DECIMAL")),

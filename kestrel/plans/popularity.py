@@ -26,8 +26,12 @@ def global_popularity(owned: DataFrame, catalog: DataFrame, k: int = 10) -> Data
     """
     totals = item_totals(library_plays(owned), "appid", "playtime_forever")
     ranked = top_k(totals, "play_time", "appid", k)
-    # The ranked list (k rows) is broadcast; the libraries are scanned once.
-    return attach_catalog(F.broadcast(ranked), catalog, prefilter=False).select(*RANKED_COLUMNS)
+    # The ranked list (k rows) is broadcast and picks its catalog lines before the best of them is kept.
+    lines = F.broadcast(ranked).join(catalog, F.col("appid") == F.col("steam_appid"))
+    best = F.max(F.struct("header_image", "name")).alias("best")
+    return lines.groupBy("rank", "steam_appid", "play_time").agg(best).select(
+        "rank", "steam_appid", F.col("best.name").alias("name"), F.col("best.header_image").alias("header_image"), "play_time"
+    )
 
 
 def friend_edges(friends: DataFrame) -> DataFrame:
@@ -57,6 +61,7 @@ def friend_popularity_all(
     if users is not None:
         wanted = users.select(F.col(users.columns[0]).alias("steamid")).distinct()
         edges = edges.join(wanted, "steamid", "left_semi")
+        owned = owned.join(edges.select(F.col("friend_id").alias("steamid")).distinct(), "steamid", "left_semi")
     libraries = library_plays(owned, ("steamid",)).groupBy(
         F.col("steamid").alias("friend_id"), "appid"
     ).agg(F.sum("playtime_forever").alias("friend_play"))

@@ -36,7 +36,9 @@ def latest_model_path(spark: SparkSession, registry: str, name: str) -> str | No
     """Folder of the newest model recorded under ``name``, or None."""
     try:
         index = spark.read.parquet(f"{registry.rstrip('/')}/_index")
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     newest = index.where(F.col("name") == name).orderBy(F.col("created_at").desc()).limit(1).collect()
     return newest[0]["model_path"] if newest else None

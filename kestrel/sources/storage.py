@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.json import is_json_object
+from kestrel.functions.json import accept_repeated_keys, is_json_object
 
 
 def json_scan(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -27,6 +27,7 @@ def json_scan_valid(spark: SparkSession, path: str, schema: str) -> tuple[DataFr
     one JSON object. ``corrupt`` keeps the raw ``line`` for quarantine. Reading text
     first avoids the inferred ``_corrupt_record`` column, which is absent from clean files.
     """
+    accept_repeated_keys(spark)
     lines = spark.read.text(path).select(F.col("value").alias("line"))
     tagged = lines.select("line", is_json_object(F.col("line")).alias("_ok"))
     valid = tagged.where("_ok").select(F.from_json("line", schema).alias("r")).select("r.*")
@@ -48,7 +49,7 @@ def sql_over_views(spark: SparkSession, text: str, args: Mapping[str, object] |
 
 def json_sink(df: DataFrame, path: str, mode: str = "error", partitions: int | None = None) -> None:
     """Write JSON lines. The default mode fails if ``path`` exists, so nothing is lost."""
-    out = df.coalesce(partitions) if partitions else df
+    out = df.repartition(partitions) if partitions else df
     out.write.mode(mode).json(path)
 
 
@@ -66,19 +67,14 @@ def replace_serving_table(
 ) -> None:
     """Replace the contents of a serving table.
 
-    With ``url`` the table lives in a SQL database reached over JDBC (string columns
-    are declared ``VARCHAR`` so the database can index and filter them). With ``path``
+    With ``url`` the table lives in a SQL database reached over JDBC; name
+    column types for its indexes in the ``createTableColumnTypes`` property. With ``path``
     each replacement is written to a new version folder below it and the catalog table
     is pointed there, so no earlier files are deleted. Otherwise Spark's managed table
     is overwritten.
     """
     if url:
-        props = dict(properties or {})
-        props.setdefault(
-            "createTableColumnTypes",
-            ", ".join(f"{f.name} VARCHAR(1024)" for f in df.schema.fields if f.dataType.simpleString() == "string"),
-        )
-        df.write.jdbc(url, table, mode="overwrite", properties=props)
+        df.write.jdbc(url, table, mode="overwrite", properties=dict(properties or {}))
     elif path:
         point_table_at(df.sparkSession, table, write_version(df, path, "parquet"), "parquet")
     else:

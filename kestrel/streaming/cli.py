@@ -29,7 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--bootstrap-servers", required=True)
     parser.add_argument("--models", required=True, help="model registry folder written by the fit job")
     parser.add_argument("--template", required=True, help="Parquet file of the one-row feature template")
-    parser.add_argument("--database", default="fintech")
+    parser.add_argument("--database", default="loan_decisions")
     parser.add_argument("--root", help="folder for tables and checkpoints (default: below spark.checkpoint.dir)")
     parser.add_argument("--trigger", default="2 seconds")
     parser.add_argument("--max-offsets-per-trigger", default="5000000",

@@ -85,7 +85,9 @@ class Generations:
     def active(self) -> str | None:
         try:
             log = self.spark.read.parquet(self.log)
-        except AnalysisException:
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         newest = log.orderBy(F.col("started_at").desc(), F.col("generation").desc()).limit(1).collect()
         return newest[0]["generation"] if newest else None

@@ -20,9 +20,8 @@ TABLES = [
 @pytest.fixture(scope="session")
 def spark():
     conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="kestrel-tests-")  # one machine, so its folders are shared
     session = build_session("local[*]", "kestrel-tests", **conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="kestrel-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
