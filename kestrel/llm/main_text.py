@@ -32,8 +32,8 @@ from kestrel.llm.rows import add_columns, packed, texts
 from kestrel.session import ensure_checkpoint_dir
 from kestrel.sources.tables import table_path
 
-TRAINING_PAGES = 300  # pages that the trees are fitted on, at most
-LAYOUTS = 4  # further layouts of each of them
+TRAINING_PAGES = 200  # pages that the trees are fitted on, at most
+LAYOUTS = 8  # further layouts of each of them
 TREES, DEPTH = 20, 5
 
 # Elements of the rebuilt layouts: the tag that says what it is, if there is one.
@@ -55,7 +55,8 @@ def _main_block(rng: random.Random, tag: str, text: str) -> str:
     if tag == "p" and form < 0.12:
         return "<ul>" + "".join(f"<li data-main>{escape(s)}</li>" for s in sentences) + "</ul>"
     if tag == "p" and form < 0.3:
-        return f"<h{(n := rng.randint(1, 4))} data-main>{escape(sentences[0])}</h{n}>" + "".join(f"<p data-main>{escape(s)}</p>" for s in sentences[1:])
+        heading = " ".join(sentences[0].split()[:rng.randint(1, 10)])
+        return f"<h{(n := rng.randint(1, 4))} data-main>{escape(heading)}</h{n}>" + "".join(f"<p data-main>{escape(s)}</p>" for s in sentences[1:])
     if tag == "p" and form < 0.4:
         tag = rng.choice(("blockquote", "div"))
     return f"<{tag} data-main>{escape(text)}</{tag}>"
@@ -83,6 +84,8 @@ def relaid(blocks: list[tuple[str, str]], rng: random.Random) -> str:
         "comment": lambda: f"<h3>{some(1, 3)}</h3>" + "".join(f"<div>{paragraphs(rng.randint(1, 2), 3, 60)}</div>" for _ in range(rng.randint(1, 6))),
     }
     extra = {p: _block(rng, p, f()) for p, f in make.items() if rng.random() < 0.6}
+    if rng.random() < 0.4:  # short articles, too
+        blocks = blocks[:rng.randint(1, 4)]
     parts = [_main_block(rng, t, x) for t, x in blocks]
     for purpose in ("share", "advert", "notice", "side"):  # some of these stand in the midst of an article
         if purpose in extra and rng.random() < 0.4:
