@@ -168,9 +168,11 @@ def fit_quality(described_docs: DataFrame, labels: DataFrame, sample_rows: int =
     Labels without an id or ``quality`` are left out; a document with several labels is good
     only if all say so.
     """
+    ensure_checkpoint_dir(labels.sparkSession)
     marked = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    # The samples are stored before they are fetched; else every partition would send its own candidates to the driver.
     rows = described_docs.join(marked, "doc_id", "left").withColumn("order", F.xxhash64("doc_id"))
-    known, pool = (rows.where(c).orderBy("order", "doc_id").limit(sample_rows).select("content", "page", "quality").toPandas()
+    known, pool = (rows.where(c).orderBy("order", "doc_id").limit(sample_rows).select("content", "page", "quality").checkpoint().toPandas()
                    for c in ("quality is not null", "quality is null"))
     y = (known["quality"] > 0).to_numpy(float)
     if len(y) < 6 or len(set(y[np.arange(len(y)) % 3 == 2])) < 2 or len(set(y[np.arange(len(y)) % 3 != 2])) < 2:
