@@ -12,4 +12,4 @@ The package is organised by role:
 * ``jobs``      – runnable jobs that read a folder of tables and publish their results.
 """
 
-__version__ = "0.1.3"
+__version__ = "0.1.4"

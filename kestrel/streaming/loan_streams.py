@@ -10,7 +10,7 @@ is scored once, and both tables are written by partition overwrite
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace as changed
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +20,20 @@ from kestrel import schemas
 from kestrel.plans import loans as LN
 from kestrel.streaming.sinks import (
     DELIMITED,
+    MERGE_EVERY,
+    ROWS_PER_FILE,
     Generations,
     TableLayout,
     create_result_table,
+    merge_batches,
     overwrite_batch,
     read_generation,
+    sized,
 )
 
+BUCKETS = 8
 INTEGER_LAYOUT = TableLayout(schemas.DELIMITED_DECISION, **DELIMITED)
-FLOAT_LAYOUT = TableLayout(schemas.COLUMNAR_DECISION, using="orc", bucket_by="member_id", buckets=1)
+FLOAT_LAYOUT = TableLayout(schemas.COLUMNAR_DECISION, using="orc", bucket_by="member_id", buckets=BUCKETS)
 REJECT_LAYOUT = TableLayout(schemas.LOAN_REJECT, using="parquet")
 
 
@@ -119,7 +124,9 @@ def start_loan_stream(
     replace: bool = False,
     trigger: dict | None = None,
     on_batch: Callable[[int], None] | None = None,
-    files_per_batch: int | None = 4,
+    rows_per_file: int = ROWS_PER_FILE,
+    merge_every: int = MERGE_EVERY,
+    buckets: int = BUCKETS,
 ) -> LoanStream:
     """Start the ``path`` ('integer' or 'float') scoring stream over streaming ``messages``.
 
@@ -127,12 +134,14 @@ def start_loan_stream(
     below ``root`` if missing and kept across restarts; the checkpoint of the active
     generation is resumed unless ``replace`` asks for a new generation. ``on_batch`` is
     called with the batch id after a batch's tables are written (for monitoring).
-    ``files_per_batch`` bounds the files each micro-batch adds to a table: the narrow
-    result rows are shuffled into that many partitions just before the write, so short
-    trigger intervals do not flood the table with small files while scoring keeps the
-    parallelism of the input.
+    Scoring keeps the parallelism of the input; the narrow result rows are then dealt to
+    one task for every ``rows_per_file`` messages of the batch, so a small batch adds few
+    files and a large one is written by many tasks. After every ``merge_every`` batches
+    the earlier ones are merged. ``buckets`` holds for tables that are created now; a
+    table over existing files keeps the number that these were written with.
     """
     decide, layout = PATHS[path]
+    layout = changed(layout, buckets=buckets)
     table, rejects_table = f"{database}.{path}_decisions", f"{database}.{path}_rejects"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/warehouse'")
     create_result_table(spark, table, layout, f"{root}/tables/{path}_decisions")
@@ -140,15 +149,15 @@ def start_loan_stream(
     generations = Generations(spark, f"{root}/state/{path}")
     generation = generations.resolve(replace)
 
-    def compact(df: DataFrame) -> DataFrame:
-        return df.repartition(files_per_batch) if files_per_batch else df
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         kept = batch.persist()
+        n_messages = kept.count()
         decisions, rejects, scored = decide(kept, scorer)
         scored.persist()  # both tables read the scores from here: each message is scored once
-        overwrite_batch(compact(decisions), table, layout, generation, batch_id)
-        overwrite_batch(compact(rejects), rejects_table, REJECT_LAYOUT, generation, batch_id)
+        for rows, name, form in ((decisions, table, layout), (rejects, rejects_table, REJECT_LAYOUT)):
+            overwrite_batch(sized(rows, n_messages, rows_per_file), name, form, generation, batch_id)
+            if batch_id and batch_id % merge_every == 0:  # all earlier batches are committed
+                merge_batches(spark, name, form, generation, batch_id - 1)
         scored.unpersist()
         kept.unpersist()
         if on_batch is not None:

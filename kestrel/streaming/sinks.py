@@ -9,12 +9,18 @@ it. Generations are recorded in an append-only log; starting with ``replace=True
 opens a new generation (fresh checkpoint, no rows) rather than deleting anything, and
 readers only see the newest generation. Columns inside the files keep the declared
 layout order; the two partition columns live in the folder names.
+
+Short batches leave many small partitions. ``merge_batches`` copies the committed ones
+into a second table, one partition for many batches; readers take merged batches from
+there and only later ones from the first table. Nothing is deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -38,14 +44,22 @@ class TableLayout:
 
 
 DELIMITED = dict(using="csv", options=(("sep", "\t"),))
+MERGED = "_merged"
+ROWS_PER_FILE = 1_000_000
+MERGE_EVERY = 1_000  # batches
 
 
 def create_result_table(spark: SparkSession, table: str, layout: TableLayout, location: str) -> None:
-    """Create the table if it is missing; existing rows are kept.
+    """Create the table and the one for its merged batches if they are missing; existing rows are kept.
 
-    When the table is registered anew over files written by an earlier session, its
+    When a table is registered anew over files written by an earlier session, its
     existing partitions are recovered into the catalog so that they stay visible.
     """
+    for suffix in ("", MERGED):
+        _create(spark, table + suffix, layout, location + suffix)
+
+
+def _create(spark: SparkSession, table: str, layout: TableLayout, location: str) -> None:
     known = spark.catalog.tableExists(table)
     options = ""
     if layout.options:
@@ -75,6 +89,42 @@ def overwrite_batch(df: DataFrame, table: str, layout: TableLayout, generation:
     df.sparkSession.catalog.dropTempView(view)
 
 
+def sized(df: DataFrame, n_rows: int, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """``df`` in as many partitions as ``n_rows`` rows need files."""
+    return df.repartition(max(1, math.ceil(n_rows / rows_per_file)))
+
+
+def _merged_upto(spark: SparkSession, table: str, generation: str, before: int | None = None) -> int:
+    """The last batch of the generation that is merged (of those ``before`` a batch), or -1."""
+    partitions = spark.sql(f"SHOW PARTITIONS {table}{MERGED} PARTITION (generation = '{generation}')")
+    ends = partitions.select(F.substring_index("partition", "=", -1).cast("bigint").alias("batch_id"))
+    if before is not None:
+        ends = ends.where(F.col("batch_id") < before)
+    last = ends.agg(F.max("batch_id")).first()[0]
+    return -1 if last is None else last
+
+
+def merge_batches(
+    spark: SparkSession,
+    table: str,
+    layout: TableLayout,
+    generation: str,
+    upto: int,
+    fold: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Store the batches up to ``upto`` that are not merged yet as one partition of the merged table.
+
+    All of them must be committed, so that none is replayed later. Merging the same
+    batches again replaces the partition. It holds what ``fold`` makes of their rows, if given.
+    """
+    done = _merged_upto(spark, table, generation, before=upto)
+    own = F.col("generation") == generation
+    rows = spark.table(table).where(own & (F.col("batch_id") > done) & (F.col("batch_id") <= upto))
+    if fold is not None:
+        rows = fold(rows)
+    overwrite_batch(sized(rows, rows.count()), table + MERGED, layout, generation, upto)
+
+
 class Generations:
     """Append-only log of ``(generation, started_at)`` below ``root``."""
 
@@ -108,10 +158,20 @@ class Generations:
         return f"{self.root}/checkpoints/{generation}"
 
 
+def generation_rows(spark: SparkSession, table: str, generation: str) -> DataFrame:
+    """The rows of one generation: merged batches, then the later ones."""
+    for name in (table, table + MERGED):
+        spark.catalog.refreshTable(name)
+    done = _merged_upto(spark, table, generation)
+    own, batch = F.col("generation") == generation, F.col("batch_id")
+    later = spark.table(table).where(own & (batch > done))
+    if done < 0:
+        return later
+    return spark.table(table + MERGED).where(own & (batch <= done)).unionByName(later)
+
+
 def read_generation(spark: SparkSession, table: str, generation: str | None, layout: TableLayout) -> DataFrame:
     """The rows of one generation in layout order (none when there is no generation yet)."""
-    spark.catalog.refreshTable(table)
-    rows = spark.table(table)
     if generation is None:
-        return rows.where(F.lit(False)).select(*layout.names)
-    return rows.where(F.col("generation") == generation).select(*layout.names)
+        return spark.table(table).where(F.lit(False)).select(*layout.names)
+    return generation_rows(spark, table, generation).select(*layout.names)

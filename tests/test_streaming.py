@@ -67,7 +67,7 @@ def test_restarts_crash_and_replace(spark, messages, tmp_path, path):
     def run(replace=False):
         source = topic_source(spark, "parquet", {"maxFilesPerTrigger": "1"}, path=landing)
         stream = start_loan_stream(spark, source, path, scorer, database, root, replace=replace,
-                                   trigger={"availableNow": True}, on_batch=on_batch)
+                                   trigger={"availableNow": True}, on_batch=on_batch, merge_every=2)
         try:
             stream.query.awaitTermination()
         except StreamingQueryException:
@@ -84,6 +84,8 @@ def test_restarts_crash_and_replace(spark, messages, tmp_path, path):
     # Accepted plus rejected messages cover the topic exactly once.
     assert stream.decisions(spark).count() + stream.rejects(spark).count() == messages.count()
     assert stream.rejects(spark).where("reason = 'score_failed'").count() > 0
+    # Earlier batches are read from merged partitions, also where a replayed batch merged them again.
+    assert spark.sql(f"SHOW PARTITIONS {stream.table}_merged").count() == 2
     # A restart with nothing new adds no rows.
     assert rows(run().decisions(spark)) == rows(expected)
     # Replace starts a new generation and rebuilds the same rows.
@@ -99,10 +101,11 @@ def test_delimited_layout_and_bucketed_orc(spark, messages, tmp_path):
     for path in ("integer", "float"):
         stream = start_loan_stream(spark, topic_source(spark, "parquet", {}, path=landing), path,
                                    ArithmeticScorer(), "layout_db", str(tmp_path / "state"),
-                                   trigger={"availableNow": True})
+                                   trigger={"availableNow": True}, buckets=3)
         stream.query.awaitTermination()
     detail = {r.col_name: r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED layout_db.float_decisions").collect()}
     assert detail.get("Provider") == "orc" and "member_id" in detail.get("Bucket Columns", "")
+    assert detail.get("Num Buckets") == "3"
     files = [r.value for r in spark.read.text(str(tmp_path / "state/tables/integer_decisions")).limit(1).collect()]
     assert files and len(files[0].split("\t")) == 5
     spark.sql("DROP DATABASE layout_db CASCADE")
@@ -114,7 +117,7 @@ def test_game_totals_stream_equals_batch(spark, sf01, tmp_path):
     for part in owned.randomSplit([1.0, 1.0, 1.0], seed=3):
         part.write.mode("append").parquet(landing)
     source = spark.readStream.schema(schemas.OWNED_GAMES).option("maxFilesPerTrigger", "2").parquet(landing)
-    stream = start_game_totals(spark, source, "totals_db", str(tmp_path / "state"), trigger={"availableNow": True})
+    stream = start_game_totals(spark, source, "totals_db", str(tmp_path / "state"), trigger={"availableNow": True}, merge_every=1)
     stream.query.awaitTermination()
     got = stream.totals(spark, read_table(spark, sf01, "game_catalog"))
     expected = pop.game_owner_stats(owned, read_table(spark, sf01, "game_catalog")).drop("players")
