@@ -78,13 +78,20 @@ def fit_cumulative_link(features: np.ndarray, grades: np.ndarray, levels: int =
     return weights, _thresholds(features @ weights, grades, levels)
 
 
-def best_cut(severity: np.ndarray, toxic: np.ndarray) -> float:
-    """The severity from which on documents agree best with their labels, by F1; halfway to the next one below."""
+def best_cut(severity: np.ndarray, toxic: np.ndarray, unmarked: float) -> float:
+    """The severity from which on documents agree best with their labels, by F1; halfway to the next one below.
+
+    ``unmarked`` is the severity of a text without any weighted word. Such a text never
+    counts as toxic, so only greater severities can be the cut; without any, nothing does.
+    """
     values, counts = np.unique(-severity, return_counts=True)
+    above = int((-values > unmarked).sum())
+    if not above:
+        return float("inf")
     flagged = np.cumsum(counts)
     hits = np.cumsum(toxic[np.argsort(-severity, kind="stable")])[flagged - 1]
-    best = int(np.argmax(2 * hits / (flagged + toxic.sum())))
-    below = -values[best + 1] if best + 1 < len(values) else 0.0
+    best = int(np.argmax((2 * hits / (flagged + toxic.sum()))[:above]))
+    below = max(unmarked, -values[best + 1]) if best + 1 < len(values) else unmarked
     return float((-values[best] + below) / 2)
 
 
@@ -92,7 +99,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELL
     """Fit on at most ``labelled_rows`` labelled documents, chosen by a hash of their id.
 
     Labels without an id or a ``toxic`` value are left out; a document labelled more than
-    once is toxic if any label says so. Without toxic labels every severity is near 0.
+    once is toxic if any label says so. Where no word marks toxic documents, every severity
+    is near 0 and no document counts as toxic.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     chosen = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -122,12 +130,13 @@ def fit_severity(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELL
     for i, row in enumerate(rows):
         features[i, [place[bytes(w)] for w in row.words]] = 1
     toxic, marks = np.array([r.toxic > 0 for r in rows], bool), features.sum(axis=1)
-    if not toxic.any():
-        return SeverityModel({}, [40.0] * (GRADES - 1), 1.0)
+    if not vocabulary:  # also without toxic labels
+        return SeverityModel({}, [40.0] * (GRADES - 1), float("inf"))
     grades = np.where(toxic, 1 + (marks > np.median(marks[toxic])), 0)
     weights, cuts = fit_cumulative_link(features, grades)
     severity = _sigmoid((features @ weights)[:, None] - cuts).sum(axis=1).round(9)
-    return SeverityModel(dict(zip(vocabulary, weights.tolist())), cuts.tolist(), best_cut(severity, toxic))
+    unmarked = float(_sigmoid(-cuts).sum().round(9))
+    return SeverityModel(dict(zip(vocabulary, weights.tolist())), cuts.tolist(), best_cut(severity, toxic, unmarked))
 
 
 def severities(docs: DataFrame, model: SeverityModel) -> DataFrame:

@@ -147,6 +147,20 @@ def test_severity_follows_marked_words(table, docs, none):
     assert toxicity.without_toxic(none, labels).count() == 0
 
 
+def test_nothing_is_toxic_without_marking_words(table):
+    rng = random.Random(6)
+    docs = table([(i, prose(rng, 40)) for i in range(60)], "doc_id bigint, text string")
+    labels = table([(i, int(i % 10 == 0)) for i in range(60)], "doc_id bigint, toxic int")
+    assert toxicity.fit_severity(docs, labels).weights == {}
+    assert toxicity.without_toxic(docs, labels).count() == 60
+
+
+def test_texts_without_marking_words_are_never_toxic():
+    severity, toxic = np.array([0.5] * 9 + [1.5]), np.array([True] * 8 + [False, True])
+    assert 0.5 < toxicity.best_cut(severity, toxic, 0.5) < 1.5
+    assert toxicity.best_cut(severity[:9], toxic[:9], 0.5) > 0.5
+
+
 def test_quality_on_unseen_documents(table, docs, none):
     rng = random.Random(7)
     rows = [(i, prose(rng, 60) if i % 4 else "!!! ".join(rng.choice(WORDS).upper() for _ in range(60)), f"s{i % 5}", "en") for i in range(400)]
