@@ -5,6 +5,8 @@ neighbouring grades share one weight for each word, so the probability of a grad
 ``k`` is ``sigmoid(score - threshold[k])``, and the expected severity is the sum of these
 probabilities. A document's score is the sum of the weights of the words it holds,
 wherever they stand; how often they occur and how long the text is does not matter.
+Every word whose counts mark toxic documents beyond chance gets a weight, however rare it
+is; a ridge penalty keeps those with little to tell small.
 
 Labels say only whether a document is toxic. Toxic ones are graded by how many of the
 words that mark toxic documents they hold: 2 above the median, 1 otherwise.
@@ -24,10 +26,7 @@ from kestrel.session import ensure_checkpoint_dir
 from kestrel.sources.tables import table_path
 
 LABELLED_ROWS = 20_000  # labelled documents that the model is fitted on, at most
-VOCABULARY = 300  # words with a weight, at most
 LEAST_EVIDENCE = 20.0  # log-likelihood ratio; of a hundred thousand words about one gets there by chance
-WEAKEST = 0.05  # of the strongest word's log-likelihood ratio that a word must reach; copies of a document inflate those of its words
-LEAST_SHARE = 0.05  # of the toxic documents that must hold a word; rarer words mostly tell single documents apart
 RIDGE = 0.1
 GRADES = 3
 
@@ -50,6 +49,42 @@ class SeverityModel:
         return _sigmoid(score - np.array(self.thresholds))
 
 
+@dataclass(frozen=True)
+class Marks:
+    """Which documents hold which words: a sparse matrix of ones, at ``(rows[i], columns[i])``."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    shape: tuple[int, int]
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """The sum of the weights of each document's words."""
+        return np.bincount(self.rows, weights[self.columns], self.shape[0])
+
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """The sum of the values of the documents that hold each word."""
+        return np.bincount(self.columns, values[self.rows], self.shape[1])
+
+
+def _newton_step(marks: Marks, slope: np.ndarray, curve: np.ndarray, ridge: float) -> np.ndarray:
+    """Solve for the step by conjugate gradients, scaled by the diagonal; ``curve`` has a value for each document."""
+    diagonal = marks.totals(curve) + ridge
+    step, left = np.zeros(len(slope)), slope.copy()
+    along = left / diagonal
+    size = left @ along
+    for _ in range(10 * len(slope)):
+        if np.abs(left).max() <= 1e-6 * np.abs(slope).max():
+            break
+        bent = marks.totals(curve * marks.scores(along)) + ridge * along
+        length = size / (along @ bent)
+        step += length * along
+        left -= length * bent
+        scaled = left / diagonal
+        before, size = size, left @ scaled
+        along = scaled + size / before * along
+    return step
+
+
 def _thresholds(scores: np.ndarray, grades: np.ndarray, levels: int) -> np.ndarray:
     """For each grade but the last, the cut that makes as many documents exceed it as the labels say."""
     cuts = []
@@ -62,20 +97,19 @@ def _thresholds(scores: np.ndarray, grades: np.ndarray, levels: int) -> np.ndarr
     return np.array(cuts)
 
 
-def fit_cumulative_link(features: np.ndarray, grades: np.ndarray, levels: int = GRADES, ridge: float = RIDGE, steps: int = 30) -> tuple[np.ndarray, np.ndarray]:
+def fit_cumulative_link(marks: Marks, grades: np.ndarray, levels: int = GRADES, ridge: float = RIDGE, steps: int = 30) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds by Newton steps on the ridge-penalised likelihood of the grades."""
-    weights = np.zeros(features.shape[1])
+    weights = np.zeros(marks.shape[1])
     for _ in range(steps):
-        scores = features @ weights
+        scores = marks.scores(weights)
         cuts = np.concatenate(([-np.inf], _thresholds(scores, grades, levels), [np.inf]))
         below, up_to = (1 - _sigmoid(scores - cuts[grades + i]) for i in (0, 1))
-        slope = features.T @ (1 - below - up_to) * -1 - ridge * weights
-        curve = (features * (below * (1 - below) + up_to * (1 - up_to))[:, None]).T @ features
-        step = np.linalg.solve(curve + ridge * np.eye(len(weights)), slope)
+        slope = -marks.totals(1 - below - up_to) - ridge * weights
+        step = _newton_step(marks, slope, below * (1 - below) + up_to * (1 - up_to), ridge)
         weights += step * min(1, 2 / max(np.abs(step).max(initial=0), 1e-9))
         if np.abs(step).max(initial=0) < 1e-4:
             break
-    return weights, _thresholds(features @ weights, grades, levels)
+    return weights, _thresholds(marks.scores(weights), grades, levels)
 
 
 def best_cut(severity: np.ndarray, toxic: np.ndarray, unmarked: float) -> float:
@@ -105,9 +139,11 @@ def fit_severity(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELL
     ensure_checkpoint_dir(docs.sparkSession)
     chosen = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows))
-    held = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # labelled_rows bounds the broadcast
+    held = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").join(F.broadcast(chosen), "doc_id")  # labelled_rows bounds the broadcast
+    # Equal texts count once, so that copies give their words no further evidence.
     sample = (add_columns(held, "text", "words array<binary>", lambda batch: [[sorted(set(words(t))) for t in texts(batch, "text")]])
-              .dropDuplicates(["doc_id"]).select("toxic", "words").checkpoint())
+              .dropDuplicates(["doc_id"]).groupBy("text_hash").agg(F.max("toxic").alias("toxic"), F.first("words").alias("words"))
+              .withColumn("id", F.monotonically_increasing_id()).checkpoint())
     count = {bool(r[0]): r[1] for r in sample.groupBy(F.col("toxic") > 0).count().collect()}
     n_toxic, n_clean = count.get(True, 0), count.get(False, 0)
 
@@ -118,23 +154,21 @@ def fit_severity(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELL
         return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
 
     # The log-likelihood ratio of a word's counts against an even spread, for words commoner in toxic documents.
-    evidence = F.when((a > (a + b) * share) & (a >= LEAST_SHARE * n_toxic), 2 * (surprise(a, (a + b) * share) + surprise(b, (a + b) * (1 - share))))
+    evidence = F.when(a > (a + b) * share, 2 * (surprise(a, (a + b) * share) + surprise(b, (a + b) * (1 - share))))
     found = (sample.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(evidence.alias("evidence"))
-             .where(F.col("evidence") >= LEAST_EVIDENCE).orderBy(F.desc("evidence"), "word").limit(VOCABULARY).collect())
-    vocabulary = [bytes(r.word) for r in found if r.evidence >= WEAKEST * found[0].evidence]
-    known = F.array(*(F.lit(w) for w in vocabulary)).cast("array<binary>")
-    rows = sample.select("toxic", F.array_intersect("words", known).alias("words")).collect()
-
-    place = {w: i for i, w in enumerate(vocabulary)}
-    features = np.zeros((len(rows), len(vocabulary)))
-    for i, row in enumerate(rows):
-        features[i, [place[bytes(w)] for w in row.words]] = 1
-    toxic, marks = np.array([r.toxic > 0 for r in rows], bool), features.sum(axis=1)
+             .where(F.col("evidence") >= LEAST_EVIDENCE).orderBy("word").collect())
+    vocabulary = [bytes(r.word) for r in found]
     if not vocabulary:  # also without toxic labels
         return SeverityModel({}, [40.0] * (GRADES - 1), float("inf"))
-    grades = np.where(toxic, 1 + (marks > np.median(marks[toxic])), 0)
-    weights, cuts = fit_cumulative_link(features, grades)
-    severity = _sigmoid((features @ weights)[:, None] - cuts).sum(axis=1).round(9)
+    places = docs.sparkSession.createDataFrame([(w, i) for i, w in enumerate(vocabulary)], "word binary, place int")
+    rows = sample.select("id", F.col("toxic") > 0).orderBy("id").toArrow()
+    held_words = sample.select("id", F.explode("words").alias("word")).join(F.broadcast(places), "word").select("id", "place").toArrow()
+    toxic = rows[1].to_numpy().astype(bool)
+    marks = Marks(np.searchsorted(rows[0].to_numpy(), held_words[0].to_numpy()), held_words[1].to_numpy(), (len(toxic), len(vocabulary)))
+    n_marks = marks.scores(np.ones(len(vocabulary)))
+    grades = np.where(toxic, 1 + (n_marks > np.median(n_marks[toxic])), 0)
+    weights, cuts = fit_cumulative_link(marks, grades)
+    severity = _sigmoid(marks.scores(weights)[:, None] - cuts).sum(axis=1).round(9)
     unmarked = float(_sigmoid(-cuts).sum().round(9))
     return SeverityModel(dict(zip(vocabulary, weights.tolist())), cuts.tolist(), best_cut(severity, toxic, unmarked))
 

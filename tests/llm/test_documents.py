@@ -147,6 +147,25 @@ def test_severity_follows_marked_words(table, docs, none):
     assert toxicity.without_toxic(none, labels).count() == 0
 
 
+def test_rare_marking_words_count(table):
+    rng = random.Random(8)
+    lexicon = [f"grr{i}" for i in range(40)]  # each in 2.5 % of the toxic documents
+    rows = [(i, f"{prose(rng, 30)} {lexicon[i // 4 % 40] if i % 4 == 0 else ''}") for i in range(1600)]
+    docs = table([*rows, *((1600 + i, f"hiss {w}") for i, w in enumerate(lexicon))], "doc_id bigint, text string")
+    labels = table([(i, int(i % 4 == 0)) for i in range(1600)], "doc_id bigint, toxic int")
+    model = toxicity.fit_severity(docs, labels)
+    assert set(model.weights) == {w.encode() for w in lexicon}
+    assert {r.row.doc_id for r in toxicity.severities(docs, model).where("toxic").collect()} == {*range(0, 1600, 4), *range(1600, 1640)}
+
+
+def test_copies_give_words_no_evidence(table):
+    rng = random.Random(10)
+    copied = prose(rng, 30) + " harmless"
+    docs = table([(i, copied if i < 50 else f"{prose(rng, 30)} {'grr' if i % 4 == 0 else ''}") for i in range(400)], "doc_id bigint, text string")
+    labels = table([(i, int(i < 50 or i % 4 == 0)) for i in range(400)], "doc_id bigint, toxic int")
+    assert set(toxicity.fit_severity(docs, labels).weights) == {b"grr"}
+
+
 def test_nothing_is_toxic_without_marking_words(table):
     rng = random.Random(6)
     docs = table([(i, prose(rng, 40)) for i in range(60)], "doc_id bigint, text string")
