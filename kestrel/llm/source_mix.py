@@ -6,9 +6,8 @@ share to within one block. This is Pfair scheduling: block ``i`` of a source wit
 ``w`` is released at slot ``floor(i / w)`` and due by slot ``ceil((i + 1) / w)``, and every
 slot takes the released block that is due first.
 
-Weights are whole shares of a frame of slots, so the order repeats from frame to frame and
-is worked out once for a single frame; where a block goes is then plain arithmetic, done
-for all documents at once.
+The schedule is worked out with whole numbers for all blocks, one step for each, so no
+rounding error grows with the corpus. Documents then look up the slot of their block.
 """
 
 from __future__ import annotations
@@ -16,7 +15,9 @@ from __future__ import annotations
 import heapq
 import json
 import math
+from array import array
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,42 +26,37 @@ from kestrel.session import ensure_checkpoint_dir
 from kestrel.sources.tables import table_path
 
 BLOCK_DOCUMENTS = 16
-FRAME = 10_000  # slots after which the order repeats; targets are rounded to whole slots of it
+PRECISION = 1 << 60  # weights are whole multiples of about this part of their sum
+RUN = 1_024  # blocks of a source whose slots are looked up together
 LARGEST_SOURCES = 500  # sources with a weight of their own; all smaller ones together are mixed as one
 TEMPERATURE = 0.5  # default targets: the number of documents to this power
 BIN_ROWS = 2_000  # rows numbered together
 
 
-def frame_order(shares: list[int]) -> list[tuple[int, int, int]]:
-    """``(source, n, slot)`` of one frame: where the ``n``-th block of each source goes.
-
-    ``shares`` are the slots of each source; the frame is as long as their sum.
-    """
-    frame = sum(shares)
-    released = sorted((i * frame // k, -(-(i + 1) * frame // k), source, i) for source, k in enumerate(shares) for i in range(k))
-    ready, order, at = [], [], 0
-    for slot in range(frame):
-        while at < frame and released[at][0] <= slot:
-            heapq.heappush(ready, released[at][1:])
-            at += 1
-        _, source, i = heapq.heappop(ready)
-        order.append((source, i, slot))
-    return order
-
-
-def whole_shares(weights: list[float], frame: int) -> list[int]:
-    """Weights as whole slots of a frame, by largest remainder; every source gets one at least."""
-    exact = [w / math.fsum(weights) * frame for w in weights]
-    shares = [max(1, int(x)) for x in exact]
-    by_need = sorted(range(len(weights)), key=lambda i: shares[i] - exact[i])
-    for i in by_need[:max(0, frame - sum(shares))]:
-        shares[i] += 1
-    while sum(shares) > frame:
-        shares[max(range(len(shares)), key=lambda i: shares[i] - exact[i] if shares[i] > 1 else -math.inf)] -= 1
-    return shares
-
-
-def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block_documents: int = BLOCK_DOCUMENTS, frame: int = FRAME) -> DataFrame:
+def schedule(weights: list[float], blocks: list[int]) -> tuple[list[array], int]:
+    """The slots of each source's blocks, and the first slot that a source without further blocks leaves empty."""
+    whole = math.fsum(weights)
+    shares = [max(1, int(w / whole * PRECISION)) for w in weights]
+    total = sum(shares)
+    slots, run_out = [array("q") for _ in weights], None
+    waiting, ready, slot = [(0, source) for source in range(len(weights))], [], 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            source = heapq.heappop(waiting)[1]
+            heapq.heappush(ready, (-(-(len(slots[source]) + 1) * total // shares[source]), source))
+        source = heapq.heappop(ready)[1]
+        if len(slots[source]) < blocks[source]:
+            slots[source].append(slot)
+            heapq.heappush(waiting, (len(slots[source]) * total // shares[source], source))
+        elif run_out is None:
+            run_out = slot
+        slot += 1
+    return slots, run_out or 0
+
+
+def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
     """``(row, slot, place, on_target)`` for every document, in the order of ``slot``, then ``place``.
 
     ``weights`` gives target weights by source; sources without one, or all if none are
@@ -83,17 +79,14 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block_docume
     left = total - sum(q[3] for q in queues)
     if left:
         queues.append((None, None, rest[0] - math.fsum(q[2] for q in queues), left))
-    shares = whole_shares([max(q[2], 1e-9) for q in queues], max(frame, 2 * len(queues))) if queues else []
-    order = frame_order(shares)
-    slots = {(q, n): slot for q, n, slot in order}
-    blocks = [-(-q[3] // block_documents) for q in queues]
-    run_out = min((b // k * len(order) + slots[q, b % k] for q, (b, k) in enumerate(zip(blocks, shares))), default=0)
+    slots, run_out = schedule([max(q[2], 1e-9) for q in queues], [-(-q[3] // block_documents) for q in queues])
 
     def table(rows: list[dict], schema: str) -> DataFrame:
         return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
 
     names = table([{"none": q[0], "name": q[1], "named": i} for i, q in enumerate(queues) if q[1] is not None], "none boolean, name string, named int")
-    places = table([{"queue": q, "share": shares[q], "n": n, "slot_in_frame": slot} for q, n, slot in order], "queue int, share bigint, n bigint, slot_in_frame bigint")
+    runs = [(q, at // RUN, of[at:at + RUN].tolist()) for q, of in enumerate(slots) for at in range(0, len(of), RUN)]
+    places = spark.createDataFrame(pa.table(dict(zip(("queue", "run", "slots"), map(pa.array, zip(*runs))))) if runs else [], "queue int, run bigint, slots array<bigint>")
 
     # Number the documents of each queue: counts of small bins first, then places within a bin.
     bits = max(0, math.ceil(math.log2(max(1, total) / BIN_ROWS)))
@@ -106,10 +99,8 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block_docume
     numbered = (rows.withColumn("in_bin", F.row_number().over(Window.partitionBy("queue", "bin").orderBy("spread")) - 1)
                 .join(bins, ["queue", "bin"]).withColumn("number", F.col("offset") + F.col("in_bin")))
     block = F.floor(F.col("number") / block_documents)
-    share = F.element_at(F.from_json(F.lit(json.dumps(shares)), "array<bigint>"), F.col("queue") + 1)
-    placed = (numbered.withColumn("block", block).withColumn("turn", F.floor(block / share)).withColumn("n", block % share)
-              .join(F.broadcast(places), ["queue", "n"]))
-    slot = F.col("turn") * len(order) + F.col("slot_in_frame")
+    placed = numbered.withColumn("block", block).withColumn("run", F.floor(block / RUN)).join(F.broadcast(places), ["queue", "run"])
+    slot = F.element_at("slots", (F.col("block") % RUN + 1).cast("int"))
     return placed.select("row", slot.alias("slot"), (F.col("number") % block_documents).alias("place"), (slot < run_out).alias("on_target"))
 
 

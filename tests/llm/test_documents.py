@@ -224,3 +224,15 @@ def test_mix_stays_within_a_block_of_its_targets(docs, none, table):
     mixed = source_mix.mix_sources(docs)
     assert mixed.count() == docs.count() and mixed.columns.count("slot") == 1
     assert source_mix.mix_sources(none).count() == 0
+
+
+def test_schedule_keeps_to_its_targets_at_any_length():
+    weights = [1 / 3, *(0.1234567 / (i + 2) for i in range(18)), 2e-5]
+    slots, run_out = source_mix.schedule(weights, [int(120_000 * w / sum(weights)) + 1 for w in weights])
+    assert run_out > 100_000
+    for w, own in zip(weights, slots):
+        due, own = w / sum(weights), np.array([s for s in own if s < run_out])
+        n = np.arange(len(own))
+        assert (np.abs(n - own * due) < 1 + 1e-6).all() and (np.abs(n + 1 - (own + 1) * due) < 1 + 1e-6).all()
+    every = np.concatenate(slots)
+    assert len(np.unique(every)) == len(every)
