@@ -8,6 +8,10 @@ slot takes the released block that is due first.
 
 The schedule is worked out with whole numbers for all blocks, one step for each, so no
 rounding error grows with the corpus. Documents then look up the slot of their block.
+
+Only the sources of greatest weight are scheduled that way by themselves. All others share
+the slots of one further queue, in which their documents are interleaved by their own
+weights: document ``n`` of a source with weight ``w`` comes at time ``(n + phase) / w``.
 """
 
 from __future__ import annotations
@@ -22,13 +26,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.rows import packed, unpacked
+from kestrel.operators.dense_index import dense_index
 from kestrel.session import ensure_checkpoint_dir
 from kestrel.sources.tables import table_path
 
 BLOCK_DOCUMENTS = 16
 PRECISION = 1 << 60  # weights are whole multiples of about this part of their sum
 RUN = 1_024  # blocks of a source whose slots are looked up together
-LARGEST_SOURCES = 500  # sources with a weight of their own; all smaller ones together are mixed as one
+LARGEST_SOURCES = 500  # sources with a queue of their own; all others are interleaved in one
 TEMPERATURE = 0.5  # default targets: the number of documents to this power
 BIN_ROWS = 2_000  # rows numbered together
 
@@ -56,7 +61,7 @@ def schedule(weights: list[float], blocks: list[int]) -> tuple[list[array], int]
     return slots, run_out or 0
 
 
-def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
+def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block_documents: int = BLOCK_DOCUMENTS, largest_sources: int = LARGEST_SOURCES) -> DataFrame:
     """``(row, slot, place, on_target)`` for every document, in the order of ``slot``, then ``place``.
 
     ``weights`` gives target weights by source; sources without one, or all if none are
@@ -73,7 +78,7 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block_docume
     total = sizes.agg(F.sum("count")).first()[0] or 0
     given = F.from_json(F.lit(json.dumps(weights or {})), "map<string,double>")
     weighed = sizes.withColumn("weight", F.coalesce(F.when(~F.col("key.none"), F.try_element_at(given, F.col("key.name"))), F.pow("count", F.lit(TEMPERATURE))))
-    largest = weighed.orderBy(F.desc("weight"), "key").limit(LARGEST_SOURCES).collect()
+    largest = weighed.orderBy(F.desc("weight"), "key").limit(largest_sources).collect()
     rest = weighed.agg(F.sum("weight"), F.sum("count")).first()
     queues = [(r.key.none, r.key.name, r.weight, r["count"]) for r in largest]
     left = total - sum(q[3] for q in queues)
@@ -88,16 +93,28 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block_docume
     runs = [(q, at // RUN, of[at:at + RUN].tolist()) for q, of in enumerate(slots) for at in range(0, len(of), RUN)]
     places = spark.createDataFrame(pa.table(dict(zip(("queue", "run", "slots"), map(pa.array, zip(*runs))))) if runs else [], "queue int, run bigint, slots array<bigint>")
 
-    # Number the documents of each queue: counts of small bins first, then places within a bin.
+    # Number the documents of each source: counts of small bins first, then places within a bin.
     bits = max(0, math.ceil(math.log2(max(1, total) / BIN_ROWS)))
     spread = F.xxhash64(*(docs[f"`{c}`"] for c in docs.columns if c != "text"))
     rows = packed(docs, none=F.col("source").isNull(), name=source, spread=spread)
     rows = (rows.join(F.broadcast(names), ["none", "name"], "left").withColumn("queue", F.coalesce("named", F.lit(len(queues) - 1)))
             .withColumn("bin", F.shiftrightunsigned("spread", 64 - bits) if bits else F.lit(0).cast("bigint")))
-    before = Window.partitionBy("queue").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    bins = rows.groupBy("queue", "bin").agg(F.count("*").alias("size")).select("queue", "bin", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
-    numbered = (rows.withColumn("in_bin", F.row_number().over(Window.partitionBy("queue", "bin").orderBy("spread")) - 1)
-                .join(bins, ["queue", "bin"]).withColumn("number", F.col("offset") + F.col("in_bin")))
+    before = Window.partitionBy("none", "name").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    bins = rows.groupBy("none", "name", "bin").agg(F.count("*").alias("size")).select("none", "name", "bin", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
+    numbered = (rows.withColumn("in_bin", F.row_number().over(Window.partitionBy("none", "name", "bin").orderBy("spread")) - 1)
+                .join(bins, ["none", "name", "bin"]).withColumn("number", F.col("offset") + F.col("in_bin")))
+    if left:
+        phase = F.pmod(F.xxhash64("none", "name"), F.lit(1 << 20)) / (1 << 20)
+        rate = F.greatest("weight", F.lit(1e-9))
+        others = weighed.select("key.none", "key.name", rate.alias("rate"), "count").join(F.broadcast(names), ["none", "name"], "left_anti")
+        first_end = others.agg(F.min((F.col("count") + phase) / F.col("rate"))).first()[0]
+        timed = (numbered.where(F.col("queue") == len(queues) - 1).join(others.drop("count"), ["none", "name"])
+                 .select("row", "queue", "spread", ((F.col("number") + phase) / F.col("rate")).alias("time")))
+        shared = dense_index(timed, ["time", "spread"], "number")
+        complete = shared.where(F.col("time") < first_end).count() // block_documents  # blocks before one of these sources runs out
+        if complete < len(slots[-1]):
+            run_out = min(run_out, slots[-1][complete])
+        numbered = numbered.where(F.col("queue") < len(queues) - 1).select("row", "queue", "number").unionByName(shared.select("row", "queue", "number"))
     block = F.floor(F.col("number") / block_documents)
     placed = numbered.withColumn("block", block).withColumn("run", F.floor(block / RUN)).join(F.broadcast(places), ["queue", "run"])
     slot = F.element_at("slots", (F.col("block") % RUN + 1).cast("int"))

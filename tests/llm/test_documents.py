@@ -236,3 +236,16 @@ def test_schedule_keeps_to_its_targets_at_any_length():
         assert (np.abs(n - own * due) < 1 + 1e-6).all() and (np.abs(n + 1 - (own + 1) * due) < 1 + 1e-6).all()
     every = np.concatenate(slots)
     assert len(np.unique(every)) == len(every)
+
+
+def test_sources_without_a_queue_keep_their_weights(table):
+    rows = table([(i, "big" if i % 2 else f"s{i % 6}") for i in range(6000)], "doc_id bigint, source string")
+    weights = {"big": 10.0, "s0": 6.0, "s2": 3.0, "s4": 1.0}  # s0, s2 and s4 have the same number of documents
+    placed = source_mix.mixed(rows, weights, largest_sources=1).select("row.*", "slot", "place", "on_target").collect()
+    assert len(placed) == 6000 == len({(r.slot, r.place) for r in placed})
+    seen, n = Counter(), 0
+    for r in sorted((r for r in placed if r.on_target), key=lambda r: (r.slot, r.place)):
+        seen[r.source] += 1
+        n += 1
+        assert all(abs(seen[s] - n * w / 20) <= source_mix.BLOCK_DOCUMENTS for s, w in weights.items())
+    assert 3000 < n < 3500 and 950 < seen["s0"] <= 1000
