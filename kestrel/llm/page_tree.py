@@ -10,7 +10,7 @@ import numpy as np
 
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
-UNSEEN = frozenset("script style title template noscript svg math iframe object select textarea button audio video canvas map".split())
+UNSEEN = frozenset("script style title template noscript svg iframe object select textarea button audio video canvas map".split())
 CLOSED_BY = {  # open elements that a start tag ends, and the elements beyond which it does not look
     "li": ({"li"}, {"ul", "ol", "menu", "dir"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
@@ -51,7 +51,8 @@ class _Builder(HTMLParser):
         self.elements = [Element("#page", -1, 0)]
         self.open = [0]
         self.run: list[str] = []
-        self.linked = self.unseen = 0
+        self.linked = 0
+        self.unseen: list[tuple[str, int]] = []  # open unseen elements, and how many blocks were open around each
         self.in_link = False
 
     def flush(self) -> None:
@@ -64,13 +65,14 @@ class _Builder(HTMLParser):
     def close_to(self, place: int) -> None:
         self.flush()
         del self.open[place:]
+        self.unseen = [u for u in self.unseen if u[1] <= place]
         self.in_link = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in UNSEEN:
-            self.unseen += 1
+            self.unseen.append((tag, len(self.open)))
         elif tag == "body":
-            self.unseen = 0
+            self.unseen = []
         if tag == "a":
             self.in_link = True
         elif tag == "br":
@@ -79,7 +81,8 @@ class _Builder(HTMLParser):
             return
         self.flush()
         ends, within = CLOSED_BY.get(tag, (set(), set()))
-        for place in range(len(self.open) - 1, 0, -1):
+        outermost = self.unseen[-1][1] if self.unseen else 1  # a start tag in an unseen element ends nothing around it
+        for place in range(len(self.open) - 1, outermost - 1, -1):
             name = self.elements[self.open[place]].tag
             if name in ends or name == "p":
                 self.close_to(place)
@@ -95,7 +98,10 @@ class _Builder(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in UNSEEN:
-            self.unseen = max(0, self.unseen - 1)
+            for place in range(len(self.unseen) - 1, -1, -1):
+                if self.unseen[place][0] == tag:
+                    del self.unseen[place:]
+                    break
         elif tag == "a":
             self.in_link = False
         elif tag in BLOCKS:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from kestrel.llm import main_text, perspectives, url_rules
+from kestrel.llm import main_text, page_tree, perspectives, url_rules
 
 PAGES = "page_id bigint, url string, html string, host string, text string"
 
@@ -62,6 +62,17 @@ def test_main_text_of_unseen_layouts(table):
     assert main_text.main_text(pages.limit(0), None).count() == 0
 
 
+def test_unseen_elements_end_with_the_block_around_them():
+    def seen(html):
+        return [e.text for e in page_tree.parse(html) if e.text]
+
+    for tag in ("button", "select", "object", "svg"):
+        assert seen(f"<div><{tag}>Menu</div><p>Article</p>") == ["Article"]
+    assert seen("<p>One <button><div>Menu</div><p>More</button></p><p>Two</p>") == ["One", "Two"]
+    assert seen("<div><svg><title>Logo</title><text>x</text></svg>One</div>") == ["One"]
+    assert seen("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p>") == ["So x=2 holds."]
+
+
 def test_every_speaker_gets_the_dialogue(table):
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Yo 🙂"), (1, 3, "cy", ""), (1, 3, "cy", ""), (1, 4, "ann", None),
             (2, 0, "system", "x"), (3, None, None, "a"), (None, 0, "ann", "b")]
