@@ -94,8 +94,9 @@ def links(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``(doc_id, text_hash, simhash, component_id)``: the smallest ``doc_id`` reachable over links.
+    """``(doc_id, text_hash, simhash, root, component_id)``: the smallest ``doc_id`` reachable over links.
 
+    ``root`` is the smallest fingerprint of the group and tells groups apart even if they share an id.
     Texts without words share fingerprint 0 and are linked like any other. Documents
     without a ``doc_id`` belong to their group but cannot name it; a group without any id
     has a null ``component_id``. Repeated rows give repeated rows.
@@ -106,7 +107,7 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
     named = (codes.join(components(links(codes, max_bits)), F.col("simhash") == F.col("node"), "left")
              .select("simhash", "first_id", F.coalesce("root", "simhash").alias("root")))
     groups = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return coded.join(named.join(groups, "root").select("simhash", "component_id"), "simhash").select(*coded.columns, "component_id")
+    return coded.join(named.join(groups, "root").select("simhash", "root", "component_id"), "simhash").select(*coded.columns, "root", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -116,8 +117,7 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
     smallest hash stays. Columns are those of ``docs``.
     """
     groups = near_copy_groups(docs, shingle_words, max_bits)
-    # A group without any id is named by nothing but its texts, all of which have null ids.
-    first = (groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("simhash")).alias("code"))
+    first = (groups.groupBy("root", "component_id")
              .agg(F.min(F.when(F.col("doc_id").eqNullSafe(F.col("component_id")), F.col("text_hash"))).alias("kept_hash"))
              .select(F.col("component_id").alias("kept_id"), "kept_hash"))
     rows = packed(docs, own_id="doc_id", own_hash=F.xxhash64("text"))

@@ -89,6 +89,16 @@ def test_near_copies_equal_brute_force(docs, none):
     assert near_copies.keep_one_of_each(none).count() == 0
 
 
+def test_groups_that_share_an_id_keep_a_document_each(table):
+    rng = random.Random(12)
+    one, two, three = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(600)) for _ in range(3))
+    near = next(t for i in range(1000) if 0 < (near_copies.simhash((t := f"{three} {i} more words").encode()) ^ near_copies.simhash(three.encode())).bit_count() <= 3)
+    docs = table([(1, one), (2, one), (1, two), (3, two), (None, three), (None, near)], "doc_id bigint, text string")
+    kept = near_copies.keep_one_of_each(docs).collect()
+    assert sorted((r.doc_id or 0, r.text in (three, near)) for r in kept) == [(0, True), (1, False), (1, False)]
+    assert {one, two} < {r.text for r in kept}
+
+
 def test_links_find_every_close_pair(table):
     rng = random.Random(1)
     codes = set()
