@@ -15,6 +15,7 @@ SERVING_PERSONAL = f"{SERVING_DB}.personal_recommendations"
 
 GAMES_DB = "kestrel_games"
 GAME_TABLE = f"{GAMES_DB}.game_detail"
+LIBRARY_TABLE = f"{GAMES_DB}.libraries"
 
 DECISIONS_DB = "kestrel_decisions"
 

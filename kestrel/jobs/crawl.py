@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.jobs.common import LIBRARY_TABLE, games_database, table_location
 from kestrel.plans import crawl as C
 from kestrel.session import run_path
-from kestrel.sources.storage import json_sink
-from kestrel.sources.tables import read_table
+from kestrel.sources.storage import json_sink, point_table_at, write_version
+from kestrel.sources.tables import read_table, read_tables
 
 COMMUNITY_HOST = "https://community.example.test"
 ENDPOINTS = {
@@ -51,6 +52,19 @@ def normalize_owned_games(spark: SparkSession, folder: str) -> DataFrame:
     return _normalised(spark, folder, "normalize_owned_games", C.normalize_owned_games)
 
 
+def library_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the stored library table up to date with the replies of a re-crawl.
+
+    The new lines are written beside the old ones, and the table is pointed at them once
+    they are complete, so a failed job leaves the old table whole.
+    """
+    games_database(spark)
+    refreshed = C.refreshed_libraries(*read_tables(spark, folder, "owned_games", "api_responses"))
+    stored = write_version(refreshed, table_location(spark, LIBRARY_TABLE), "parquet")
+    point_table_at(spark, LIBRARY_TABLE, stored, "parquet")
+    return spark.read.parquet(stored)
+
+
 def normalize_friend_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Friend-list lines from friend-list replies; unusable replies quarantined with a reason."""
     return _normalised(spark, folder, "normalize_friend_lists", C.normalize_friend_lists)

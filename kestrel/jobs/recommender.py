@@ -25,6 +25,7 @@ from kestrel.plans import catalog as catalog_plans
 from kestrel.plans import factorization as fac
 from kestrel.plans import library as lib
 from kestrel.plans import popularity as pop
+from kestrel.plans import similar
 from kestrel.session import run_path, work_path
 from kestrel.sources.models import latest_model_path, record_model
 from kestrel.sources.storage import json_sink
@@ -84,6 +85,11 @@ def game_owner_stats(spark: SparkSession, folder: str) -> DataFrame:
     return pop.game_owner_stats(*read_tables(spark, folder, "owned_games", "game_catalog"))
 
 
+def similar_games(spark: SparkSession, folder: str) -> DataFrame:
+    """For every game the ten games most often played by the same accounts."""
+    return similar.similar_games(*read_tables(spark, folder, "owned_games", "game_catalog"))
+
+
 def uncatalogued_games(spark: SparkSession, folder: str) -> DataFrame:
     """Owned or recently played games missing from the catalog."""
     return pop.uncatalogued_games(*read_tables(spark, folder, "owned_games", "recent_games", "game_catalog"))

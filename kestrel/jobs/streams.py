@@ -14,14 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kestrel import __version__, schemas
 from kestrel.jobs.loans import return_model_version, template
+from kestrel.operators.remote import LoanService, ScoreTransport
 from kestrel.plans.loan_model import ReturnModelScorer
 from kestrel.session import work_path
 from kestrel.sources.tables import read_table, stream_path
 from kestrel.sources.topics import topic_source
 from kestrel.streaming.game_totals import start_game_totals
+from kestrel.streaming.latest_decisions import start_latest_decisions
 from kestrel.streaming.loan_streams import LoanStream, start_loan_stream
 
 RUN_TO_END = {"availableNow": True}
+BATCH_BYTES = str(64 << 30)  # a micro-batch is persisted, so a backlog is worked off in steps of this size
 
 
 def stream_root(spark: SparkSession, folder: str, *pins: str) -> tuple[str, str]:
@@ -32,7 +35,7 @@ def stream_root(spark: SparkSession, folder: str, *pins: str) -> tuple[str, str]
 
 def topic_messages(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The loan-application topic as a stream (the table's files, read as a file source)."""
-    return topic_source(spark, "parquet", options, path=stream_path(spark, folder, "loan_messages"))
+    return topic_source(spark, "parquet", {"maxBytesPerTrigger": BATCH_BYTES, **options}, path=stream_path(spark, folder, "loan_messages"))
 
 
 def in_process_scorer(spark: SparkSession, folder: str) -> ReturnModelScorer:
@@ -59,6 +62,25 @@ def run_loan_stream(spark: SparkSession, folder: str, path: str, replace: bool =
     return stream
 
 
+def run_remote_stream(spark: SparkSession, folder: str, service: ScoreTransport, name: str) -> LoanStream:
+    """Stream the whole topic through an outside scoring ``service``; its tables belong to the service's ``name``."""
+    root, database = stream_root(spark, folder, "service", name)
+    stream = start_loan_stream(
+        spark, topic_messages(spark, folder), "remote", LoanService(service), database, root, trigger=RUN_TO_END,
+    )
+    stream.query.awaitTermination()
+    return stream
+
+
+def latest_loan_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The current decision of every applicant after streaming the whole topic."""
+    scorer, model_path = scorer_version(spark, folder)
+    root, database = stream_root(spark, folder, model_path)
+    stream = start_latest_decisions(spark, topic_messages(spark, folder), scorer, database, root, trigger=RUN_TO_END)
+    stream.query.awaitTermination()
+    return stream.current(spark)
+
+
 def loan_stream_integer(spark: SparkSession, folder: str) -> DataFrame:
     """Integer-path decisions after streaming the whole topic (tab-delimited table)."""
     return run_loan_stream(spark, folder, "integer").decisions(spark)

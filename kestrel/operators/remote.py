@@ -10,7 +10,7 @@ code and lets tests use a local stand-in. Parsing of replies happens back in the
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
@@ -18,7 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.plans.loans import REQUEST_FIELDS
+from kestrel.functions import json as J
+from kestrel.plans.loans import LOAN_FIELDS, REQUEST_FIELDS
 
 # Python workers receive this module's code with the task, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -62,6 +63,25 @@ def keyed_fetch(
     return source.mapInPandas(fetch, out_schema)
 
 
+def posted(requests: DataFrame, fields: Sequence[str], transport: ScoreTransport,
+           partitions: int | None = None, threads: int = 4) -> DataFrame:
+    """Posts ``fields`` of each row as a JSON object; adds the reply's text ``_reply`` or the ``_error`` of the call."""
+    staged = requests.withColumn("_payload", F.to_json(F.struct(*[F.col(n) for n in fields])))
+    if partitions:
+        staged = staged.repartition(partitions)
+    schema = staged.schema.simpleString()[len("struct<"):-1] + ", _reply string, _error string"
+
+    def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            results = _call_all(transport, list(batch["_payload"]), threads)
+            batch = batch.copy()
+            batch["_reply"] = [r[0] for r in results]
+            batch["_error"] = [r[1] for r in results]
+            yield batch
+
+    return staged.mapInPandas(post, schema)
+
+
 class RemoteScorer:
     """Scores model requests with an outside service.
 
@@ -74,22 +94,7 @@ class RemoteScorer:
         self.transport, self.partitions, self.threads = transport, partitions, threads
 
     def score(self, requests: DataFrame) -> DataFrame:
-        payload = F.to_json(F.struct(*[F.col(n) for n in REQUEST_FIELDS]))
-        staged = requests.withColumn("_payload", payload)
-        if self.partitions:
-            staged = staged.repartition(self.partitions)
-        transport, threads = self.transport, self.threads
-        schema = staged.schema.simpleString()[len("struct<"):-1] + ", _reply string, _error string"
-
-        def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                results = _call_all(transport, list(batch["_payload"]), threads)
-                batch = batch.copy()
-                batch["_reply"] = [r[0] for r in results]
-                batch["_error"] = [r[1] for r in results]
-                yield batch
-
-        replied = staged.mapInPandas(post, schema)
+        replied = posted(requests, REQUEST_FIELDS, self.transport, self.partitions, self.threads)
         reply = F.from_json("_reply", "data STRING, status STRING")
         data = reply["data"].try_cast("double")
         error = (
@@ -102,3 +107,34 @@ class RemoteScorer:
             reply["status"].alias("status"),
             error.alias("score_error"),
         )
+
+
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+class LoanService:
+    """Scores cleaned loans with an outside service, as the scorer of a loan stream.
+
+    Each loan is posted as a JSON object of its eleven cleaned fields. A reply is usable if
+    it is a JSON object with a text ``status`` and with ``data``, a number or a text holding
+    one. Anything else, a failed call included, sets ``score_error`` for this loan only.
+    """
+
+    repeatable = False  # the same call may have another outcome next time
+
+    def __init__(self, transport: ScoreTransport, partitions: int | None = None, threads: int = 4):
+        self.transport, self.partitions, self.threads = transport, partitions, threads
+
+    def score(self, requests: DataFrame) -> DataFrame:
+        J.accept_repeated_keys(requests.sparkSession)
+        replied = posted(requests, LOAN_FIELDS, self.transport, self.partitions, self.threads)
+        read = replied.withColumn("_reply", J.parse(F.col("_reply")))
+        reply = F.when(J.is_object(F.col("_reply")), F.col("_reply"))
+        data, status = F.variant_get(J.member(reply, "$.data"), "$", "string"), J.typed(reply, "$.status", "string")
+        usable = F.coalesce(data.rlike(NUMBER), F.lit(False)) & status.isNotNull()
+        return read.select(
+            *requests.columns,
+            F.when(usable, F.trim(data).try_cast("float")).alias("data"),
+            status.alias("status"),
+            F.when(~usable, F.coalesce("_error", F.lit("unusable reply"))).alias("score_error"),
+        )

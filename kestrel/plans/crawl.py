@@ -88,10 +88,11 @@ def normalize_user_summaries(responses: DataFrame) -> DataFrame:
     )
 
 
-def normalize_owned_games(responses: DataFrame) -> DataFrame:
-    """Library lines ``(fetch_id, steamid, game_count, games)`` from accepted replies."""
+def normalize_owned_games(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Library lines ``(*keep, fetch_id, steamid, game_count, games)`` from accepted replies."""
     r = with_doc(responses.where(F.col("endpoint") == "owned_games")).where(accepted("owned_games"))
     return r.select(
+        *keep,
         "fetch_id",
         F.col("requested_id").alias("steamid"),
         J.typed(_doc(), "$.response.game_count", "bigint").alias("game_count"),
@@ -99,6 +100,19 @@ def normalize_owned_games(responses: DataFrame) -> DataFrame:
     )
 
 
+def refreshed_libraries(owned: DataFrame, responses: DataFrame) -> DataFrame:
+    """``owned`` with the lines of every re-crawled account replaced by its newest accepted reply.
+
+    The newest reply has the latest ``fetched_at``, then the largest ``fetch_id``. Accounts
+    that ``owned`` lacks are added, all other lines stay as they are. Replies are reduced to
+    one for each account before they meet the libraries.
+    """
+    line = F.max_by(F.struct("game_count", "games"), F.struct("fetched_at", "fetch_id")).alias("line")
+    newest = normalize_owned_games(responses, ("fetched_at",)).groupBy("steamid").agg(line).select("steamid", "line.*")
+    kept = owned.select("steamid", "game_count", "games").join(newest.select("steamid"), "steamid", "left_anti")
+    return kept.unionByName(newest)
+
+
 def normalize_friend_lists(responses: DataFrame) -> DataFrame:
     """Friend-list lines ``(fetch_id, steamid, friends)`` from accepted replies."""
     r = with_doc(responses.where(F.col("endpoint") == "friend_list")).where(accepted("friend_list"))
@@ -352,6 +366,15 @@ SELECT fetch_id, requested_id AS steamid, {_typed_sql('doc', '$.response.game_co
 FROM u WHERE endpoint = 'owned_games' AND usable
 """
 
+LIBRARY_REFRESH_SQL = f"""
+WITH newest AS (
+  SELECT n.steamid, n.game_count, n.games FROM ({NORMALIZE_OWNED_GAMES_SQL}) n JOIN api_responses r ON r.fetch_id = n.fetch_id
+  QUALIFY row_number() OVER (PARTITION BY n.steamid ORDER BY r.fetched_at DESC, r.fetch_id DESC) = 1
+)
+SELECT steamid, game_count, games FROM newest
+UNION ALL SELECT steamid, game_count, games FROM owned_games WHERE steamid NOT IN (SELECT steamid FROM newest)
+"""
+
 NORMALIZE_FRIEND_LISTS_SQL = f"""
 WITH {_REPLIES_SQL}
 SELECT fetch_id, requested_id AS steamid,

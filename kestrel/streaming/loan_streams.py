@@ -9,10 +9,11 @@ is scored once, and both tables are written by partition overwrite
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace as changed
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,16 +35,38 @@ from kestrel.streaming.sinks import (
 BUCKETS = 8
 INTEGER_LAYOUT = TableLayout(schemas.DELIMITED_DECISION, **DELIMITED)
 FLOAT_LAYOUT = TableLayout(schemas.COLUMNAR_DECISION, using="orc", bucket_by="member_id", buckets=BUCKETS)
+# A service's status may hold any text: none at all, line breaks, spaces at the ends.
+ANY_TEXT = (("nullValue", "\\\\N"), ("multiLine", "true"), ("ignoreLeadingWhiteSpace", "false"), ("ignoreTrailingWhiteSpace", "false"))
+REMOTE_LAYOUT = TableLayout(schemas.DELIMITED_DECISION, DELIMITED["using"], DELIMITED["options"] + ANY_TEXT)
 REJECT_LAYOUT = TableLayout(schemas.LOAN_REJECT, using="parquet")
 
 
 class Scorer:
-    """Anything with ``score(requests) -> requests + data, status, score_error``."""
+    """Anything with ``score(requests) -> requests + data, status, score_error``.
+
+    ``repeatable`` tells whether scoring a request again gives the same; true if missing.
+    """
+
+    repeatable = True
 
     def score(self, requests: DataFrame) -> DataFrame:
         raise NotImplementedError
 
 
+class StoredScores(Scorer):
+    """Keeps the outcomes of a ``scorer`` that is not repeatable in a new folder below ``root``.
+
+    All that is derived from them agrees then, also where lost tasks run again.
+    """
+
+    def __init__(self, scorer: Scorer, root: str):
+        self.scorer, self.path = scorer, f"{root}-{uuid.uuid4().hex[:8]}"
+
+    def score(self, requests: DataFrame) -> DataFrame:
+        self.scorer.score(requests).write.parquet(self.path)
+        return requests.sparkSession.read.parquet(self.path)
+
+
 def _split(scored: DataFrame, path: str, decision_cols: list) -> tuple[DataFrame, DataFrame]:
     ok = scored.where(F.col("score_error").isNull()).select(*decision_cols)
     failed = scored.where(F.col("score_error").isNotNull()).select(
@@ -60,6 +83,20 @@ def integer_decisions(
     Decisions and score failures both derive from ``scored``; persist it to score once.
     ``keep`` carries message columns into ``scored``.
     """
+    request = [*[F.col(n).cast("float").alias(n) for n in LN.FLOAT_REQUEST_FIELDS], F.col("term").cast("int").alias("term")]
+    return _integer_rules(messages, scorer, keep, request)
+
+
+def remote_decisions(
+    messages: DataFrame, scorer: Scorer, keep: tuple[str, ...] = ()
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The integer path with a scorer that gets the eleven cleaned fields as they are."""
+    return _integer_rules(messages, scorer, keep, [F.col(n) for n in LN.LOAN_FIELDS])
+
+
+def _integer_rules(
+    messages: DataFrame, scorer: Scorer, keep: tuple[str, ...], request: list[Column]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     outcomes = LN.integer_path(messages, keep)
     accepted = outcomes.where(F.col("reason").isNull()).select(
         *LN.KEY,
@@ -67,8 +104,7 @@ def integer_decisions(
         F.col("member_id").cast("int").alias("out_member_id"),
         F.col("annual_inc").cast("int").alias("out_annual_inc"),
         F.col("funded_amnt").cast("int").alias("out_funded_amnt"),
-        *[F.col(n).cast("float").alias(n) for n in LN.FLOAT_REQUEST_FIELDS],
-        F.col("term").cast("int").alias("term"),
+        *request,
     )
     scored = scorer.score(accepted)
     decisions, failed = _split(scored, "integer", [
@@ -94,7 +130,11 @@ def float_decisions(
     return decisions, rejects.unionByName(failed), scored
 
 
-PATHS = {"integer": (integer_decisions, INTEGER_LAYOUT), "float": (float_decisions, FLOAT_LAYOUT)}
+PATHS = {
+    "integer": (integer_decisions, INTEGER_LAYOUT),
+    "float": (float_decisions, FLOAT_LAYOUT),
+    "remote": (remote_decisions, REMOTE_LAYOUT),
+}
 
 
 @dataclass
@@ -128,7 +168,7 @@ def start_loan_stream(
     merge_every: int = MERGE_EVERY,
     buckets: int = BUCKETS,
 ) -> LoanStream:
-    """Start the ``path`` ('integer' or 'float') scoring stream over streaming ``messages``.
+    """Start the ``path`` ('integer', 'float' or 'remote') scoring stream over streaming ``messages``.
 
     Tables ``<database>.<path>_decisions`` and ``<database>.<path>_rejects`` are created
     below ``root`` if missing and kept across restarts; the checkpoint of the active
@@ -152,7 +192,8 @@ def start_loan_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         kept = batch.persist()
         n_messages = kept.count()
-        decisions, rejects, scored = decide(kept, scorer)
+        own = scorer if getattr(scorer, "repeatable", True) else StoredScores(scorer, f"{root}/scores/{path}/{generation}/{batch_id}")
+        decisions, rejects, scored = decide(kept, own)
         scored.persist()  # both tables read the scores from here: each message is scored once
         for rows, name, form in ((decisions, table, layout), (rejects, rejects_table, REJECT_LAYOUT)):
             overwrite_batch(sized(rows, n_messages, rows_per_file), name, form, generation, batch_id)
@@ -185,7 +226,8 @@ def decision_summary(messages: DataFrame, scorer: Scorer) -> DataFrame:
     ``(path, day)`` yields all four figures.
     """
     parts = []
-    for path, (decide, _) in PATHS.items():
+    for path in ("integer", "float"):
+        decide = PATHS[path][0]
         outcomes = (LN.integer_path if path == "integer" else LN.float_outcomes)(messages, ("kafka_ts",))
         _, _, scored = decide(messages, scorer, ("kafka_ts",))
         stored = scored.where(F.col("score_error").isNull()).select(

@@ -94,7 +94,7 @@ def sized(df: DataFrame, n_rows: int, rows_per_file: int = ROWS_PER_FILE) -> Dat
     return df.repartition(max(1, math.ceil(n_rows / rows_per_file)))
 
 
-def _merged_upto(spark: SparkSession, table: str, generation: str, before: int | None = None) -> int:
+def merged_upto(spark: SparkSession, table: str, generation: str, before: int | None = None) -> int:
     """The last batch of the generation that is merged (of those ``before`` a batch), or -1."""
     partitions = spark.sql(f"SHOW PARTITIONS {table}{MERGED} PARTITION (generation = '{generation}')")
     ends = partitions.select(F.substring_index("partition", "=", -1).cast("bigint").alias("batch_id"))
@@ -117,7 +117,7 @@ def merge_batches(
     All of them must be committed, so that none is replayed later. Merging the same
     batches again replaces the partition. It holds what ``fold`` makes of their rows, if given.
     """
-    done = _merged_upto(spark, table, generation, before=upto)
+    done = merged_upto(spark, table, generation, before=upto)
     own = F.col("generation") == generation
     rows = spark.table(table).where(own & (F.col("batch_id") > done) & (F.col("batch_id") <= upto))
     if fold is not None:
@@ -162,7 +162,7 @@ def generation_rows(spark: SparkSession, table: str, generation: str) -> DataFra
     """The rows of one generation: merged batches, then the later ones."""
     for name in (table, table + MERGED):
         spark.catalog.refreshTable(name)
-    done = _merged_upto(spark, table, generation)
+    done = merged_upto(spark, table, generation)
     own, batch = F.col("generation") == generation, F.col("batch_id")
     later = spark.table(table).where(own & (batch > done))
     if done < 0:
