@@ -2,7 +2,7 @@
 
 Finding the profile link needs the element tree of the page (a link three divs below
 each member div), which regular expressions cannot follow reliably, so each page is
-parsed with the standard library's ``html.parser`` inside ``mapInPandas``. One page
+parsed inside ``mapInPandas``. One page
 gives many rows; pages are independent, so the work spreads over all tasks.
 """
 
@@ -10,16 +10,21 @@ from __future__ import annotations
 
 import re
 import sys
+from bisect import bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Python workers receive this module's code with the task, so executors need no install.
+from kestrel.operators import page_parser
+from kestrel.operators.page_parser import PageParser
+
+# Python workers receive this code with the task, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(page_parser)
 
 MEMBER_SCHEMA = "page_id BIGINT, position BIGINT, profile_url STRING"
 # Elements that never have children or an end tag.
@@ -28,74 +33,66 @@ VOID_TAGS = {
 }
 
 
-class _Node:
-    __slots__ = ("tag", "attrs", "children")
-
-    def __init__(self, tag: str, attrs: dict[str, str | None]):
-        self.tag, self.attrs, self.children = tag, attrs, []
-
-    def find(self, tag: str) -> _Node | None:
-        """First descendant element named ``tag`` in document order."""
-        stack = list(reversed(self.children))
-        while stack:
-            node = stack.pop()
-            if node.tag == tag:
-                return node
-            stack.extend(reversed(node.children))
-        return None
-
-    def walk(self) -> Iterator[_Node]:
-        stack = [self]
-        while stack:
-            node = stack.pop()
-            yield node
-            stack.extend(reversed(node.children))
-
-
-class _TreeBuilder(HTMLParser):
-    """A forgiving element tree: unclosed tags end with their parent."""
+class _Elements(PageParser):
+    """The elements of a page in document order; unclosed ones end with their parent."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = _Node("#root", {})
-        self.stack = [self.root]
+        self.attrs: list[dict[str, str | None]] = []
+        self.ends: list[int | None] = []  # the first element behind each one's descendants; null while it is open
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.stack: list[tuple[str, int]] = []
+        self.open = Counter()
 
     def handle_starttag(self, tag, attrs):
-        node = _Node(tag, dict(attrs))
-        self.stack[-1].children.append(node)
-        if tag not in VOID_TAGS:
-            self.stack.append(node)
+        place = len(self.attrs)
+        self.attrs.append(dict(attrs))
+        self.places[tag].append(place)
+        if tag in VOID_TAGS:
+            self.ends.append(place + 1)
+        else:
+            self.ends.append(None)
+            self.stack.append((tag, place))
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
-        self.stack[-1].children.append(_Node(tag, dict(attrs)))
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID_TAGS:
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        for depth in range(len(self.stack) - 1, 0, -1):
-            if self.stack[depth].tag == tag:
-                del self.stack[depth:]
-                return
+        ended = None if self.open[tag] else tag
+        while ended != tag:
+            ended, place = self.stack.pop()
+            self.open[ended] -= 1
+            self.ends[place] = len(self.attrs)
+
+    def first_within(self, tag: str, place: int | None) -> int | None:
+        """The first descendant named ``tag`` of the element at ``place``."""
+        if place is None:
+            return None
+        found = self.places[tag]
+        at = bisect_right(found, place)
+        end = self.ends[place]
+        return found[at] if at < len(found) and (end is None or found[at] < end) else None
 
 
 def online_profile_links(html: str, host: str) -> list[str | None]:
     """Profile links of online or in-game members, in document order."""
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    page = _Elements()
+    page.read(html)
     onclick = re.compile(r"top\.location\.href='" + re.escape(host) + r"/id/[A-Za-z0-9_]+'")
     links = []
-    for node in builder.root.walk():
-        if node.tag != "div":
-            continue
-        tokens = (node.attrs.get("class") or "").split()
-        if not any("online" in t or "in-game" in t for t in tokens):
+    for place in page.places["div"]:
+        attrs = page.attrs[place]
+        if not any("online" in t or "in-game" in t for t in (attrs.get("class") or "").split()):
             continue
-        if not onclick.search(node.attrs.get("onclick") or ""):
+        if not onclick.search(attrs.get("onclick") or ""):
             continue
-        first = node.find("div")
-        second = first.find("div") if first else None
-        third = second.find("div") if second else None
-        anchor = third.find("a") if third else None
-        links.append(anchor.attrs.get("href") if anchor else None)
+        inner = place
+        for tag in ("div", "div", "div", "a"):
+            inner = page.first_within(tag, inner)
+        links.append(None if inner is None else page.attrs[inner].get("href"))
     return links
 
 
