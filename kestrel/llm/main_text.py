@@ -183,8 +183,10 @@ def fit_trees(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> Trees |
                 for elements in _examples(html, int(page_id)):
                     yield pd.DataFrame({"features": list(features(elements)), "label": _holds_main(elements).astype(float)})
 
-    chosen = (pages.where("page_id is not null and html rlike '(?i)<(article|main)[ >]'").select("page_id", "html")
-              .orderBy(F.xxhash64("page_id"), F.xxhash64("html")).limit(training_pages))
+    # Only hashes are sorted; the few pages chosen by them are read afterwards.
+    marked = pages.where("page_id is not null and html rlike '(?i)<(article|main)[ >]'").select("page_id", "html", F.xxhash64("page_id").alias("a"), F.xxhash64("html").alias("b"))
+    picked = marked.select("a", "b").distinct().orderBy("a", "b").limit(training_pages)
+    chosen = marked.join(F.broadcast(picked), ["a", "b"]).dropDuplicates(["a", "b"]).select("page_id", "html")
     examples = chosen.repartition(8).mapInPandas(rows, "features array<double>, label double").select(array_to_vector("features").alias("features"), "label").checkpoint()
     if examples.select("label").distinct().count() < 2:
         return None
@@ -194,8 +196,9 @@ def fit_trees(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> Trees |
 def main_text(pages: DataFrame, trees: Trees | None) -> DataFrame:
     """``(row, text)``: the kept blocks of every page, one a line.
 
-    White space within a block is one space. A null page is empty. Without trees all
-    blocks are kept.
+    White space within a block is one space. A null page is empty, and broken markup never
+    fails the job. Without trees all blocks are kept. Pages of any length are read whole;
+    repeated rows give repeated rows.
     """
     def compute(batch: pa.RecordBatch) -> list[list[str]]:
         trees_of = [parse(t.decode()) for t in texts(batch, "html")]

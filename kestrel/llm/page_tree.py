@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
 
 import numpy as np
 
+from kestrel.operators.page_parser import PageParser
+
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 UNSEEN = frozenset("script style title template noscript svg iframe object select textarea button audio video canvas map".split())
@@ -30,6 +32,9 @@ PURPOSES = {
 }
 PURPOSE_OF = {w: i for i, words in enumerate(PURPOSES.values()) for w in words.split()}
 FEATURES = 2 * len(PURPOSES) + 19
+# What an article may hold besides its text.
+ASIDES = {list(PURPOSES).index(name) for name in ("menu", "notice", "advert", "form", "comment", "share")}
+DEEPEST = 512  # open elements; as in browsers, deeper ones count as text of the last
 
 
 @dataclass
@@ -45,7 +50,7 @@ class Element:
     main: bool = False
 
 
-class _Builder(HTMLParser):
+class _Builder(PageParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.elements = [Element("#page", -1, 0)]
@@ -54,6 +59,7 @@ class _Builder(HTMLParser):
         self.linked = 0
         self.unseen: list[tuple[str, int]] = []  # open unseen elements, and how many blocks were open around each
         self.in_link = False
+        self.deeper: Counter[str] = Counter()  # open blocks beyond the deepest
 
     def flush(self) -> None:
         text = " ".join("".join(self.run).split())
@@ -69,7 +75,7 @@ class _Builder(HTMLParser):
         self.in_link = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in UNSEEN:
+        if tag in UNSEEN and len(self.unseen) < DEEPEST:
             self.unseen.append((tag, len(self.open)))
         elif tag == "body":
             self.unseen = []
@@ -79,6 +85,10 @@ class _Builder(HTMLParser):
             self.run.append(" ")
         if tag not in BLOCKS:
             return
+        if len(self.open) > DEEPEST:
+            self.deeper[tag] += 1
+            self.run.append(" ")
+            return
         self.flush()
         ends, within = CLOSED_BY.get(tag, (set(), set()))
         outermost = self.unseen[-1][1] if self.unseen else 1  # a start tag in an unseen element ends nothing around it
@@ -91,8 +101,9 @@ class _Builder(HTMLParser):
                 break
         words = ["" if tag == "body" else tag, *(w for k, v in attrs if k in ("class", "id", "role", "aria-label") and v for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", v).lower()))]
         above = self.elements[self.open[-1]]
-        self.elements.append(Element(tag, self.open[-1], above.depth + 1, {PURPOSE_OF[w] for w in words if w in PURPOSE_OF},
-                                     main=above.main or tag in ("article", "main") or ("data-main", None) in attrs))
+        purposes = {PURPOSE_OF[w] for w in words if w in PURPOSE_OF}
+        main = above.main or tag in ("article", "main") or ("data-main", None) in attrs
+        self.elements.append(Element(tag, self.open[-1], above.depth + 1, purposes, main=main and not purposes & ASIDES))
         if tag != "hr":
             self.open.append(len(self.elements) - 1)
 
@@ -104,6 +115,9 @@ class _Builder(HTMLParser):
                     break
         elif tag == "a":
             self.in_link = False
+        elif self.deeper[tag]:
+            self.deeper[tag] -= 1
+            self.run.append(" ")
         elif tag in BLOCKS:
             for place in range(len(self.open) - 1, 0, -1):
                 if self.elements[self.open[place]].tag == tag:
@@ -119,8 +133,7 @@ class _Builder(HTMLParser):
 def parse(html: str) -> list[Element]:
     """The elements in page order, parents first. Broken markup gives some tree, never an error."""
     builder = _Builder()
-    builder.feed(html)
-    builder.close()
+    builder.read(html)
     builder.flush()
     for e in builder.elements:
         if e.tag == "#text":

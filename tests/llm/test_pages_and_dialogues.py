@@ -88,3 +88,35 @@ def test_every_speaker_gets_the_dialogue(table):
     parts = perspectives.perspectives(long).collect()
     assert len(parts) == 6 and sum(r.n_turns for r in parts) == 1200
     assert perspectives.perspectives(turns.limit(0)).count() == 0
+
+
+def test_asides_within_an_article_are_not_main_text():
+    html = ("<article><h1>Title</h1><p>Text.</p><nav><p>Menu</p></nav><div class=ad><p>Buy</p></div>"
+            "<section id='commentList'><div class='comment content'><p>First!</p></div></section><p>More text.</p></article>")
+    assert {e.text: e.main for e in page_tree.parse(html) if e.text} == {
+        "Title": True, "Text.": True, "Menu": False, "Buy": False, "First!": False, "More text.": True}
+
+
+def test_comments_within_an_article_are_learned_and_cut(table):
+    rng = random.Random(9)
+
+    def text(n):
+        return " ".join(rng.choice("storm coast house river bridge market".split()) for _ in range(n)) + "."
+
+    def page(i):
+        body = "\n".join(f"article {i} " + text(rng.randint(5, 50)) for _ in range(5))
+        blocks = "".join(f"<p>{b}</p>" for b in body.split("\n"))
+        remarks = "".join(f"<div class='comment'><p>remark {text(rng.randint(5, 50))}</p></div>" for _ in range(4))
+        return f"<body><nav><a href=/>{text(2)}</a></nav><article>{blocks}<section class='comments'>{remarks}</section></article></body>", body
+
+    made = [page(i) for i in range(60)]
+    pages = table([(i, None, html, None, None) for i, (html, _) in enumerate(made)], PAGES)
+    trees = main_text.fit_trees(pages.where("page_id < 40"))
+    got = {r.row.page_id: r.text for r in main_text.main_text(pages, trees).collect()}
+    assert sum(got[i] == body for i, (_, body) in enumerate(made[40:], 40)) >= 18
+
+
+def test_broken_pages_end_no_job(table):
+    broken = ["<p>a<![foo]>b", "<p>text<a href='x", "<a <b " * 170_000, "<div>" * 100_000 + "</p>" * 20_000, "&#" + "9" * 5000 + ";", "<!-- " * 200_000, "<", ""]
+    got = main_text.main_text(table([(i, None, h, None, None) for i, h in enumerate(broken)], PAGES), None).collect()
+    assert [r.text for r in sorted(got, key=lambda r: r.row.page_id)] == ["ab", "text", "", "", "\ufffd", "", "<", ""]
