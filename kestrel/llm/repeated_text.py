@@ -21,6 +21,7 @@ are compared as a whole first, and single suffixes only where a run is repeated
 
 from __future__ import annotations
 
+import re
 from functools import cache
 
 import numpy as np
@@ -28,12 +29,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.arrays import mixed, sliding_min
 from kestrel.llm.rows import add_columns, texts
+from kestrel.llm.sieve import sifted
 from kestrel.session import ensure_checkpoint_dir
 from kestrel.sources.tables import table_path
 
 WIDTH = 400
 GRAM = 128
+SPACES = (b" ", b"\n", b"\t", b"\r", b"\v", b"\f")
+SPACE = re.compile(rb"\s")
+PASSAGE_WORDS = 51
+PASSAGE_BYTES = 240
 RUN = 16
 SEGMENT = 1 << 20
 PLACE_BITS = np.uint64(21)  # holds a place within a segment
@@ -50,13 +57,7 @@ def _powers(base: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         steps[0] = 1
         return np.multiply.accumulate(steps)
 
-    return powers(base), powers(pow(base, -1, 1 << 64)), _mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(base))
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
+    return powers(base), powers(pow(base, -1, 1 << 64)), mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(base))
 
 
 class RollingHash:
@@ -68,22 +69,11 @@ class RollingHash:
         np.cumsum(values[data] * power[:len(data)], out=self.sums[1:])
 
     def of(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        return _mixed((self.sums[stop] - self.sums[start]) * self.inverse[start])
+        return mixed((self.sums[stop] - self.sums[start]) * self.inverse[start])
 
     def every(self, width: int) -> np.ndarray:
         n = len(self.sums) - width
-        return _mixed((self.sums[width:] - self.sums[:n]) * self.inverse[:n])
-
-
-def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
-    """The smallest of every ``width`` neighbours, from running minima of blocks of that size."""
-    n = len(x) - width + 1
-    blocks = np.full(-(-len(x) // width) * width, np.iinfo(x.dtype).max, x.dtype)
-    blocks[:len(x)] = x
-    blocks = blocks.reshape(-1, width)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    back = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(back[:n], ahead[width - 1:width - 1 + n])
+        return mixed((self.sums[width:] - self.sums[:n]) * self.inverse[:n])
 
 
 def merged(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +97,7 @@ def parse(text: bytes, width: int, gram: int) -> dict[str, np.ndarray]:
         roll = RollingHash(part)
         hashes = roll.every(gram)
         ranked = (hashes >> PLACE_BITS << PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64)
-        triggers = (_sliding_min(ranked, width - gram + 1) & np.uint64((1 << int(PLACE_BITS)) - 1)).astype(np.int64)
+        triggers = (sliding_min(ranked, width - gram + 1) & np.uint64((1 << int(PLACE_BITS)) - 1)).astype(np.int64)
         starts = np.flatnonzero(np.concatenate(([True], triggers[1:] != triggers[:-1])))
         stops = np.concatenate((starts[1:], [len(triggers)])) + width - 1
         phrases = (roll.of(starts, stops) + (stops - starts).astype(np.uint64)).view(np.int64)
@@ -167,7 +157,8 @@ def _counted(strings: DataFrame) -> DataFrame:
     """
     cores = (strings.groupBy("core").agg(F.sum("times").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
              .where("n > 1").select("core", (F.col("low") != F.col("high")).alias("mixed")))
-    again = strings.join(cores, "core").checkpoint()
+    cores = cores.checkpoint()
+    again = sifted(strings, "core", cores).where("likely").drop("likely").join(cores, "core").checkpoint()
     return again.join(again.groupBy("core", "whole").agg(F.sum("times").alias("total")), ["core", "whole"])
 
 
@@ -194,7 +185,9 @@ def repeated_stretches(texts_by_id: DataFrame, width: int = WIDTH, gram: int = G
     wanted = chosen.groupBy("p.text_id").agg(F.collect_list("p").alias("parts"))
     body = F.transform("parts", lambda p: F.struct(p["start"].alias("start"), p["place"].alias("place"), p["total"].alias("times"),
                                                    F.substring(F.col("text").cast("binary"), (p["start"] + 1).cast("int"), p["length"].cast("int")).alias("body")))
-    dictionary = (long_enough.join(wanted, "text_id").select("text_id", F.inline(body))
+    wanted = wanted.checkpoint()
+    holders = sifted(long_enough, "text_id", wanted).where("likely")
+    dictionary = (holders.join(wanted, "text_id").select("text_id", F.inline(body))
                   .groupBy("text_id", "start").agg(F.first(F.struct("place", "times", "body")).alias("p")).select("text_id", "start", "p.*").checkpoint())
 
     def suffixes(phrases: DataFrame, run: int) -> DataFrame:
@@ -217,42 +210,74 @@ def repeated_stretches(texts_by_id: DataFrame, width: int = WIDTH, gram: int = G
             .groupBy("text_id").agg(F.collect_list(F.struct("from", "to")).alias("stretches")))
 
 
-def _kept(batch: pa.RecordBatch, whole_characters: bool) -> list[list]:
+def _joined(pieces: list[bytes]) -> bytes:
+    """The pieces with a line break wherever words would run into each other."""
+    out = pieces[:1]
+    for before, piece in zip(pieces, pieces[1:]):
+        out += [piece] if before[-1:].isspace() or piece[:1].isspace() else [b"\n", piece]
+    return b"".join(out)
+
+
+def _to_words(text: bytes, start: int, stop: int) -> tuple[int, int]:
+    """A stretch without the parts of words at its ends; if it has no white space, without parts of characters."""
+    first = SPACE.search(text, start, stop)
+    if first is None:
+        while start < stop and text[start] & 0xC0 == 0x80:
+            start += 1
+        while start < stop < len(text) and text[stop] & 0xC0 == 0x80:
+            stop -= 1
+        return start, stop
+    if start and not text[start - 1:start].isspace():
+        start = first.start()
+    if stop < len(text) and not text[stop:stop + 1].isspace():
+        stop = 1 + max(text.rfind(space, start, stop) for space in SPACES)
+    return start, stop
+
+
+def _kept(batch: pa.RecordBatch, whole_words: bool, min_words: int) -> list[list]:
     out: list[list] = [[], [], [], []]
     for text, found in zip(texts(batch, "text"), batch["stretches"].to_pylist()):
         starts, stops = merged(np.array([s["from"] for s in found or []], np.int64), np.array([s["to"] for s in found or []], np.int64))
-        edges = [0, *np.column_stack((starts, stops)).ravel().tolist(), len(text)]
-        if whole_characters:
-            for i in range(1, len(edges) - 1):
-                while edges[i] < len(text) and text[edges[i]] & 0xC0 == 0x80:
-                    edges[i] += -1 if i % 2 else 1
-        kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-        for column, value in zip(out, (len(text), len(text) - len(kept), len(starts), kept)):
+        if whole_words:
+            cuts = [_to_words(text, a, b) for a, b in zip(starts.tolist(), stops.tolist())]
+            cuts = [(a, b) for a, b in cuts if b > a and (not min_words or len(text[a:b].split()) >= min_words)]
+        else:
+            cuts = list(zip(starts.tolist(), stops.tolist()))
+        edges = [0, *(edge for cut in cuts for edge in cut), len(text)]
+        pieces = [text[a:b] for a, b in zip(edges[::2], edges[1::2]) if b > a]
+        kept = _joined(pieces) if whole_words else b"".join(pieces)
+        for column, value in zip(out, (len(text), len(text) - sum(map(len, pieces)), len(cuts), kept)):
             column.append(value)
     return out
 
 
-def without_repeats(docs: DataFrame, width: int = WIDTH, whole_characters: bool = False) -> DataFrame:
+def without_repeats(docs: DataFrame, width: int = WIDTH, whole_words: bool = False, min_words: int = 0) -> DataFrame:
     """``(row, text_id, n_bytes, n_removed, n_spans, kept)`` for every document.
 
     ``row`` holds the other columns, ``kept`` the bytes that stay, joined; ``n_spans``
-    counts the stretches cut out. With ``whole_characters`` a character of which a part is
-    repeated goes whole. A null text is empty and has a null ``text_id``. Texts shorter
-    than ``width`` bytes stay as they are; a longer text that stands in several rows is
-    removed from each.
+    counts the stretches cut out. With ``whole_words`` words of which only a part is repeated
+    stay, as do stretches of fewer than ``min_words`` words, and a line break parts words that
+    a cut would join. A null text is empty and has a null ``text_id``. Texts shorter than
+    ``width`` bytes stay as they are; a longer text that stands in several rows is removed
+    from each.
     """
     keyed = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns if c != "text")).alias("row"), F.unhex(F.md5("text")).alias("text_id"), "text")
-    found = repeated_stretches(keyed.select("text_id", "text"), width)
-    return add_columns(keyed.join(found, "text_id", "left").select("row", "text_id", "text", "stretches"), "text",
-                       "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary", lambda batch: _kept(batch, whole_characters)).drop("stretches")
+    found = repeated_stretches(keyed.select("text_id", "text"), width, width * GRAM // WIDTH).checkpoint()
+    parts = sifted(keyed, "text_id", found)
+    whole = parts.where("not likely").select("row", "text_id", "text", F.lit(None).cast(found.schema["stretches"].dataType).alias("stretches"))
+    joined = parts.where("likely").join(found, "text_id", "left").select("row", "text_id", "text", "stretches")
+    return add_columns(whole.unionByName(joined), "text",
+                       "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary", lambda batch: _kept(batch, whole_words, min_words)).drop("stretches")
 
 
-def cut_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
-    """``docs`` with repeated passages cut from ``text`` and ``n_chars``, if there, counted anew.
+def cut_repeats(docs: DataFrame, min_words: int = PASSAGE_WORDS, width: int = PASSAGE_BYTES) -> DataFrame:
+    """``docs`` without passages of ``min_words`` words or more that stand elsewhere as well.
 
-    Documents of which nothing is left are dropped; those that were empty before stay.
+    Passages are found by their bytes, so ``width`` must not exceed the shortest of them.
+    ``n_chars``, if there, is counted anew. Documents of which nothing is left are dropped;
+    those that were empty before stay.
     """
-    cut = without_repeats(docs, width, whole_characters=True).where("n_removed < n_bytes or n_bytes = 0")
+    cut = without_repeats(docs, width, True, min_words).where("n_removed < n_bytes or n_bytes = 0")
     text = F.when(F.col("text_id").isNotNull(), F.col("kept").cast("string"))
     changed = {"text": text, "n_chars": F.when(F.col("n_removed") > 0, F.length(text).cast("bigint")).otherwise(F.col("row.n_chars")) if "n_chars" in docs.columns else None}
     return cut.select(*((changed[c] if c in changed else F.col(f"row.`{c}`")).alias(c) for c in docs.columns))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.repeated_text import _mixed, _sliding_min
+from kestrel.llm.arrays import mixed, sliding_min
 from kestrel.llm.rows import add_columns, slices, texts
 from kestrel.sources.tables import table_path
 
@@ -100,7 +100,7 @@ def digests(batch: list[bytes], rank: np.ndarray) -> list[np.ndarray]:
         places = _features(starts, counts)
         order = np.full(len(data), np.iinfo(np.uint64).max, np.uint64)
         order[places] = rank[equal_pairs(data)[places]] << np.uint64(32) | places.astype(np.uint64)
-        best = _sliding_min(order, WINDOW)
+        best = sliding_min(order, WINDOW)
         first = np.flatnonzero(np.concatenate(([True], best[1:] != best[:-1])))
         wins = np.diff(np.append(first, len(best)))
         best = best[first]
@@ -108,7 +108,7 @@ def digests(batch: list[bytes], rank: np.ndarray) -> list[np.ndarray]:
         eight = np.ndarray(len(data) - 7, np.uint64, data, strides=(1,))
         code = np.zeros(len(chosen), np.uint64)
         for part in range(0, WINDOW, 8):
-            code = _mixed(code * np.uint64(0x9E3779B97F4A7C15) + eight[chosen + part] + np.uint64(1))
+            code = mixed(code * np.uint64(0x9E3779B97F4A7C15) + eight[chosen + part] + np.uint64(1))
         ends = chosen.searchsorted(starts + counts)
         begin = chosen.searchsorted(starts)
         for a, b in zip(begin.tolist(), ends.tolist()):

@@ -57,12 +57,31 @@ def test_repeated_text_equals_brute_force(docs, none):
         want.append((r.doc_id, len(t), len(t) - len(kept), int((gone[1:] < gone[:-1]).sum()), hashlib.sha256(kept).hexdigest()))
     got = [(r.row.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in repeated_text.without_repeats(docs).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
-    cut = repeated_text.cut_repeats(docs)
+    cut = repeated_text.cut_repeats(docs, 0, width)
     assert cut.columns == docs.columns
     assert all(r.text is None or r.n_chars == len(r.text) for r in cut.collect() if r.n_chars is not None)
     assert repeated_text.cut_repeats(none).count() == 0
 
 
+def test_shared_passages_of_over_fifty_words_are_cut(table):
+    rng = random.Random(14)
+    words = [f"w{i}" for i in range(1000, 9999)]
+
+    def own(n):
+        return " ".join(rng.choice(words) for _ in range(n))
+
+    long, short = own(51), own(45)
+    assert 240 <= len(long) < repeated_text.WIDTH
+    rows = [(i, f"{own(30)} {long if i % 4 == 0 else short if i % 4 == 1 else own(9)} {own(30)}", 0) for i in range(24)]
+    got = {r.doc_id: r for r in repeated_text.cut_repeats(table(rows, "doc_id bigint, text string, n_chars bigint")).collect()}
+    for i, text, _ in rows:
+        if i % 4 == 0:
+            before, after = text.split(long)
+            assert got[i].text.split() == before.split() + after.split() and got[i].n_chars == len(got[i].text)
+        else:
+            assert got[i].text == text
+
+
 def test_near_copies_equal_brute_force(docs, none):
     got = near_copies.near_copy_groups(docs).collect()
     codes = sorted({r.simhash for r in got})
