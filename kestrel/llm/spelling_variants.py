@@ -87,9 +87,11 @@ def near_words(words: DataFrame) -> DataFrame:
     size = F.length("word")
     indexed = grams.select("word", "last", F.explode("rare").alias("at")).select(F.col("word").alias("near"), F.col("last").alias("near_last"), gram, "at", size.alias("size"))
     shifts = F.explode(F.array(*(F.struct(F.lit(a).alias("at"), F.lit(b).alias("size")) for a, b in SHIFTS))).alias("by")
-    asked = (grams.select("word", "last", F.explode("pivot").alias("at")).select("word", "last", gram, "at", shifts)
-             .select("word", "last", "gram", (F.col("at") + F.col("by.at")).alias("at"), (size + F.col("by.size")).alias("size")))
-    pairs = (asked.join(indexed, ["gram", "at", "size"]).where("last <= near_last and word <> near")
+    asked = (grams.select("word", "last", F.explode("pivot").alias("at")).select("word", "last", gram, F.col("at").alias("own_at"), shifts)
+             .select("word", "last", "gram", "own_at", (F.col("own_at") + F.col("by.at")).alias("at"), (size + F.col("by.size")).alias("size")))
+    # The edit lies on one side of the pivot, so all on its other side is equal; that is cheaper to tell than the distance.
+    one_side = F.expr(f"left(word, own_at + {GRAM}) = left(near, at + {GRAM}) or substring(word, own_at + 1) = substring(near, at + 1)")
+    pairs = (asked.join(indexed, ["gram", "at", "size"]).where("last <= near_last and word <> near").where(one_side)
              .where(F.levenshtein("word", "near", 1) == 1).select("word", "near"))
     return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near"))).distinct()
 
