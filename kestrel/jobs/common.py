@@ -12,6 +12,8 @@ SERVING_DB = "kestrel_serving"
 SERVING_GLOBAL = f"{SERVING_DB}.most_played_games"
 SERVING_FRIENDS = f"{SERVING_DB}.friends_most_played"
 SERVING_PERSONAL = f"{SERVING_DB}.personal_recommendations"
+SERVING_HYBRID = f"{SERVING_DB}.recommendations"
+SERVING_HOLDOUT = f"{SERVING_DB}.recommendation_hit_shares"
 
 GAMES_DB = "kestrel_games"
 GAME_TABLE = f"{GAMES_DB}.game_detail"

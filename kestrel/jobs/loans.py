@@ -7,12 +7,12 @@ registry per input folder), so the scoring streams load what the fit saved.
 
 from __future__ import annotations
 
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.jobs.common import DECISIONS_DB, decisions_database, table_location
+from kestrel.plans import drift
 from kestrel.plans import loan_model as LM
 from kestrel.plans import loans as LN
 from kestrel.session import run_path, work_path
@@ -129,6 +129,11 @@ def loan_history_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def loan_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """For each feature a loan sets, how far live requests are from the loans the model was trained on."""
+    return drift.loan_feature_drift(read_table(spark, folder, "loan_history"), model_request(spark, folder))
+
+
 def topic_publish(spark: SparkSession, folder: str, topic: str = "loan-applications",
                   fmt: str = "json", options: dict[str, str] | None = None) -> DataFrame:
     """Publish every message as a keyed single-line payload to ``topic``.

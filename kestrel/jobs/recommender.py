@@ -15,6 +15,8 @@ from kestrel.jobs.common import (
     GAME_TABLE,
     SERVING_FRIENDS,
     SERVING_GLOBAL,
+    SERVING_HOLDOUT,
+    SERVING_HYBRID,
     SERVING_PERSONAL,
     games_database,
     publish,
@@ -25,7 +27,7 @@ from kestrel.plans import catalog as catalog_plans
 from kestrel.plans import factorization as fac
 from kestrel.plans import library as lib
 from kestrel.plans import popularity as pop
-from kestrel.plans import similar
+from kestrel.plans import content, holdout, hybrid, similar
 from kestrel.session import run_path, work_path
 from kestrel.sources.models import latest_model_path, record_model
 from kestrel.sources.storage import json_sink
@@ -35,6 +37,8 @@ from kestrel.sources.tables import input_version, read_table, read_tables
 GLOBAL_INPUTS = ("owned_games", "game_catalog")
 FRIENDS_INPUTS = ("friend_lists", "owned_games", "game_catalog")
 PERSONAL_INPUTS = ("recent_games", "user_index", "game_catalog")
+HYBRID_INPUTS = ("owned_games", "recent_games", "friend_lists", "game_catalog", "user_index")
+HOLDOUT_INPUTS = ("recent_games", "user_index")
 
 RANKED_SCHEMA = "user_idx BIGINT, game_id BIGINT, rank BIGINT"
 GLOBAL_SCHEMA = "rank BIGINT, steam_appid BIGINT, name STRING, header_image STRING, play_time BIGINT"
@@ -251,6 +255,37 @@ def personal_recommendations(spark: SparkSession, folder: str, n: int = 10) -> D
     return publish(spark, folder, published, SERVING_PERSONAL, PERSONAL_INPUTS)
 
 
+def hybrid_recommendations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Ten new games for every crawled account: personal choices, then friends', then everybody's; published."""
+    *tables, _ = read_tables(spark, folder, *HYBRID_INPUTS)
+    fitted = factor_model(spark, folder)
+    path = f"{run_path(spark, 'hybrid_recommendations')}/lists"
+    hybrid.hybrid_recommendations(*tables, fitted.index, fitted.model, k).write.parquet(path)
+    return publish(spark, folder, spark.read.parquet(path), SERVING_HYBRID, HYBRID_INPUTS)
+
+
+def recommendation_holdout(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Where the factor model and plain popularity rank a game hidden from them, for each user.
+
+    The share of users whose game is found goes to a table of its own, for each ranking.
+    """
+    triples = training_triples(spark, folder)
+    path = run_path(spark, "recommendation_holdout")
+    parts = dict(zip(("hidden", "remaining"), holdout.hide_least_played(triples)))
+    for name, part in parts.items():
+        part.write.parquet(f"{path}/{name}")
+    hidden, remaining = (spark.read.parquet(f"{path}/{name}") for name in parts)
+    holdout.holdout_ranks(hidden, remaining, fac.als_fit, k).write.parquet(f"{path}/ranks")
+    ranks = spark.read.parquet(f"{path}/ranks")
+    publish(spark, folder, holdout.hit_shares(ranks), SERVING_HOLDOUT, HOLDOUT_INPUTS)
+    return ranks
+
+
+def content_recommendations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Unowned games whose genres fit an account's playtime, played by others or not."""
+    return content.content_recommendations(*read_tables(spark, folder, "owned_games", "game_catalog"), k)
+
+
 def serve_user(spark: SparkSession, folder: str, users: list[str] | None = None) -> DataFrame:
     """Published personal lists of the given accounts, ordered by account and rank.
 

@@ -42,20 +42,14 @@ def friend_edges(friends: DataFrame) -> DataFrame:
     )
 
 
-def friend_popularity_all(
-    friends: DataFrame,
-    owned: DataFrame,
-    catalog: DataFrame,
-    k: int = 10,
-    users: DataFrame | None = None,
-) -> DataFrame:
-    """Per account, the ``k`` games its friends played most, with catalog name and image.
+def friend_play_times(friends: DataFrame, owned: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """``(user_id, appid, play_time)``: how long an account's friends played each game, added up.
 
     Every pair of a friend entry and a library line of that friend counts, so repeated
     lines and entries multiply. Both sides are pre-aggregated before the join —
     edges to ``(user, friend, times listed)`` and libraries to ``(friend, game, playtime)``
     — so the join fans out over distinct pairs only. ``users`` (a one-column frame of
-    account ids) restricts the job to those accounts with a semi-join.
+    account ids) restricts the result to those accounts with a semi-join.
     """
     edges = friend_edges(friends)
     if users is not None:
@@ -68,7 +62,22 @@ def friend_popularity_all(
     pairs = edges.join(libraries, "friend_id").select(
         F.col("steamid").alias("user_id"), "appid", "friend_play", "listed"
     )
-    totals = item_totals(pairs, "appid", "friend_play", by=("user_id",), weight=F.col("listed"))
+    return item_totals(pairs, "appid", "friend_play", by=("user_id",), weight=F.col("listed"))
+
+
+def friend_popularity_all(
+    friends: DataFrame,
+    owned: DataFrame,
+    catalog: DataFrame,
+    k: int = 10,
+    users: DataFrame | None = None,
+) -> DataFrame:
+    """Per account, the ``k`` games its friends played most, with catalog name and image.
+
+    Play times are added up by :func:`friend_play_times`; ``users`` restricts the job to
+    some accounts.
+    """
+    totals = friend_play_times(friends, owned, users)
     ranked = rank_per_user(totals, "user_id", "play_time", "appid", k)
     return attach_catalog(ranked, catalog, prefilter=False).select("user_id", *RANKED_COLUMNS)
 
