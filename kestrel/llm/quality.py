@@ -2,9 +2,9 @@
 
 One classifier sees only a text's content, the other only what is known about the page:
 its source, language and length. Both start from the labelled documents. In every round
-each hands the documents that it is surest about, with its own verdict, to the other one
-as further training rows, as far as its verdicts are reliable on labelled documents that
-it was not fitted on. At the end both are calibrated on held-out labels, and their
+each judges all other documents and hands those that it is surest about, with its own
+verdict, to the other one as further training rows, as far as its verdicts are reliable on
+labelled documents that it was not fitted on. At the end both are calibrated on held-out labels, and their
 calibrated log-odds are combined by weights fitted there too.
 """
 
@@ -24,10 +24,12 @@ from kestrel.llm.rows import add_columns, texts
 from kestrel.session import ensure_checkpoint_dir
 from kestrel.sources.tables import table_path
 
-SAMPLE_ROWS = 20_000  # labelled rows, and as many unlabelled ones, that the classifiers are fitted on, at most
+SAMPLE_ROWS = 20_000  # labelled rows that the classifiers are fitted on, about, and as many handed-on ones
 ROUNDS = 4
-HANDED_ON = 0.1  # share of the unlabelled sample that each classifier may label in a round
+HANDED_ON = 0.1  # share of all unlabelled documents that each classifier may label in a round
+SEED = 7
 RELIABLE = 0.95  # of a classifier's confident verdicts that must be right on held-out labels
+VIEWS = ("content", "page")  # columns that hold what either classifier sees
 SOURCES = 32  # bins of the hashed source name
 RIDGE = 1.0
 
@@ -95,30 +97,51 @@ class View:
     def log_odds(self, x: np.ndarray) -> np.ndarray:
         return (x - self.mean) / self.scale @ self.weights[:-1] + self.weights[-1]
 
+    def flat(self) -> tuple[np.ndarray, float]:
+        """One weight for each feature as it is, and an intercept."""
+        each = self.weights[:-1] / self.scale
+        return each, float(self.weights[-1] - each @ self.mean)
+
 
 def _fit_view(x: np.ndarray, y: np.ndarray) -> View:
     mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-3
     return View(mean, scale, fit_logistic((x - mean) / scale, y))
 
 
-def _confident(view: View, held: np.ndarray, truth: np.ndarray, pool: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of the pool that the view is surest about, and its verdicts on them.
+def _weighted(values: str, weights: list[float]) -> Column:
+    return reduce(add, (F.element_at(values, i + 1) * w for i, w in enumerate(weights)))
+
+
+def _handed_on(views: tuple[View, View], held: tuple[np.ndarray, np.ndarray], truth: np.ndarray, pool: DataFrame, most: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each classifier, the training rows that the other one hands it.
 
-    For either verdict the surest rows are taken in proportion to how common it is, unless
-    equally sure verdicts on the held-out rows were wrong too often.
+    For either verdict, those of all documents in ``pool`` that a classifier is surest about
+    count, in proportion to how common the verdict is, unless equally sure verdicts on the
+    held-out rows were wrong too often. About ``most`` of them are drawn to be fitted on.
     """
-    score, known, rows, verdicts = view.log_odds(pool), view.log_odds(held), [], []
-    for verdict in (0, 1):
-        side = 1 if verdict else -1
-        take = int(HANDED_ON * len(pool) * (truth == verdict).mean())
-        surest = np.argsort(-side * score, kind="stable")[:take]
-        if not take:
+    shares = [HANDED_ON * float((truth == verdict).mean()) for verdict in (0, 1)]
+    odds = [_weighted(name, each.tolist()) + start for name, (each, start) in zip(VIEWS, (v.flat() for v in views))]
+    limits = pool.agg(F.count("*").alias("n"), *(F.percentile_approx(o, [shares[0], 1 - shares[1]]).alias(v) for v, o in zip(VIEWS, odds))).first()
+    handed = []
+    for i, taught in enumerate(VIEWS):
+        judge = 1 - i
+        known, verdict, share = views[judge].log_odds(held[judge]), F.lit(None).cast("double"), 0.0
+        for sure, limit in enumerate(limits[VIEWS[judge]] or []):
+            alike = known >= limit if sure else known <= limit
+            if shares[sure] and alike.sum() >= 5 and (truth[alike] == sure).mean() >= RELIABLE:
+                verdict = F.when(odds[judge] >= limit if sure else odds[judge] <= limit, float(sure)).otherwise(verdict)
+                share += shares[sure]
+        if not share:
+            handed.append((np.zeros((0, held[i].shape[1])), np.zeros(0)))
             continue
-        alike = side * known >= side * score[surest[-1]]
-        if alike.sum() >= 5 and (truth[alike] == verdict).mean() >= RELIABLE:
-            rows.append(surest)
-            verdicts.append(np.full(take, float(verdict)))
-    return (np.concatenate(rows), np.concatenate(verdicts)) if rows else (np.zeros(0, np.int64), np.zeros(0))
+        drawn = F.rand(SEED) < most / max(1.0, share * limits["n"])
+        rows = pool.select(taught, verdict.alias("verdict"), drawn.alias("drawn")).where("drawn and verdict is not null").toPandas()
+        handed.append((_matrix(rows[taught], held[i].shape[1]), rows["verdict"].to_numpy(float)))
+    return handed
+
+
+def _matrix(rows, width: int) -> np.ndarray:
+    return np.array(rows.tolist(), float).reshape(len(rows), width)
 
 
 @dataclass(frozen=True)
@@ -131,25 +154,26 @@ class QualityModel:
     def flat(self) -> tuple[list[list[float]], float]:
         """The same model as one weight for each feature of either view, and an intercept."""
         weights, start = [], self.mix[-1]
-        for view, share in zip(self.views, self.mix):
-            each = share * view.weights[:-1] / view.scale
-            weights.append(each.tolist())
-            start += share * view.weights[-1] - each @ view.mean
+        for (each, intercept), share in zip((v.flat() for v in self.views), self.mix):
+            weights.append((share * each).tolist())
+            start += share * intercept
         return weights, float(start)
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, pool: tuple[np.ndarray, np.ndarray], rounds: int = ROUNDS) -> QualityModel:
-    """Fit both classifiers; every third labelled row is held out to judge and combine them."""
-    held = np.arange(len(labels)) % 3 == 2
-    truth, own = labels[held], labels[~held]
-    extra = [(np.zeros(0, np.int64), np.zeros(0))] * 2
+def co_train(features: tuple[np.ndarray, np.ndarray], labels: np.ndarray, pool: DataFrame, rounds: int = ROUNDS) -> QualityModel:
+    """Fit both classifiers on labelled rows and on what they hand each other of the unlabelled ``pool``.
+
+    Every third labelled row is held out to judge and combine them.
+    """
+    out = np.arange(len(labels)) % 3 == 2
+    truth, own, held = labels[out], labels[~out], tuple(x[out] for x in features)
+    extra = [(np.zeros((0, x.shape[1])), np.zeros(0)) for x in features]
     for left in range(rounds, -1, -1):
-        fitted = tuple(_fit_view(np.concatenate((x[~held], p[rows])), np.concatenate((own, verdicts)))
-                       for x, p, (rows, verdicts) in zip(views, pool, extra))
+        views = tuple(_fit_view(np.concatenate((x[~out], more)), np.concatenate((own, verdicts))) for x, (more, verdicts) in zip(features, extra))
         if left:
-            extra = [_confident(fitted[1 - i], views[1 - i][held], truth, pool[1 - i]) for i in (0, 1)]
-    odds = np.column_stack([v.log_odds(x[held]) for v, x in zip(fitted, views)])
-    return QualityModel(fitted, fit_logistic(odds, truth, ridge=0.1))
+            extra = _handed_on(views, held, truth, pool, len(own))
+    odds = np.column_stack([v.log_odds(x) for v, x in zip(views, held)])
+    return QualityModel(views, fit_logistic(odds, truth, ridge=0.1))
 
 
 def described(docs: DataFrame) -> DataFrame:
@@ -163,29 +187,21 @@ def described(docs: DataFrame) -> DataFrame:
 
 
 def fit_quality(described_docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel | None:
-    """Co-train on samples chosen by a hash of the id; ``None`` if the labels hold fewer than two verdicts.
+    """Co-train on labelled documents and all others; ``None`` if the labels hold fewer than two verdicts.
 
-    Labels without an id or ``quality`` are left out; a document with several labels is good
-    only if all say so.
+    Of more than ``sample_rows`` labelled documents, about as many are drawn. Labels without
+    an id or ``quality`` are left out; a document with several labels is good only if all say so.
     """
     ensure_checkpoint_dir(labels.sparkSession)
     marked = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    # The samples are stored before they are fetched; else every partition would send its own candidates to the driver.
-    rows = described_docs.join(marked, "doc_id", "left").withColumn("order", F.xxhash64("doc_id"))
-    known, pool = (rows.where(c).orderBy("order", "doc_id").limit(sample_rows).select("content", "page", "quality").checkpoint().toPandas()
-                   for c in ("quality is not null", "quality is null"))
+    rows = described_docs.join(marked, "doc_id", "left").select(*VIEWS, "quality").checkpoint()  # read in every round
+    labelled = rows.where("quality is not null")
+    known = labelled.where(F.rand(SEED) < sample_rows / max(1, labelled.count())).toPandas()
     y = (known["quality"] > 0).to_numpy(float)
     if len(y) < 6 or len(set(y[np.arange(len(y)) % 3 == 2])) < 2 or len(set(y[np.arange(len(y)) % 3 != 2])) < 2:
         return None
-
-    def both(frame) -> tuple[np.ndarray, np.ndarray]:
-        return tuple(np.array(frame[c].tolist()).reshape(len(frame), n) for c, n in (("content", len(CONTENT)), ("page", SOURCES + 10)))
-
-    return co_train(both(known), y, both(pool))
-
-
-def _weighted(values: str, weights: list[float]) -> Column:
-    return reduce(add, (F.element_at(values, i + 1) * w for i, w in enumerate(weights)))
+    features = tuple(_matrix(known[v], width) for v, width in zip(VIEWS, (len(CONTENT), SOURCES + 10)))
+    return co_train(features, y, rows.where("quality is null"))
 
 
 def scored(described_docs: DataFrame, model: QualityModel | None) -> DataFrame:

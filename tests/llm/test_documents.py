@@ -221,6 +221,16 @@ def test_quality_on_unseen_documents(table, docs, none):
         assert quality.scored(quality.described(odd), quality.fit_quality(quality.described(odd), labels.limit(0))).count() == odd.count()
 
 
+def test_classifiers_learn_from_documents_without_labels(table):
+    """A source that no labelled document has: the page classifier only knows it from what the other one hands on."""
+    rng = random.Random(8)
+    rows = [(i, prose(rng, 60) if i % 2 else "!!! ".join(rng.choice(WORDS).upper() for _ in range(60)), ("good" if i % 2 else "bad") + ("" if i < 300 else " new"), "en") for i in range(3000)]
+    seen = quality.described(table(rows, "doc_id bigint, text string, source string, lang string")).checkpoint()
+    model = quality.fit_quality(seen, table([(i, i % 2) for i in range(300)], "doc_id bigint, quality int"))
+    good, bad = (model.views[1].log_odds(np.array(quality.page(name, "en", 400))) for name in ("good new", "bad new"))
+    assert good - bad > 1
+
+
 def test_digests_follow_id_order(table, none, texts):
     rng = random.Random(9)
     rows = [(i * 3, t) for i, t in enumerate(texts)]
