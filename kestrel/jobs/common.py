@@ -13,6 +13,7 @@ SERVING_GLOBAL = f"{SERVING_DB}.most_played_games"
 SERVING_FRIENDS = f"{SERVING_DB}.friends_most_played"
 SERVING_PERSONAL = f"{SERVING_DB}.personal_recommendations"
 SERVING_HYBRID = f"{SERVING_DB}.recommendations"
+SERVING_SIMILAR = f"{SERVING_DB}.similar_games"
 SERVING_HOLDOUT = f"{SERVING_DB}.recommendation_hit_shares"
 
 GAMES_DB = "kestrel_games"

@@ -13,13 +13,16 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel import __version__, schemas
+from kestrel.jobs.common import SERVING_SIMILAR, publish, served
 from kestrel.jobs.loans import return_model_version, template
+from kestrel.jobs.recommender import GLOBAL_INPUTS, similar_games
 from kestrel.operators.remote import LoanService, ScoreTransport
 from kestrel.plans.loan_model import ReturnModelScorer
 from kestrel.session import work_path
-from kestrel.sources.tables import read_table, stream_path
+from kestrel.sources.tables import input_version, read_table, stream_path
 from kestrel.sources.topics import topic_source
 from kestrel.streaming.game_totals import start_game_totals
+from kestrel.streaming.instant_lists import start_instant_lists
 from kestrel.streaming.latest_decisions import start_latest_decisions
 from kestrel.streaming.loan_streams import LoanStream, start_loan_stream
 
@@ -100,6 +103,21 @@ def streaming_game_totals(spark: SparkSession, folder: str) -> DataFrame:
     return stream.totals(spark, read_table(spark, folder, "game_catalog"))
 
 
+def publish_similar_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the similarities between games that the stream of recent games looks up."""
+    return publish(spark, folder, similar_games(spark, folder), SERVING_SIMILAR, GLOBAL_INPUTS)
+
+
+def streaming_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account's list after streaming all lines of recently played games."""
+    similar = served(spark, folder, SERVING_SIMILAR, GLOBAL_INPUTS, publish_similar_games)
+    root, database = stream_root(spark, folder, input_version(spark, folder, *GLOBAL_INPUTS))
+    recent = spark.readStream.schema(schemas.RECENT_GAMES).parquet(stream_path(spark, folder, "recent_games"))
+    stream = start_instant_lists(spark, recent, similar, database, root, trigger=RUN_TO_END)
+    stream.query.awaitTermination()
+    return stream.current(spark, read_table(spark, folder, "game_catalog"))
+
+
 def loan_decision_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Daily feed and model watch: per path and day, messages, accepted, mean and spread of
     the predicted return, scored with the saved model in batch over the whole topic."""
