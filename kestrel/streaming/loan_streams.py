@@ -2,9 +2,9 @@
 
 Both paths run the same micro-batch function as the batch jobs (``integer_decisions``
 and ``float_decisions``), so a stream over a topic ends with the same rows as one batch
-run over it. Each micro-batch is persisted, its scores are persisted so every message
-is scored once, and both tables are written by partition overwrite
-(see ``kestrel.streaming.sinks``).
+run over it. The cleaned messages of each micro-batch and their scores are persisted, so
+every message is parsed and scored once, and both tables are written by partition
+overwrite (see ``kestrel.streaming.sinks``).
 """
 
 from __future__ import annotations
@@ -67,6 +67,10 @@ class StoredScores(Scorer):
         return requests.sparkSession.read.parquet(self.path)
 
 
+def _as_it_is(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def _split(scored: DataFrame, path: str, decision_cols: list) -> tuple[DataFrame, DataFrame]:
     ok = scored.where(F.col("score_error").isNull()).select(*decision_cols)
     failed = scored.where(F.col("score_error").isNotNull()).select(
@@ -76,28 +80,29 @@ def _split(scored: DataFrame, path: str, decision_cols: list) -> tuple[DataFrame
 
 
 def integer_decisions(
-    messages: DataFrame, scorer: Scorer, keep: tuple[str, ...] = ()
+    messages: DataFrame, scorer: Scorer, keep: tuple[str, ...] = (), hold: Callable[[DataFrame], DataFrame] = _as_it_is
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(decisions, rejects, scored)`` of the integer path for a frame of messages.
 
     Decisions and score failures both derive from ``scored``; persist it to score once.
-    ``keep`` carries message columns into ``scored``.
+    ``keep`` carries message columns into ``scored``. Scores and rejects both derive from the
+    cleaned messages, one row each; ``hold`` may persist these to parse once.
     """
     request = [*[F.col(n).cast("float").alias(n) for n in LN.FLOAT_REQUEST_FIELDS], F.col("term").cast("int").alias("term")]
-    return _integer_rules(messages, scorer, keep, request)
+    return _integer_rules(messages, scorer, keep, request, hold)
 
 
 def remote_decisions(
-    messages: DataFrame, scorer: Scorer, keep: tuple[str, ...] = ()
+    messages: DataFrame, scorer: Scorer, keep: tuple[str, ...] = (), hold: Callable[[DataFrame], DataFrame] = _as_it_is
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The integer path with a scorer that gets the eleven cleaned fields as they are."""
-    return _integer_rules(messages, scorer, keep, [F.col(n) for n in LN.LOAN_FIELDS])
+    return _integer_rules(messages, scorer, keep, [F.col(n) for n in LN.LOAN_FIELDS], hold)
 
 
 def _integer_rules(
-    messages: DataFrame, scorer: Scorer, keep: tuple[str, ...], request: list[Column]
+    messages: DataFrame, scorer: Scorer, keep: tuple[str, ...], request: list[Column], hold: Callable[[DataFrame], DataFrame]
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    outcomes = LN.integer_path(messages, keep)
+    outcomes = hold(LN.integer_path(messages, keep))
     accepted = outcomes.where(F.col("reason").isNull()).select(
         *LN.KEY,
         *keep,
@@ -116,10 +121,10 @@ def _integer_rules(
 
 
 def float_decisions(
-    messages: DataFrame, scorer: Scorer, keep: tuple[str, ...] = ()
+    messages: DataFrame, scorer: Scorer, keep: tuple[str, ...] = (), hold: Callable[[DataFrame], DataFrame] = _as_it_is
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(decisions, rejects, scored)`` of the float path for a frame of messages."""
-    outcomes = LN.float_outcomes(messages, keep)
+    outcomes = hold(LN.float_outcomes(messages, keep))
     accepted = outcomes.where(F.col("reason").isNull())
     scored = scorer.score(accepted.drop("reason"))
     decisions, failed = _split(scored, "float", [
@@ -190,17 +195,22 @@ def start_loan_stream(
     generation = generations.resolve(replace)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.persist()
-        n_messages = kept.count()
+        cleaned = []
+
+        def hold(rows: DataFrame) -> DataFrame:
+            cleaned.append(rows.persist())
+            return cleaned[0]
+
         own = scorer if getattr(scorer, "repeatable", True) else StoredScores(scorer, f"{root}/scores/{path}/{generation}/{batch_id}")
-        decisions, rejects, scored = decide(kept, own)
+        decisions, rejects, scored = decide(batch, own, hold=hold)
+        n_messages = cleaned[0].count()
         scored.persist()  # both tables read the scores from here: each message is scored once
         for rows, name, form in ((decisions, table, layout), (rejects, rejects_table, REJECT_LAYOUT)):
             overwrite_batch(sized(rows, n_messages, rows_per_file), name, form, generation, batch_id)
             if batch_id and batch_id % merge_every == 0:  # all earlier batches are committed
                 merge_batches(spark, name, form, generation, batch_id - 1)
         scored.unpersist()
-        kept.unpersist()
+        cleaned[0].unpersist()
         if on_batch is not None:
             on_batch(batch_id)
 

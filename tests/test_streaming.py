@@ -149,6 +149,28 @@ def test_each_message_scored_once(spark, messages, tmp_path):
     spark.sql("DROP DATABASE once_db CASCADE")
 
 
+def test_each_message_cleaned_once(spark, messages, tmp_path, monkeypatch):
+    cleaned = spark.sparkContext.accumulator(0)
+    clean = LN.integer_path
+
+    def counted(rows, keep=()):
+        def count(batches):
+            for batch in batches:
+                cleaned.add(len(batch))
+                yield batch
+        outcomes = clean(rows, keep)
+        return outcomes.mapInPandas(count, outcomes.schema)
+
+    monkeypatch.setattr(LN, "integer_path", counted)
+    landing = str(tmp_path / "topic")
+    messages.limit(500).write.parquet(landing)
+    stream = start_loan_stream(spark, topic_source(spark, "parquet", {}, path=landing), "integer",
+                               ArithmeticScorer(), "cleaned_db", str(tmp_path / "state"), trigger={"availableNow": True})
+    stream.query.awaitTermination()
+    assert cleaned.value == stream.decisions(spark).count() + stream.rejects(spark).count() == 500
+    spark.sql("DROP DATABASE cleaned_db CASCADE")
+
+
 def test_decision_summary_adds_up(spark, messages):
     from kestrel.streaming.loan_streams import decision_summary
 
