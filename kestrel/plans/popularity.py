@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from kestrel.operators.catalog import attach_catalog, catalog_dedupe
 from kestrel.operators.interactions import explode_interactions, item_totals, rank_per_user, top_k
 
 RANKED_COLUMNS = ["rank", "steam_appid", "name", "header_image", "play_time"]
+PAIRS_PER_TASK = 1_000_000  # games of friends that a task adds up, in about 400 MB
 
 
 def library_plays(owned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -42,27 +45,58 @@ def friend_edges(friends: DataFrame) -> DataFrame:
     )
 
 
-def friend_play_times(friends: DataFrame, owned: DataFrame, users: DataFrame | None = None) -> DataFrame:
+def _expected_pairs(friends: DataFrame, owned: DataFrame) -> float:
+    """About how many games all listed friends have together, if their libraries are of average size."""
+    entries = friends.agg(F.sum(F.size("friends"))).first()[0]
+    return (entries or 0) * (owned.agg(F.avg(F.size("games"))).first()[0] or 0)
+
+
+def friend_play_times(
+    friends: DataFrame,
+    owned: DataFrame,
+    users: DataFrame | None = None,
+    games: DataFrame | None = None,
+    seen: DataFrame | None = None,
+) -> DataFrame:
     """``(user_id, appid, play_time)``: how long an account's friends played each game, added up.
 
     Every pair of a friend entry and a library line of that friend counts, so repeated
-    lines and entries multiply. Both sides are pre-aggregated before the join —
-    edges to ``(user, friend, times listed)`` and libraries to ``(friend, game, playtime)``
-    — so the join fans out over distinct pairs only. ``users`` (a one-column frame of
-    account ids) restricts the result to those accounts with a semi-join.
+    lines and entries multiply. Both sides are pre-aggregated before the join: edges to
+    ``(user, friend, times listed)`` and libraries to one row for each friend, with its games
+    and their play times as arrays. A friend's library travels to the account in this packed
+    form and is only unpacked there, where all that belongs to the account is added up
+    without another shuffle. ``users`` (a one-column frame of account ids) restricts the
+    result to those accounts, ``games`` (with ``appid``) to those games. ``seen`` has the
+    games to leave out as an array for each ``steamid``.
     """
-    edges = friend_edges(friends)
     if users is not None:
         wanted = users.select(F.col(users.columns[0]).alias("steamid")).distinct()
-        edges = edges.join(wanted, "steamid", "left_semi")
+        friends = friends.join(wanted, "steamid", "left_semi")
+    tasks = math.ceil(_expected_pairs(friends, owned) / PAIRS_PER_TASK)
+    edges = friend_edges(friends)
+    if users is not None:
         owned = owned.join(edges.select(F.col("friend_id").alias("steamid")).distinct(), "steamid", "left_semi")
-    libraries = library_plays(owned, ("steamid",)).groupBy(
-        F.col("steamid").alias("friend_id"), "appid"
-    ).agg(F.sum("playtime_forever").alias("friend_play"))
-    pairs = edges.join(libraries, "friend_id").select(
-        F.col("steamid").alias("user_id"), "appid", "friend_play", "listed"
+    plays = library_plays(owned, ("steamid",)).groupBy("steamid", "appid").agg(F.sum("playtime_forever").alias("friend_play"))
+    if games is not None:
+        plays = plays.join(games, "appid", "left_semi")
+    packed = F.collect_list(F.struct("appid", "friend_play"))
+    libraries = plays.groupBy(F.col("steamid").alias("friend_id")).agg(packed.alias("g")).select(
+        "friend_id", F.col("g.appid").alias("appids"), F.col("g.friend_play").alias("plays")
+    )
+    lists = edges.join(libraries, "friend_id").select(F.col("steamid").alias("user_id"), "listed", "appids", "plays")
+    if seen is not None:  # travels along as a library that nobody listed
+        unwanted = seen.select(F.col("steamid").alias("user_id"), F.lit(None).cast("bigint").alias("listed"), F.col("seen").alias("appids"))
+        lists = lists.unionByName(unwanted.withColumn("plays", F.array().cast("array<bigint>")))
+    pairs = lists.repartition(max(1, tasks), "user_id").select(
+        "user_id", "listed", F.inline(F.arrays_zip(F.col("appids").alias("appid"), F.col("plays").alias("friend_play")))
+    )
+    if seen is None:
+        return item_totals(pairs, "appid", "friend_play", by=("user_id",), weight=F.col("listed"))
+    totals = pairs.groupBy("user_id", "appid").agg(
+        F.coalesce(F.sum(F.col("friend_play") * F.col("listed")), F.lit(0)).cast("bigint").alias("play_time"),
+        F.count(F.when(F.col("listed").isNull(), True)).alias("_seen"),
     )
-    return item_totals(pairs, "appid", "friend_play", by=("user_id",), weight=F.col("listed"))
+    return totals.where("_seen = 0").drop("_seen")
 
 
 def friend_popularity_all(

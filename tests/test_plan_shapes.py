@@ -69,3 +69,19 @@ def test_loan_parse_stays_out_of_filters(frames):
     filters = [line for line in text.splitlines() if "Filter" in line]
     assert filters and not any("from_json" in line for line in filters)
     assert text.count("from_json") == 1
+
+
+def friends_of(spark, listed: dict[str, list[str]]):
+    rows = [(account, [(friend,) for friend in friends]) for account, friends in listed.items()]
+    return spark.createDataFrame(rows, "steamid string, friends array<struct<steamid:string>>")
+
+
+def libraries_of(spark, played: dict[str, dict[int, int]]):
+    rows = [(account, list(games.items())) for account, games in played.items()]
+    return spark.createDataFrame(rows, "steamid string, games array<struct<appid:bigint,playtime_forever:bigint>>")
+
+
+def test_friends_libraries_are_shuffled_packed(frames):
+    text = plan(frames["friend_popularity_all"])
+    assert "hashpartitioning(user_id#" in text
+    assert not re.search(r"hashpartitioning\(user_id#\d+, appid#", text)
