@@ -85,3 +85,12 @@ def test_friends_libraries_are_shuffled_packed(frames):
     text = plan(frames["friend_popularity_all"])
     assert "hashpartitioning(user_id#" in text
     assert not re.search(r"hashpartitioning\(user_id#\d+, appid#", text)
+
+
+def test_tasks_grow_with_the_games_of_friends(spark, monkeypatch):
+    monkeypatch.setattr(pop, "PAIRS_PER_TASK", 2)
+    friends = friends_of(spark, {"a": ["b", "c"], "b": ["a", "c"], "c": ["a", "b"]})
+    owned = libraries_of(spark, {name: {1: 5, 2: 7} for name in "abc"})
+    times = pop.friend_play_times(friends, owned)
+    assert re.search(r"hashpartitioning\(user_id#\d+, 6\)", plan(times))
+    assert sorted(map(tuple, times.collect())) == [(name, game, time) for name in "abc" for game, time in ((1, 10), (2, 14))]
