@@ -269,18 +269,18 @@ def loan_request_json(requests: DataFrame) -> DataFrame:
 def repeated_loan_messages(messages: DataFrame) -> DataFrame:
     """Message values delivered two or more times, with first position, copies and times.
 
-    Grouping runs in two steps so full texts are shuffled only for likely repeats: a
-    64-bit hash and length are counted first, then the exact values of colliding
-    (hash, length) groups are grouped. Skewed repeats are combined map-side.
+    Texts are told apart by their SHA-256 digest, so only digests and positions are grouped,
+    however often a text is repeated. The text itself is looked up once, by the position of
+    its first copy.
     """
-    keyed = messages.select(*KEY, "value", "kafka_ts", F.xxhash64("value").alias("_h"), F.length("value").alias("_n"))
-    candidates = keyed.groupBy("_h", "_n").agg(F.count(F.lit(1)).alias("_c")).where("_c >= 2").select("_h", "_n")
-    repeated = keyed.join(candidates, ["_h", "_n"], "left_semi").groupBy("value").agg(
+    digest = F.unhex(F.sha2("value", 256))
+    repeated = messages.select(*KEY, "kafka_ts", digest.alias("_digest")).groupBy("_digest").agg(
         F.min(F.struct(*KEY)).alias("_first"),
         F.count(F.lit(1)).alias("copies"),
         F.min("kafka_ts").alias("first_ts"),
         F.max("kafka_ts").alias("last_ts"),
-    ).where("copies >= 2")
+    ).where("copies >= 2").select("_first.*", "_digest", "copies", "first_ts", "last_ts")
+    first = messages.select(*KEY, "value").join(repeated, KEY).where(digest == F.col("_digest"))
     v = J.parse(F.col("value"))
     member = J.member(v, "$.member_id")
     member_kind = J.kind(member)
@@ -290,12 +290,8 @@ def repeated_loan_messages(messages: DataFrame) -> DataFrame:
         & (member_kind.isin("STRING", "BIGINT", "DOUBLE", "FLOAT") | member_kind.startswith("DECIMAL")),
         text,
     )
-    return repeated.select(
-        F.col("_first.topic_partition").alias("topic_partition"),
-        F.col("_first.kafka_offset").alias("kafka_offset"),
-        "copies", "first_ts", "last_ts",
-        member_id.alias("member_id"),
-    )
+    # A message that is stored twice has one position.
+    return first.select(*KEY, "copies", "first_ts", "last_ts", member_id.alias("member_id")).distinct()
 
 
 def publish_payloads(messages: DataFrame) -> DataFrame:

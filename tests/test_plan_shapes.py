@@ -94,3 +94,7 @@ def test_tasks_grow_with_the_games_of_friends(spark, monkeypatch):
     times = pop.friend_play_times(friends, owned)
     assert re.search(r"hashpartitioning\(user_id#\d+, 6\)", plan(times))
     assert sorted(map(tuple, times.collect())) == [(name, game, time) for name in "abc" for game, time in ((1, 10), (2, 14))]
+
+
+def test_repeated_texts_are_not_gathered(frames):
+    assert "hashpartitioning(value#" not in plan(frames["repeated_loan_messages"])
