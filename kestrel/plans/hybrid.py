@@ -49,8 +49,7 @@ def hybrid_recommendations(owned: DataFrame, recent: DataFrame, friends: DataFra
 
     # Friends' libraries are only added up for accounts whose list is not full yet.
     short = begun.where(F.coalesce(F.size("personal"), F.lit(0)) < k).select("steamid")
-    new = (friend_play_times(friends, owned, short).join(listed, "appid", "left_semi")
-           .join(known.withColumnRenamed("steamid", "user_id"), ["user_id", "appid"], "left_anti"))
+    new = friend_play_times(friends, owned, short, games=listed, seen=begun.where("seen is not null").select("steamid", "seen"))
     by_friends = ordered_games(rank_per_user(new, "user_id", "play_time", "appid", k), "user_id", "friends")
     totals = item_totals(library_plays(owned), "appid", "playtime_forever").join(listed, "appid", "left_semi")
     filled = popular_unseen(begun.join(by_friends, "steamid", "left"), totals, k, "everybody")

@@ -96,5 +96,14 @@ def test_tasks_grow_with_the_games_of_friends(spark, monkeypatch):
     assert sorted(map(tuple, times.collect())) == [(name, game, time) for name in "abc" for game, time in ((1, 10), (2, 14))]
 
 
+def test_friends_games_without_unwanted_ones(spark):
+    friends = friends_of(spark, {"a": ["b", "b", "c"], "b": ["c"]})
+    owned = libraries_of(spark, {"b": {1: 5, 2: 7, 3: 1}, "c": {1: 1, 4: 2, 9: 9}})
+    seen = spark.createDataFrame([("a", [2]), ("b", [1, 7]), ("x", [4])], "steamid string, seen array<bigint>")
+    games = spark.createDataFrame([(1,), (2,), (3,), (4,)], "appid bigint")
+    times = pop.friend_play_times(friends, owned, games=games, seen=seen)
+    assert sorted(map(tuple, times.collect())) == [("a", 1, 11), ("a", 3, 2), ("a", 4, 2), ("b", 4, 2)]
+
+
 def test_repeated_texts_are_not_gathered(frames):
     assert "hashpartitioning(value#" not in plan(frames["repeated_loan_messages"])
