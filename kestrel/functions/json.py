@@ -36,13 +36,16 @@ def parse(text: Column) -> Column:
     return F.when(whole, F.element_at(members, _VALUE))
 
 
+# In valid JSON a bare number is the whole text or follows one of these marks. This quick
+# search spares texts without any from being rewritten.
+_IS_NUMBER, _HAS_NUMBER = r"^\s*+-?[0-9]", r"[:,\[]\s*+-?[0-9]"
 # Every bare number outside of quoted text; what comes before it is kept.
 _NUMBER = r'''\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'''
 
 
 def numbers_as_text(text: Column) -> Column:
     """Valid JSON with its numbers in quotes, so that decoding keeps their digits as written."""
-    return F.regexp_replace(text, _NUMBER, '$1"$2"')
+    return F.when(text.rlike(_HAS_NUMBER) | text.rlike(_IS_NUMBER), F.regexp_replace(text, _NUMBER, '$1"$2"')).otherwise(text)
 
 
 def kind(value: Column) -> Column:
@@ -61,8 +64,13 @@ def is_array(value: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` is exactly one JSON object (white space around it allowed; never null)."""
-    return F.coalesce(text.rlike(r"^\s*\{") & parse(text).isNotNull(), F.lit(False))
+    """True when ``text`` is exactly one JSON object (white space around it allowed; never null).
+
+    The text is parsed once, as the first of two array items: only if it is a single value
+    does the second one follow it. Its members are not taken apart.
+    """
+    held = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"%s"]' % _END)))
+    return F.coalesce(text.rlike(r"^\s*\{") & (F.try_variant_get(held, "$[1]", "string") == _END), F.lit(False))
 
 
 def member(value: Column, path: str) -> Column:

@@ -89,8 +89,11 @@ def float_text_ok(c: Column) -> Column:
 
 
 def float_value(c: Column) -> Column:
-    """Float-path number as a 32-bit float: null or '' give 0, decimals round to float."""
-    return F.when(c.isNull() | (c == ""), F.lit(0.0).cast("float")).otherwise(java_trim(c).try_cast("float"))
+    """Float-path number as a 32-bit float: null or '' give 0, decimals round to float.
+
+    The cast itself leaves out characters up to the space at both ends.
+    """
+    return F.when(c.isNull() | (c == ""), F.lit(0.0).cast("float")).otherwise(c.try_cast("float"))
 
 
 def term_text_ok(c: Column) -> Column:

@@ -64,3 +64,14 @@ def test_streams_read_tables_of_several_files(spark, data_root, tmp_path):
     query = read.writeStream.format("memory").queryName("all_messages").trigger(availableNow=True).start()
     query.awaitTermination()
     assert spark.table("all_messages").count() == read_table(spark, folder, "loan_messages").count() > 0
+
+
+def test_each_text_is_parsed_once_to_tell_objects(spark):
+    rows = spark.createDataFrame([('{"a":1}',)], "t string").select(J.is_json_object(F.col("t")))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
+def test_only_bare_numbers_are_quoted(spark):
+    texts = {'{"a":"1, 2:3"}': '{"a":"1, 2:3"}', '{"a": -1.50,"b":[2e5, 3]}': '{"a": "-1.50","b":["2e5", "3"]}', " 7": ' "7"'}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.n for r in rows.select("t", J.numbers_as_text(F.col("t")).alias("n")).collect()} == texts
