@@ -6,8 +6,10 @@ frequent over the vocabulary. One edit touches at most one of two bigrams that d
 overlap, so of two such pivots one stands in the near word too, moved by one place at most.
 With the pivots taken among the three rarest bigrams, it also is among the rarest of the
 near word, unless that word's rarest bigrams end sooner in the order; then the same holds
-the other way round. So pivots are joined with the rare bigrams of other words, by bigram,
-place and word length, and the edit distance is worked out for these pairs only.
+the other way round. An edit before the end of the left pivot leaves all from the right pivot
+on as it is, any other edit all up to the end of the left one. What lies on the other side is
+cut in halves, of which one stays too. So words are joined by a pivot with all that stays
+beside it, more than half of the word, and few pairs are left to work out the edit distance for.
 """
 
 from __future__ import annotations
@@ -27,7 +29,6 @@ MIN_COUNT = 5
 RATIO = 5
 GRAM = 2
 PREFIX = 3  # one edit destroys two neighbouring bigrams at most, so one of three stays
-SHIFTS = ((0, 0), (0, 1), (1, 1), (0, -1), (-1, -1))  # of a bigram's place and the word's length by one edit
 
 
 def vocabulary(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:
@@ -68,32 +69,87 @@ def rare_grams(word: str, ranks: dict[str, int]) -> tuple[list[int], list[int],
     return [i for rank, i in grams if rank <= last], [i for i, _ in pivots([(i, rank) for rank, i in grams[:PREFIX]])], last
 
 
+def kept_ends(at: int, size: int) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+    """What one edit may leave of a word of ``size`` letters whose bigram at ``at`` stays.
+
+    Each ``(left, right)`` is a number of letters at the start and at the end: first for edits
+    after the bigram, in the later and in the earlier half of what follows it, then for edits
+    before it, in the later and in the earlier half of what precedes it.
+    """
+    after, before = (at + GRAM + size) // 2, at // 2
+    return [(after, 0), (at + GRAM, size - after)], [(before, size - at), (0, size - before)]
+
+
+def end_key(word: str, size: int, left: int, right: int) -> str:
+    """Names the first ``left`` and last ``right`` letters of ``word`` and the ``size`` of the word sought."""
+    return f"{size} {left} {word[:left]}{word[len(word) - right:]}"
+
+
+def held_keys(word: str, rare: list[int]) -> list[str]:
+    """Keys under which a word is found by the pivots of others."""
+    size = len(word)
+    return list({end_key(word, size, *ends) for at in rare for side in kept_ends(at, size) for ends in side})
+
+
+def sought_keys(word: str, pivot: list[int]) -> list[tuple[str, int, int]]:
+    """``(key, first, stop)``: keys of the words near to ``word`` that differ from it first at a place from ``first`` up to ``stop``.
+
+    No place is in two of these ranges for the same size, so every near word is found once.
+    """
+    first, second = pivot
+    middle, keys = first + GRAM, []
+    for size in range(len(word) - 1, len(word) + 2):
+        (late, early), _ = kept_ends(first, size)
+        _, (inner, outer) = kept_ends(second + size - len(word), size)
+        ranges = ((late, late[0], size + 1), (early, middle, late[0]), (inner, inner[0], middle), (outer, 0, min(inner[0], middle)))
+        keys += [(end_key(word, size, *ends), start, stop) for ends, start, stop in ranges if start < stop]
+    return keys
+
+
 def near_words(words: DataFrame) -> DataFrame:
-    """``(word, near)``: every ordered pair of near words among the distinct ``word`` of at least four letters."""
+    """``(word, near, near_n)``: every ordered pair of near words, once, among the distinct ``word`` of at least four letters.
+
+    ``near_n`` is the near word's ``n``.
+    """
     # There are at most 90 letters and so 8,100 bigrams, however many words.
     places = F.expr(f"transform(sequence(1, length(word) - {GRAM - 1}), i -> substring(word, i, {GRAM}))")
     counts = words.select(F.explode(places).alias("gram")).groupBy("gram").count().orderBy("count", "gram").collect()
     ranks = {r["gram"]: i for i, r in enumerate(counts)}
 
-    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, last = [], []
+            for word in batch["word"].to_pylist():
+                rare, _, end = rare_grams(word, ranks)
+                keys.append(held_keys(word, rare))
+                last.append(end)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(last, pa.int32()), pa.array(keys, pa.list_(pa.string()))],
+                                             names=["word", "n", "last", "keys"])
+
+    def sought(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rare, pivot, last = zip(*(rare_grams(w, ranks) for w in batch["word"].to_pylist())) if batch.num_rows else ((), (), ())
-            kind = pa.list_(pa.int32())
-            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(rare, kind), pa.array(pivot, kind), pa.array(last, pa.int32())],
-                                             names=["word", "rare", "pivot", "last"])
-
-    grams = words.select("word").mapInArrow(chosen, "word string, rare array<int>, pivot array<int>, last int")
-    gram = F.expr(f"substring(word, at + 1, {GRAM})").alias("gram")
-    size = F.length("word")
-    indexed = grams.select("word", "last", F.explode("rare").alias("at")).select(F.col("word").alias("near"), F.col("last").alias("near_last"), gram, "at", size.alias("size"))
-    shifts = F.explode(F.array(*(F.struct(F.lit(a).alias("at"), F.lit(b).alias("size")) for a, b in SHIFTS))).alias("by")
-    asked = (grams.select("word", "last", F.explode("pivot").alias("at")).select("word", "last", gram, F.col("at").alias("own_at"), shifts)
-             .select("word", "last", "gram", "own_at", (F.col("own_at") + F.col("by.at")).alias("at"), (size + F.col("by.size")).alias("size")))
-    # The edit lies on one side of the pivot, so all on its other side is equal; that is cheaper to tell than the distance.
-    one_side = F.expr(f"left(word, own_at + {GRAM}) = left(near, at + {GRAM}) or substring(word, own_at + 1) = substring(near, at + 1)")
-    pairs = (asked.join(indexed, ["gram", "at", "size"]).where("last <= near_last and word <> near").where(one_side)
-             .where(F.levenshtein("word", "near", 1) == 1).select("word", "near"))
-    return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near"))).distinct()
+            keys, last, ends = [], [], [0]
+            for word in batch["word"].to_pylist():
+                _, pivot, end = rare_grams(word, ranks)
+                keys += sought_keys(word, pivot)
+                last.append(end)
+                ends.append(len(keys))
+            key, first, stop = zip(*keys) if keys else ((), (), ())
+            ranges = pa.StructArray.from_arrays([pa.array(key, pa.string()), pa.array(first, pa.int32()), pa.array(stop, pa.int32())], names=["key", "first", "stop"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(last, pa.int32()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ranges)],
+                                             names=["word", "n", "last", "keys"])
+
+    counted = words.select("word", "n")
+    indexed = (counted.mapInArrow(held, "word string, n bigint, last int, keys array<string>")
+               .select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last"), F.explode("keys").alias("key"))
+               .select("near", "near_n", "near_last", F.xxhash64("key").alias("key")))
+    asked = (counted.mapInArrow(sought, "word string, n bigint, last int, keys array<struct<key: string, first: int, stop: int>>")
+             .select("word", "n", "last", F.inline("keys")).select("word", "n", "last", "first", "stop", F.xxhash64("key").alias("key")))
+    pairs = (asked.join(indexed, "key").where("last < near_last or last = near_last and word < near")
+             .where("left(word, first) = left(near, first) and left(word, stop) <> left(near, stop)")
+             .where(F.levenshtein("word", "near", 1) == 1))
+    ways = F.array(F.struct("word", "near", "near_n"), F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")))
+    return pairs.select(F.inline(ways))
 
 
 def spelling_variants(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT, ratio: int = RATIO) -> DataFrame:
@@ -109,7 +165,7 @@ def spelling_variants(docs: DataFrame, min_length: int = MIN_LENGTH, min_count:
         raise ValueError("min_length must be at least 4 and ratio at least 2")
     ensure_checkpoint_dir(docs.sparkSession)
     words = vocabulary(docs, min_length, min_count).checkpoint()
-    best = (near_words(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    best = (near_words(words)
             .groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("order"), "near")).alias("top")))
     often = -F.col("top.order") >= ratio * F.col("n")
     table = words.join(best, "word", "left").select(

@@ -113,6 +113,17 @@ def test_spelling_variants_equal_brute_force(table):
     assert any(form[f] for f in form.values() if f), "a chain of forms is part of the test"
 
 
+def test_words_that_share_little_more_than_a_bigram_are_not_compared():
+    rng = random.Random(7)
+    words = sorted({"qz" + "".join(rng.choice("abcdefgh") for _ in range(rng.randint(6, 8))) for _ in range(3000)})
+    grams = Counter(w[i:i + 2] for w in words for i in range(len(w) - 1))
+    ranks = {g: i for i, g in enumerate(["qz", *sorted(grams.keys() - {"qz"}, key=lambda g: (grams[g], g))])}
+    rare = {w: spelling_variants.rare_grams(w, ranks) for w in words}
+    holders = Counter(k for w in words for k in spelling_variants.held_keys(w, rare[w][0]))
+    compared = sum(holders[k] for w in words for k, _, _ in spelling_variants.sought_keys(w, rare[w][1]))
+    assert compared < 30 * len(words), "every word has the pivot qz at its start"
+
+
 def test_spelling_variants_of_odd_tables(odd_docs):
     assert spelling_variants.spelling_variants(odd_docs).count() == 0
     assert spelling_variants.spelling_variants(odd_docs.limit(0)).count() == 0
