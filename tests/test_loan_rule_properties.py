@@ -61,10 +61,11 @@ def test_integer_rules(spark, values):
 @SETTINGS
 @given(values=TEXTS)
 def test_rate_and_term_rules(spark, values):
-    values = values + [None, " 12.25%", "12.%", ".5", "1e3", " 60 months", " 48 months", "nan"]
+    values = values + [None, " 12.25%", "12.%", ".5", "1e3", "1e310", "-1e310", " 60 months", " 48 months", "nan"]
     got = evaluate(spark, values, L.parse_percent)
     want = [percent(v) for v in values]
-    assert all((g is None and w is None) or (g is not None and w is not None and abs(g - w) <= 1e-9 * max(1, abs(w)))
+    # Numbers too large for a double are infinite and must be equal.
+    assert all(g == w or (g is not None and w is not None and abs(g - w) <= 1e-9 * max(1, abs(w)) < np.inf)
                for g, w in zip(got, want))
     terms = [None if v is None else v.strip() for v in values]
     assert evaluate(spark, terms, L.parse_term) == [
